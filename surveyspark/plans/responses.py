@@ -303,3 +303,11 @@ def recode_race_levels(spark: SparkSession, root: str) -> DataFrame:
     df = load_responses(spark, root)
     return df.select("respondent_id", F.col("race").alias("race_code"),
                      recode_race_collapsed("race").alias("race"))
+
+
+def describe_age(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, SD, min, interpolated quartiles and max of coerced age (0 is missing)."""
+    from surveyspark.operators.stats import describe_column
+    df = load_responses(spark, root).select(
+        null_sentinel(cast_coerce("age"), presets.AGE_MISSING_VALUE).alias("age"))
+    return describe_column(df, "age")

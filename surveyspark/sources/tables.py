@@ -26,7 +26,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "err
     writer = df.write.mode(mode)
     if fmt == "csv":
         (writer.option("header", str(header).lower()).option("quote", '"')
-         .option("escape", '"').option("nullValue", "").option("emptyValue", "")
+         .option("escape", '"').option("nullValue", "")
+         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
          .csv(path))
     elif fmt == "parquet":
         writer.parquet(path)
@@ -43,3 +45,14 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: StructType | str,
+                   multi_line: bool = True) -> DataFrame:
+    """Read a headered CSV result table written by ``write_table`` with its schema.
+
+    ``multi_line`` parses quoted newlines; it reads each file in one task.
+    """
+    return (spark.read.schema(schema).option("header", "true").option("quote", '"')
+            .option("escape", '"').option("multiLine", str(multi_line).lower())
+            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
