@@ -18,6 +18,7 @@ All models fitted together share one complete-case sample.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 from dataclasses import dataclass
@@ -140,13 +141,23 @@ def _pairs(idx: list[int]):
 
 
 def fit_models(df: DataFrame, specs: list[ModelSpec], weight: str) -> dict[int, Fit]:
-    """Fit every spec by WLS with HC1 covariance in two aggregations over ``df``.
+    """Fit every spec by WLS with HC1 covariance.
 
     The rows used are those with a non-NULL response, weight, numeric and
-    factor column of any spec, so all fits share one sample.
+    factor column of any spec, so all fits share one sample.  With few
+    cells, one aggregation of per-cell power sums serves every model
+    (``_fit_by_moments``); otherwise two passes aggregate the design
+    products directly.
     """
     if not specs:
         return {}
+    if not _basis(specs).direct:
+        return _fit_by_moments(df, specs, weight)
+    return _fit_two_pass(df, specs, weight)
+
+
+def _fit_two_pass(df: DataFrame, specs: list[ModelSpec], weight: str) -> dict[int, Fit]:
+    """Two aggregations: design products, then w^2 e^2 products per model."""
     responses = {s.response for s in specs}
     if len(responses) != 1:
         raise ValueError("models fitted together must share one response")
@@ -251,6 +262,144 @@ def fit_models(df: DataFrame, specs: list[ModelSpec], weight: str) -> dict[int,
     return fits
 
 
+def _prepare(df: DataFrame, specs: list[ModelSpec], weight: str) -> DataFrame:
+    if len({s.response for s in specs}) != 1:
+        raise ValueError("models fitted together must share one response")
+    needed = {specs[0].response, weight}
+    for s in specs:
+        for t in s.terms:
+            needed.update(t.numerics)
+            if t.factor is not None:
+                needed.add(t.factor.column)
+    return df.dropna(subset=sorted(needed))
+
+
+@functools.lru_cache(maxsize=None)
+def _vec_add(*vs: tuple) -> tuple:
+    return tuple(sum(x) for x in zip(*vs))
+
+
+def _sums_of(items: list[tuple], count: int) -> set[tuple]:
+    return {_vec_add(*combo) for combo in itertools.combinations_with_replacement(items, count)}
+
+
+def _poly_mul(a: dict, b: dict) -> dict:
+    out: dict = {}
+    for ea, ca in a.items():
+        for eb, cb in b.items():
+            e = _vec_add(ea, eb)
+            out[e] = out.get(e, 0.0) + ca * cb
+    return out
+
+
+def _fit_by_moments(df: DataFrame, specs: list[ModelSpec], weight: str) -> dict[int, Fit]:
+    """All models from one aggregation of per-cell power sums.
+
+    Within a cell the design row is S m for monomials m of the numeric
+    columns, so every sum a fit needs is a sum of w^p times a product of
+    powers of the numerics and the response: G and X'y need products of
+    two of (m, y) with w; HC1 needs w^2 e^2 m_a m_b, which expands into
+    products of four with w^2; the residual moments need w^(p/2) e^p.
+    These sums do not depend on the model, so the data is read once for
+    any number of models.  The inputs should be on a unit scale (they are
+    standardized in the study) so that the expanded sums keep precision.
+    """
+    data = _prepare(df, specs, weight)
+    basis = _basis(specs)
+    keys = [f.column for f in basis.factors]
+    numerics = sorted({c for m in basis.monomials for c in m})
+    response = specs[0].response
+    variables = [*numerics, response]
+    nv = len(variables)
+
+    def vec(cols: tuple) -> tuple:
+        return tuple(sum(1 for c in cols if c == v) for v in variables)
+
+    mono = [vec(m) for m in basis.monomials]
+    ey = vec((response,))
+    items = [*mono, ey]
+    needed = {1.0: _sums_of(items, 2), 2.0: _sums_of(items, 4),
+              0.5: _sums_of(items, 1), 1.5: _sums_of(items, 3)}
+    # Aggregates are written as SQL text: one expression per sum keeps the
+    # number of calls into the JVM small when there are a hundred sums.
+    wq = f"`{weight}`"
+    wpow = {1.0: wq, 2.0: f"{wq} * {wq}", 0.5: f"sqrt({wq})", 1.5: f"{wq} * sqrt({wq})"}
+
+    def power_product(e: tuple) -> str:
+        factors = [f"`{v}`" for v, k in zip(variables, e) for _ in range(k)]
+        return " * ".join(factors)
+
+    names = {}
+    aggs = [F.expr("count(1)").alias("n"), F.expr(f"sum(ln({wq}))").alias("slw")]
+    for pw, exps in needed.items():
+        for e in sorted(exps):
+            name = f"p{str(pw).replace('.', '_')}_" + "_".join(map(str, e))
+            names[(pw, e)] = name
+            prod = power_product(e)
+            body = wpow[pw] if not prod else f"{wpow[pw]} * {prod}"
+            aggs.append(F.expr(f"sum({body})").alias(name))
+    rows = (data.groupBy(*keys) if keys else data.groupBy()).agg(*aggs).collect()
+
+    cells = []
+    for r in rows:
+        sums = {key: (r[name] or 0.0) for key, name in names.items()}
+        cells.append(({k: r[k] for k in keys}, sums))
+    n_total = int(sum(r["n"] for r in rows))
+    slw = float(sum(r["slw"] or 0.0 for r in rows))
+    zero = tuple([0] * nv)
+    sw = sum(c[1][(1.0, zero)] for c in cells)
+    swy = sum(c[1][(1.0, ey)] for c in cells)
+    swyy = sum(c[1][(1.0, _vec_add(ey, ey))] for c in cells)
+    tss = swyy - (swy * swy / sw if sw else 0.0)
+    nb = len(mono)
+    gram_parts = []
+    for _, sums in cells:
+        m = np.array([[sums[(1.0, _vec_add(mono[i], mono[j]))] for j in range(nb)]
+                      for i in range(nb)])
+        v = np.array([sums[(1.0, _vec_add(mono[i], ey))] for i in range(nb)])
+        gram_parts.append((m, v))
+
+    fits = {}
+    for s in specs:
+        k = len(s.terms)
+        g = np.zeros((k, k))
+        xy = np.zeros(k)
+        sels = []
+        for (cell, sums), (m, v) in zip(cells, gram_parts):
+            sel = basis.selector(s, cell)
+            g += sel @ m @ sel.T
+            xy += sel @ v
+            sels.append(sel)
+        ginv = np.linalg.pinv(g, rcond=RCOND, hermitian=True)
+        beta = ginv @ xy
+        tol = RCOND * np.abs(g).max() if g.size else None
+        rank = int(np.linalg.matrix_rank(g, tol=tol, hermitian=True))
+        meat = np.zeros((k, k))
+        moments = [0.0, 0.0, 0.0, 0.0]
+        for (cell, sums), sel in zip(cells, sels):
+            c = sel.T @ beta
+            e1: dict = {ey: 1.0}
+            for i in range(nb):
+                e1[mono[i]] = e1.get(mono[i], 0.0) - c[i]
+            powers = {1: e1}
+            for p in (2, 3, 4):
+                powers[p] = _poly_mul(powers[p - 1], e1)
+            h = np.zeros((nb, nb))
+            for a in range(nb):
+                for b in range(a, nb):
+                    ab = _vec_add(mono[a], mono[b])
+                    val = sum(coef * sums[(2.0, _vec_add(ex, ab))] for ex, coef in powers[2].items())
+                    h[a, b] = h[b, a] = val
+            meat += sel @ h @ sel.T
+            for p, pw in ((1, 0.5), (2, 1.0), (3, 1.5), (4, 2.0)):
+                moments[p - 1] += sum(coef * sums[(pw, ex)] for ex, coef in powers[p].items())
+        df_resid = n_total - k
+        scale = n_total / df_resid if df_resid > 0 else float("nan")
+        cov = scale * (ginv @ meat @ ginv)
+        fits[s.model] = Fit(s, n_total, rank, beta, cov, g, moments[1], tss, slw, tuple(moments))
+    return fits
+
+
 def wald_test(fit: Fit, terms: list[str]) -> tuple[float, int, int, float | None]:
     """Robust Wald F that the given terms are all zero: (f, df_num, df_denom, p)."""
     idx = [fit.index(t) for t in terms]

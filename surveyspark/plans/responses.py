@@ -173,7 +173,9 @@ def build_sample(spark: SparkSession, root: str, preset: SamplePreset | None = N
 
     Steps: check the required columns, coerce, null age 0, recode, keep
     declared levels, drop incomplete rows, fail if none remain, standardize,
-    weight by race, audit the weights, write.  The written table carries
+    weight by race, audit the weights, write.  The raw responses are cleaned
+    once, into a complete-case table that the summary and the weighting
+    read.  The written sample carries
     ``row_order`` (file order) for order-dependent statistics; the job's
     lineage ends there, so the model fits restart from the table.
     """
@@ -182,13 +184,16 @@ def build_sample(spark: SparkSession, root: str, preset: SamplePreset | None = N
         preset = SamplePreset(**{**preset.__dict__,
                                  "targets": targets_from_table(read_table(spark, root, TARGETS), "race")})
     raw = load_responses(spark, root)
-    complete = complete_case(cleaned(raw, preset), preset)
+    path = out_path or new_work_dir(spark, "analytic_sample")
+    complete = complete_case(cleaned(raw, preset), preset).select(
+        "respondent_id", "race", "gender", "education", "immigration", *STANDARDIZED, "row_order")
+    complete.write.mode("errorifexists").parquet(f"{path}/complete")
+    complete = spark.read.parquet(f"{path}/complete")
     summary = summarize(complete)
     sample = weighted_sample(complete, summary, preset)
     check_weights(summary, preset)
-    path = out_path or new_work_dir(spark, "analytic_sample")
-    sample.select(*SAMPLE_COLUMNS, "row_order").write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    sample.select(*SAMPLE_COLUMNS, "row_order").write.mode("errorifexists").parquet(f"{path}/sample")
+    return spark.read.parquet(f"{path}/sample")
 
 
 def check_weights(summary: SampleSummary, preset: SamplePreset = STUDY) -> None:

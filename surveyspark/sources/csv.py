@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Text that reads as "no value" in a string column (exact case).
 CSV_NULL_TOKENS = ("", "NA", "N/A", "NaN", "null")
@@ -20,7 +20,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType,
     quoted newlines, at the cost of reading each file in a single task;
     switch it off for files known to hold none, so large files split.
     """
-    text_schema = StructType([F.StructField(f.name, StringType(), True) for f in schema.fields])
+    text_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
     raw = (spark.read.schema(text_schema).option("header", "true").option("quote", '"')
            .option("escape", '"').option("multiLine", str(multi_line).lower())
            .option("mode", "FAILFAST").option("enforceSchema", "false").csv(path))
