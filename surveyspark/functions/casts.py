@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from surveyspark.functions.sqltext import ident, literal
+
 # An ASCII decimal number: optional sign, digits with an optional point and
 # fraction (or a point and fraction alone), optional exponent.
 DECIMAL_BODY = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
@@ -32,14 +34,42 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# SQL text of the expressions, over a SQL fragment ``x``.
+def sql_strip(x: str) -> str:
+    return f"regexp_replace({x}, {literal(_STRIP)}, '')"
+
+
+def sql_nan_to_null(x: str) -> str:
+    return f"nanvl({x}, CAST(NULL AS DOUBLE))"
+
+
+def sql_decimal_text(x: str) -> str:
+    return f"regexp_extract({x}, {literal(_PADDED_DECIMAL)}, 1)"
+
+
+def sql_coerce(x: str) -> str:
+    return f"try_cast({sql_decimal_text(x)} AS DOUBLE)"
+
+
+def sql_integer_text(x: str) -> str:
+    return f"try_cast(regexp_extract(CAST({x} AS STRING), {literal(_PADDED_INTEGER)}, 1) AS BIGINT)"
+
+
+_STRIP = r"(?U)^\s+|\s+$"
+
+
 def strip_text(c: str | Column) -> Column:
     """Remove Unicode white space, newlines and tabs included, at both ends."""
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    if isinstance(c, str):
+        return F.expr(sql_strip(ident(c)))
+    return F.regexp_replace(c, _STRIP, "")
 
 
 def nan_to_null(c: str | Column) -> Column:
     """NaN becomes NULL; every other double is unchanged."""
-    return F.nanvl(_col(c), F.lit(None).cast("double"))
+    if isinstance(c, str):
+        return F.expr(sql_nan_to_null(ident(c)))
+    return F.nanvl(c, F.lit(None).cast("double"))
 
 
 def is_decimal_text(c: str | Column) -> Column:
@@ -59,12 +89,16 @@ def cast_coerce(c: str | Column) -> Column:
     pattern rejects them, as well as non-ASCII digits.  No match extracts
     an empty string, which ``try_cast`` turns into NULL.
     """
+    if isinstance(c, str):
+        return F.expr(sql_coerce(ident(c)))
     return decimal_text(c).try_cast("double")
 
 
 def cast_integer_text(c: str | Column) -> Column:
     """Text that is an optional sign and ASCII digits to a long; else NULL."""
-    return F.regexp_extract(_col(c), _PADDED_INTEGER, 1).try_cast("long")
+    if isinstance(c, str):
+        return F.expr(sql_integer_text(ident(c)))
+    return F.regexp_extract(c, _PADDED_INTEGER, 1).try_cast("long")
 
 
 def cast_strict(c: str | Column) -> Column:

@@ -19,8 +19,36 @@ from surveyspark.functions.casts import (
     cast_coerce,
     cast_integer_text,
     nan_to_null,
+    sql_coerce,
+    sql_integer_text,
+    sql_nan_to_null,
+    sql_strip,
     strip_text,
 )
+from surveyspark.functions.sqltext import ident, literal, map_literal
+
+
+def _sql_values(x: str, mapping: Mapping, key_type: str, default=None, missing=None) -> str:
+    """SQL text of ``recode_values`` over the SQL fragment ``x``."""
+    hit = f"try_element_at({map_literal(mapping, key_type)}, CAST({x} AS {key_type}))"
+    parts = [hit]
+    if default is not None:
+        parts.append(f"CASE WHEN {x} IS NOT NULL THEN {literal(default)} END")
+    if missing is not None:
+        parts.append(literal(missing))
+    return f"coalesce({', '.join(parts)})" if len(parts) > 1 else hit
+
+
+def _sql_ranges(x: str, ranges, default) -> str:
+    branches = []
+    for low, high, label in ranges:
+        conds = []
+        if low is not None:
+            conds.append(f"{x} >= {literal(float(low))}")
+        if high is not None:
+            conds.append(f"{x} <= {literal(float(high))}")
+        branches.append(f"WHEN {' AND '.join(conds) or 'TRUE'} THEN {literal(label)}")
+    return f"CASE WHEN {x} IS NULL THEN NULL {' '.join(branches)} ELSE {literal(default)} END"
 
 
 def _map(mapping: Mapping, key_type: str) -> Column:
@@ -78,6 +106,9 @@ def recode_education(c: str | Column, missing: str | None = None) -> Column:
     Values in the gaps (6.5, 10.5) and above 11 fall through to the top
     level.  NaN counts as missing; ``missing`` labels it (default NULL).
     """
+    if isinstance(c, str):
+        body = _sql_ranges(sql_nan_to_null(ident(c)), presets.EDUCATION_RANGES, presets.EDUCATION_TOP)
+        return F.expr(body if missing is None else f"coalesce({body}, {literal(missing)})")
     v = nan_to_null(c)
     out = recode_ranges(v, presets.EDUCATION_RANGES, default=presets.EDUCATION_TOP)
     out = F.when(v.isNotNull(), out)
@@ -86,6 +117,9 @@ def recode_education(c: str | Column, missing: str | None = None) -> Column:
 
 def recode_race_detailed(c: str | Column, missing: str | None = None) -> Column:
     """Race code to six groups by exact value; other codes are White."""
+    if isinstance(c, str):
+        return F.expr(_sql_values(sql_nan_to_null(ident(c)), presets.RACE_DETAILED, "DOUBLE",
+                                  presets.RACE_DEFAULT, missing))
     return recode_values(nan_to_null(c), presets.RACE_DETAILED,
                          default=presets.RACE_DEFAULT, missing=missing, key_type="double")
 
@@ -96,6 +130,9 @@ def recode_race_collapsed(c: str | Column, default: str | None = presets.RACE_DE
     NULL and NaN stay NULL.  ``default=None`` makes unlisted codes NULL
     instead of folding them into White.
     """
+    if isinstance(c, str):
+        code = f"try_cast({sql_nan_to_null(ident(c))} AS BIGINT)"
+        return F.expr(_sql_values(code, presets.RACE_COLLAPSED, "BIGINT", default))
     code = nan_to_null(c).try_cast("long")
     return recode_values(code, presets.RACE_COLLAPSED, default=default, key_type="long")
 
@@ -106,9 +143,14 @@ def recode_gender(c: str | Column) -> Column:
     A decimal number other than 1 or 2 is NULL, as is any other text.  No
     word in the lookup is numeric, so the two lookups never both match.
     """
-    by_number = recode_values(cast_coerce(c), presets.GENDER_CODES, key_type="double")
     words = {w: presets.GENDER_MALE for w in presets.GENDER_MALE_WORDS}
     words.update({w: presets.GENDER_FEMALE for w in presets.GENDER_FEMALE_WORDS})
+    if isinstance(c, str):
+        x = ident(c)
+        number = _sql_values(sql_coerce(x), presets.GENDER_CODES, "DOUBLE")
+        word = _sql_values(f"lower({sql_strip(x)})", words, "STRING")
+        return F.expr(f"coalesce({number}, {word})")
+    by_number = recode_values(cast_coerce(c), presets.GENDER_CODES, key_type="double")
     by_word = recode_values(F.lower(strip_text(c)), words, key_type="string")
     return F.coalesce(by_number, by_word)
 
@@ -118,6 +160,8 @@ def recode_immigration(c: str | Column) -> Column:
 
     The text ``1.0`` is not an integer and gives NULL.
     """
+    if isinstance(c, str):
+        return F.expr(_sql_values(sql_integer_text(ident(c)), presets.IMMIGRATION_CODES, "BIGINT"))
     return recode_values(cast_integer_text(_col(c).cast("string")), presets.IMMIGRATION_CODES,
                          key_type="long")
 

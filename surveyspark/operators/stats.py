@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surveyspark.functions.casts import nan_to_null
+from surveyspark.functions.casts import nan_to_null, sql_nan_to_null
+from surveyspark.functions.sqltext import ident
 
 
 def _v(c: str | Column) -> Column:
@@ -27,15 +28,16 @@ def correlation_aggs(x: str, y: str, pairwise: bool = False, prefix: str = "") -
     which are computed over complete pairs with a numerically stable
     update; ``corr`` would raise on a constant group under ANSI mode.
     """
-    xv, yv = _v(x), _v(y)
-    return [
-        F.count(F.lit(1)).alias(f"{prefix}n"),
-        F.count_if(xv.isNull() | yv.isNull()).alias(f"{prefix}__incomplete"),
-        F.count_if(xv.isNotNull() & yv.isNotNull()).alias(f"{prefix}__pairs"),
-        F.regr_sxy(yv, xv).alias(f"{prefix}__sxy"),
-        F.regr_sxx(yv, xv).alias(f"{prefix}__sxx"),
-        F.regr_syy(yv, xv).alias(f"{prefix}__syy"),
-    ]
+    xv, yv = sql_nan_to_null(ident(x)), sql_nan_to_null(ident(y))
+    exprs = {
+        "n": "count(1)",
+        "__incomplete": f"count_if({xv} IS NULL OR {yv} IS NULL)",
+        "__pairs": f"count_if({xv} IS NOT NULL AND {yv} IS NOT NULL)",
+        "__sxy": f"regr_sxy({yv}, {xv})",
+        "__sxx": f"regr_sxx({yv}, {xv})",
+        "__syy": f"regr_syy({yv}, {xv})",
+    }
+    return [F.expr(e).alias(f"{prefix}{k}") for k, e in exprs.items()]
 
 
 def correlation_columns(pairwise: bool = False, prefix: str = "") -> dict[str, Column]:
@@ -46,15 +48,14 @@ def correlation_columns(pairwise: bool = False, prefix: str = "") -> dict[str, C
     for n <= 2.  With ``pairwise`` the count of complete pairs is used.
     """
     p = prefix
-    n = F.col(f"{p}__pairs") if pairwise else F.col(f"{p}n")
-    sxx, syy, sxy = F.col(f"{p}__sxx"), F.col(f"{p}__syy"), F.col(f"{p}__sxy")
-    ok = (n >= 2) & (sxx > 0) & (syy > 0)
+    n = ident(f"{p}__pairs" if pairwise else f"{p}n")
+    sxx, syy, sxy = ident(f"{p}__sxx"), ident(f"{p}__syy"), ident(f"{p}__sxy")
+    ok = f"{n} >= 2 AND {sxx} > 0 AND {syy} > 0"
     if not pairwise:
-        ok = ok & (F.col(f"{p}__incomplete") == 0)
-    raw = F.when(ok, sxy / F.sqrt(sxx * syy))
-    r = F.when(raw > 1.0, F.lit(1.0)).when(raw < -1.0, F.lit(-1.0)).otherwise(raw)
-    se = F.when(n > 2, F.sqrt((F.lit(1.0) - r * r) / (n - F.lit(2))))
-    return {f"{p}r": r, f"{p}se": se}
+        ok += f" AND {ident(p + '__incomplete')} = 0"
+    r = f"CASE WHEN {ok} THEN greatest(-1.0D, least(1.0D, {sxy} / sqrt({sxx} * {syy}))) END"
+    se = f"CASE WHEN {n} > 2 THEN sqrt((1.0D - ({r}) * ({r})) / ({n} - 2)) END"
+    return {f"{p}r": F.expr(r), f"{p}se": F.expr(se)}
 
 
 def _drop_internal(df: DataFrame) -> DataFrame:

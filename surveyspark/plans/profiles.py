@@ -31,17 +31,26 @@ def load_profiles(spark: SparkSession, root: str) -> DataFrame:
 def labelled_profiles(df: DataFrame) -> DataFrame:
     """Ratings with NaN as NULL, six-level race and four-level education (preset labels)."""
     df = rename_columns(df, {"familarity": "familiarity"})
-    return df.withColumns({
+    labels = {
         "objective": nan_to_null("objective"),
         "subjective": nan_to_null("subjective"),
         "familiarity": nan_to_null("familiarity"),
         "race": recode_race_detailed("race", missing=presets.RACE_DEFAULT),
         "education": recode_education("education", missing=presets.EDUCATION_TOP),
-    })
+    }
+    return df.withColumns({k: v for k, v in labels.items() if k in df.columns})
+
+
+# Raw columns each labelled column is made from.
+_SOURCES = {"familiarity": "familarity"}
 
 
 def _profiles(spark: SparkSession, root: str, *cols: str) -> DataFrame:
-    df = labelled_profiles(load_profiles(spark, root))
+    """Labelled profile columns, projected at the scan."""
+    raw = load_profiles(spark, root)
+    if cols:
+        raw = raw.select(*[_SOURCES.get(c, c) for c in cols])
+    df = labelled_profiles(raw)
     return df.select(*cols) if cols else df
 
 

@@ -29,7 +29,7 @@ from surveyspark.operators.weights import (
     weight_column,
 )
 from surveyspark.session import new_work_dir
-from surveyspark.sources.tables import read_table
+from surveyspark.sources.tables import read_table, spread
 
 RESPONSES = "survey_responses"
 TARGETS = "population_targets"
@@ -84,8 +84,9 @@ def recoded(df: DataFrame) -> DataFrame:
 def cleaned(df: DataFrame, preset: SamplePreset = STUDY) -> DataFrame:
     """Coerced and recoded responses with the file-order id kept for ordered statistics."""
     require_columns(df.columns, REQUIRED_COLUMNS, RESPONSES)
-    df = df.withColumn("row_order", F.monotonically_increasing_id())
-    return recoded(coerced(df, preset.age_zero_missing))
+    keep = [c for c in ("respondent_id", *REQUIRED_COLUMNS) if c in df.columns]
+    df = df.select(*keep, F.monotonically_increasing_id().alias("row_order"))
+    return recoded(coerced(spread(df), preset.age_zero_missing))
 
 
 def level_filters(preset: SamplePreset = STUDY) -> list[tuple[str, F.Column]]:
