@@ -36,9 +36,10 @@ LOG_ORDER = ("logged_at", "entry_id")
 HORIZON_COLUMNS = [horizon_column(h) for h in presets.HORIZONS]
 
 
-def wide_scores(log: DataFrame) -> DataFrame:
+def wide_scores(log: DataFrame, drop_empty: bool = True) -> DataFrame:
     """One row per (task_id, task) with the first logged score text per horizon."""
-    return pivot_first(log, ["task_id", "task"], "horizon", presets.HORIZONS, "score", LOG_ORDER)
+    return pivot_first(log, ["task_id", "task"], "horizon", presets.HORIZONS, "score", LOG_ORDER,
+                       drop_empty=drop_empty)
 
 
 def task_score_wide(spark: SparkSession, root: str) -> DataFrame:
@@ -68,13 +69,13 @@ def score_cells(spark: SparkSession, root: str) -> DataFrame:
 def _scored_tasks(spark: SparkSession, root: str) -> DataFrame:
     """Task rows joined to their first cell scores, numeric where usable, one column per horizon.
 
-    The cells are pivoted per (task_id, task) before the join, so the join
-    is one-to-one on task_id and the exact task text.
+    The first score of each cell is picked and pivoted per (task_id, task)
+    in one aggregate (one shuffle), so the join is one-to-one on task_id
+    and the exact task text; numbers are parsed after the pick.
     """
-    cells = score_cells(spark, root)
-    per_task = cells.groupBy("task_id", "task").agg(*[
-        F.max(F.when(F.col("horizon") == h, cast_coerce("score"))).alias(horizon_column(h))
-        for h in presets.HORIZONS])
+    log = read_table(spark, root, TASK_LOG).select("task_id", "task", "horizon", "score", *LOG_ORDER)
+    per_task = wide_scores(log, drop_empty=False).select(
+        "task_id", "task", *[cast_coerce(c).alias(c) for c in HORIZON_COLUMNS])
     tasks = read_table(spark, root, TASKS).select("task_id", "occupation_code", "title", "task")
     return tasks.join(per_task, ["task_id", "task"], "left")
 

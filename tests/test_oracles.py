@@ -2,7 +2,7 @@
 
 import pytest
 
-from surveyspark.plans import monitoring, profiles, scores
+from surveyspark.plans import cells, monitoring, profiles, responses, scores
 from surveyspark.plans.sql import oracle_queries
 from tests.compare import assert_same_rows, duckdb_result
 
@@ -17,6 +17,26 @@ JOBS = {
     "objective_scores": scores.objective_scores,
     "expand_horizons": scores.expand_task_horizons,
     "familiarity_scores": scores.familiarity_scores,
+    "coerce_cast": responses.coerce_cast,
+    "complete_cases": responses.complete_cases,
+    "age_sentinel": responses.age_sentinel,
+    "describe_age": responses.describe_age,
+    "recode_gender": responses.recode_gender_answers,
+    "recode_immigration": responses.recode_immigration_answers,
+    "recode_race_collapsed": responses.recode_race_levels,
+    "recode_race_detailed": profiles.recode_race_groups,
+    "recode_education": profiles.recode_education_levels,
+    "keep_declared_levels": responses.declared_levels,
+    "poststratify_weights": responses.poststratified_respondents,
+    "analytic_sample": responses.analytic_sample,
+    "attrition_report": responses.attrition_report,
+    "race_level_shares": responses.race_level_shares,
+    "weight_audit": responses.weight_audit,
+    "score_log_quality": scores.score_log_quality,
+    "survey_quarantine": monitoring.survey_quarantine,
+    "score_cell_upsert": cells.score_cell_upsert,
+    "occupation_horizon_means": scores.occupation_horizon_means,
+    "attach_task_scores": scores.attach_task_scores,
 }
 
 
@@ -29,4 +49,4 @@ def test_job_matches_oracle(spark, sf001, name):
     sql = oracle_queries()[name]
     got = JOBS[name](spark, sf001).toPandas()
     want = duckdb_result(sf001, sql)
-    assert_same_rows(got, want)
+    assert_same_rows(got, want, rel=1e-9, abs_tol=1e-9)
