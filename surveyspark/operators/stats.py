@@ -187,3 +187,62 @@ def level_shares(df: DataFrame, column: str) -> DataFrame:
     total = counts.agg(F.sum("n").alias("__total"))
     return (counts.crossJoin(F.broadcast(total))
             .withColumn("share", F.col("n") / F.col("__total")).drop("__total"))
+
+
+def _grouped_only(n: int, i: int) -> int:
+    """Spark's grouping_id when only the i-th of n grouping columns is grouped.
+
+    The first grouping column is the most significant bit, and a bit is set
+    when its column is not grouped.
+    """
+    return (1 << n) - 1 - (1 << (n - 1 - i))
+
+
+def weighted_factor_profiles(df: DataFrame, factors: dict[str, Sequence[str]], x: str, y: str,
+                             weight: str) -> DataFrame:
+    """Weighted means of x and y and their weighted correlation per level of each factor.
+
+    One grouping-sets aggregate computes every factor's levels, so the
+    table is scanned once and one shuffle carries the partial sums of
+    each partition; a level holding a third of all rows costs one partial
+    row per partition.  Rows missing x, y or the weight are left out, as
+    are NULL and undeclared levels.
+
+    Per level: n, weight_sum, Kish's effective_n = (sum w)^2 / sum w^2,
+    the weighted means of x and y, and the weighted Pearson r from the
+    weighted central sums S_ab = sum w*a*b - (sum w*a)(sum w*b) / sum w.
+    The sums are raw moments, which is accurate for standardized inputs
+    whose means are near zero.  r is NULL for fewer than two rows or a
+    constant column.
+    """
+    names = list(factors)
+    src = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull() & F.col(weight).isNotNull()
+                    & ~F.isnan(x) & ~F.isnan(y) & ~F.isnan(weight))
+    w, xv, yv = F.col(weight), F.col(x), F.col(y)
+    agg = src.groupingSets([[f] for f in names], *names).agg(
+        F.grouping_id().alias("__gid"), F.count(F.lit(1)).alias("n"),
+        F.sum(w).alias("weight_sum"), F.sum(w * w).alias("__sww"),
+        F.sum(w * xv).alias("__swx"), F.sum(w * yv).alias("__swy"),
+        F.sum(w * xv * xv).alias("__swxx"), F.sum(w * yv * yv).alias("__swyy"),
+        F.sum(w * xv * yv).alias("__swxy"))
+    factor, level, order = None, None, None
+    for i, name in enumerate(names):
+        cond = F.col("__gid") == _grouped_only(len(names), i)
+        pos = F.array_position(F.array(*[F.lit(v) for v in factors[name]]), F.col(name))
+        factor = (F.when(cond, F.lit(name)) if factor is None else factor.when(cond, F.lit(name)))
+        level = (F.when(cond, F.col(name)) if level is None else level.when(cond, F.col(name)))
+        order = (F.when(cond, pos) if order is None else order.when(cond, pos))
+    out = agg.select(factor.alias("factor"), order.cast("int").alias("level_order"),
+                     level.alias("level"), "*")
+    out = out.filter(F.col("level").isNotNull() & (F.col("level_order") > 0))
+    sw = F.col("weight_sum")
+    sxx = F.col("__swxx") - F.col("__swx") * F.col("__swx") / sw
+    syy = F.col("__swyy") - F.col("__swy") * F.col("__swy") / sw
+    sxy = F.col("__swxy") - F.col("__swx") * F.col("__swy") / sw
+    r = F.when((F.col("n") >= 2) & (sxx > 0) & (syy > 0),
+               F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy))))
+    return out.select(
+        "factor", "level_order", "level", "n", "weight_sum",
+        (sw * sw / F.col("__sww")).alias("effective_n"),
+        (F.col("__swx") / sw).alias(f"mean_{x}"), (F.col("__swy") / sw).alias(f"mean_{y}"),
+        r.alias("r"))

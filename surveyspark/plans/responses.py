@@ -317,3 +317,21 @@ def describe_age(spark: SparkSession, root: str) -> DataFrame:
     df = load_responses(spark, root).select(
         null_sentinel(cast_coerce("age"), presets.AGE_MISSING_VALUE).alias("age"))
     return describe_column(df, "age")
+
+
+def weighted_group_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Post-stratified perception profile of each demographic group.
+
+    For every level of race, gender, education and immigration in the
+    analytic sample: rows, weight total, effective sample size, weighted
+    mean standardized objective and subjective rating, and the weighted
+    subjective-objective correlation.  The weights make each race level
+    count with its population share, so these are population estimates
+    rather than sample ones.
+    """
+    from surveyspark.operators.stats import weighted_factor_profiles
+    preset = STUDY
+    sample = build_sample(spark, root)
+    factors = {"race": preset.race_levels, "gender": preset.gender_levels,
+               "education": preset.education_levels, "immigration": preset.immigration_levels}
+    return weighted_factor_profiles(sample, factors, "objective_z", "subjective_z", "weight")

@@ -186,3 +186,25 @@ def score_extraction(spark: SparkSession, root: str) -> DataFrame:
     return rep.select("reply_id", has_marker("reply").alias("has_marker"),
                       extract_score("reply").alias("score"))
 
+
+
+def occupation_familiarity_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Across occupations, how familiarity with AI tracks assessed replacement risk.
+
+    Per horizon: the occupations having both a familiarity score and a
+    mean objective task score, and the Pearson correlation of the two with
+    its standard error and one-se band.  The occupation table is unpivoted
+    to one row per occupation and horizon, then aggregated per horizon.
+    """
+    from surveyspark.operators.stats import group_correlation
+    table = occupation_score_table(spark, root)
+    per_h = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("horizon_order"), F.lit(h).alias("horizon"),
+                 F.col(horizon_column(h)).alias("objective"))
+        for i, h in enumerate(presets.HORIZONS, start=1)]))
+    long = table.select("familiarity", per_h.alias("h")).select(
+        "h.horizon_order", "h.horizon", "familiarity", "h.objective")
+    long = long.filter(F.col("familiarity").isNotNull() & F.col("objective").isNotNull()
+                       & ~F.isnan("familiarity") & ~F.isnan("objective"))
+    return group_correlation(long, ["horizon_order", "horizon"], "familiarity", "objective").select(
+        "horizon_order", "horizon", "n", "r", "se", "lower", "upper")
