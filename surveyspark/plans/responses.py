@@ -29,7 +29,7 @@ from surveyspark.operators.weights import (
     weight_column,
 )
 from surveyspark.session import new_work_dir
-from surveyspark.sources.tables import read_table, spread
+from surveyspark.sources.tables import read_table
 
 RESPONSES = "survey_responses"
 TARGETS = "population_targets"
@@ -82,11 +82,18 @@ def recoded(df: DataFrame) -> DataFrame:
 
 
 def cleaned(df: DataFrame, preset: SamplePreset = STUDY) -> DataFrame:
-    """Coerced and recoded responses with the file-order id kept for ordered statistics."""
+    """Coerced and recoded responses with the file-order id kept for ordered statistics.
+
+    The file-order id is taken in the same projection as the parsed and
+    recoded columns, straight above the scan.  Spark does not push a
+    filter through a projection holding a nondeterministic expression, so
+    the level and completeness filters that follow read the parsed
+    columns instead of running each regular expression a second time.
+    """
     require_columns(df.columns, REQUIRED_COLUMNS, RESPONSES)
     keep = [c for c in ("respondent_id", *REQUIRED_COLUMNS) if c in df.columns]
-    df = df.select(*keep, F.monotonically_increasing_id().alias("row_order"))
-    return recoded(coerced(spread(df), preset.age_zero_missing))
+    out = recoded(coerced(df.select(*keep), preset.age_zero_missing))
+    return out.select(*out.columns, F.monotonically_increasing_id().alias("row_order"))
 
 
 def level_filters(preset: SamplePreset = STUDY) -> list[tuple[str, F.Column]]:

@@ -56,17 +56,3 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType | str,
     return (spark.read.schema(schema).option("header", "true").option("quote", '"')
             .option("escape", '"').option("multiLine", str(multi_line).lower())
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan with fewer partitions than the cluster's parallelism.
-
-    A small file read as one or two splits would leave all the row-level
-    work of its stage to one task; a round-robin repartition spreads it
-    over the cores.  A scan that already has at least that many partitions
-    (any large input) is returned unchanged, without a shuffle.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
