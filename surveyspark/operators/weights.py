@@ -78,14 +78,18 @@ def audit_weights(df: DataFrame, column: str, weight: str = "weight",
                   levels: Sequence[str] | None = None) -> DataFrame:
     """Per level: n, max and mean weight; fails on any NULL or non-positive weight.
 
-    With ``levels`` the output carries ``level_order`` (1-based).
+    With ``levels`` the output carries ``level_order`` (1-based).  One row
+    per level reaches the Spark driver, and a weighting factor with more
+    levels than a targets table may hold is an error.
     """
     w = F.col(weight)
     agg = df.groupBy(column).agg(
         F.count(F.lit(1)).alias("n"), F.max(w).alias("max_weight"),
         F.avg(w).alias("mean_weight"),
         F.count_if(w.isNull() | (w <= 0) | F.isnan(w)).alias("__bad"))
-    rows = agg.collect()
+    rows = agg.limit(MAX_TARGET_LEVELS + 1).collect()
+    if len(rows) > MAX_TARGET_LEVELS:
+        raise WeightingError(f"more than {MAX_TARGET_LEVELS} levels of {column}")
     bad = sum(r["__bad"] for r in rows)
     if bad:
         raise WeightingError(f"{bad} rows have a missing or non-positive weight")
