@@ -50,12 +50,18 @@ def read_current(spark: SparkSession, table: str) -> DataFrame | None:
 
 
 def _resolve(rows: DataFrame) -> DataFrame:
+    """One row per cell: its first logged score and the sorted set of runs that scored it.
+
+    Run ids are exploded and gathered with ``collect_set``, which removes
+    repeats inside each partial aggregate, so a cell logged very many times
+    carries at most one entry per distinct run through the shuffle.
+    """
     order = F.struct("logged_at", "entry_id")
     first = F.min_by(F.struct("task", "score", "entry_id", "logged_at"), order)
-    return rows.groupBy(*CELL_KEYS).agg(
-        first.alias("f"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("run_ids"))))
-        .alias("run_ids")).select(*CELL_KEYS, "f.task", "f.score", "f.entry_id", "f.logged_at",
-                                  "run_ids")
+    runs = rows.select("*", F.explode("run_ids").alias("run_id"))
+    return runs.groupBy(*CELL_KEYS).agg(
+        first.alias("f"), F.array_sort(F.collect_set("run_id")).alias("run_ids")).select(
+        *CELL_KEYS, "f.task", "f.score", "f.entry_id", "f.logged_at", "run_ids")
 
 
 def merge_batch(spark: SparkSession, table: str, batch: DataFrame) -> int:

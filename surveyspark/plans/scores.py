@@ -159,11 +159,16 @@ def score_log_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unscored_task_cells(spark: SparkSession, root: str) -> DataFrame:
-    """(task_id, horizon) cells with no log row: the work left for a resumed run."""
+    """(task_id, horizon) cells with no log row: the work left for a resumed run.
+
+    The logged cells are made distinct before the anti join, which reduces
+    them per partition first, so a cell retried many times reaches the join
+    as one row instead of loading one join task with all its retries.
+    """
     tasks = read_table(spark, root, TASKS).select("task_id")
     cells = expand_horizons(tasks, presets.HORIZONS, order_column=None)
     logged = read_table(spark, root, TASK_LOG).select("task_id", "horizon").filter(
-        F.col("task_id").isNotNull())
+        F.col("task_id").isNotNull()).distinct()
     return cells.join(logged, ["task_id", "horizon"], "left_anti")
 
 
