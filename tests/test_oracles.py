@@ -2,7 +2,7 @@
 
 import pytest
 
-from surveyspark.plans import cells, monitoring, profiles, responses, scores
+from surveyspark.plans import awareness, cells, monitoring, profiles, responses, scores
 from surveyspark.plans.sql import oracle_queries
 from tests.compare import assert_same_rows, duckdb_result
 
@@ -51,6 +51,7 @@ JOBS = {
     "wide_score_preview": scores.wide_score_preview,
     "weighted_group_profile": responses.weighted_group_profile,
     "occupation_familiarity_correlation": scores.occupation_familiarity_correlation,
+    "occupation_risk_awareness": awareness.occupation_risk_awareness,
 }
 
 
