@@ -24,12 +24,18 @@ def level_grid(spark: SparkSession, factors: Mapping[str, Sequence[str]]) -> Dat
 def order_by_levels(df: DataFrame, factors: Mapping[str, Sequence[str]]) -> DataFrame:
     """Results in declared level order, with a row for every combination.
 
-    Undeclared levels are left out; a combination without a result row
-    gets one with NULL measures.  The grid side is small and broadcast.
+    Undeclared levels are left out before the join; a combination without
+    a result row gets one with NULL measures.  For a grouped result (one
+    row per combination) both join sides are then at most the grid, the
+    product of the level counts, and adaptive execution broadcasts the
+    result side once its real size is known.
     """
     grid = level_grid(df.sparkSession, factors)
     keys = list(factors)
-    out = F.broadcast(grid).join(df, keys, "left")
+    declared = df
+    for k in keys:
+        declared = declared.filter(F.col(k).isin(*factors[k]))
+    out = grid.join(declared, keys, "left")
     return out.orderBy(*[f"{k}_order" for k in keys])
 
 
