@@ -78,3 +78,37 @@ def test_stream_ingest_keeps_latest_and_survives_restart(spark, tmp_path):
     assert got[2]["objective"] is None and got[2]["age"] is None and got[2]["gender"] == "Female"
     corr = run_race_correlation(spark, f"{src}/*", schema, str(tmp_path / "out"), str(tmp_path / "ck2"))
     assert {r["race"]: r["n"] for r in corr.collect()} == {"Asian": 1, "Black or African American": 1}
+
+
+def test_cell_merge_matches_brute_force_with_a_hot_cell(spark, tmp_path):
+    # Made-up log: cell (7, '1 year') is retried 300 times across three runs, entries tie on
+    # logged_at, some scores are NULL and one task_id is NULL.
+    t0 = dt.datetime(2026, 11, 22)
+    rows, entry = [], 0
+    for i in range(300):
+        entry += 1
+        rows.append((entry, 7, "hot", "1 year", None if i % 7 == 0 else str(i % 5),
+                     1 + i % 3, t0 + dt.timedelta(minutes=i // 2)))
+    for task in range(1, 6):
+        for h in ("1 year", "5 years"):
+            for run in (1, 2):
+                entry += 1
+                rows.append((entry, task, f"task {task}", h, str(task + run), run,
+                             t0 + dt.timedelta(hours=run)))
+    rows.append((entry + 1, None, "orphan", "1 year", "3", 1, t0))
+    log = spark.createDataFrame(rows, "entry_id long, task_id long, task string, horizon string, "
+                                      "score string, run_id int, logged_at timestamp")
+    got = {(r["task_id"], r["horizon"]): r
+           for r in cells.merge_log_by_run(spark, log, str(tmp_path / "cells")).collect()}
+    want = {}
+    for e, t, task, h, score, run, at in rows:
+        if t is None or score is None:
+            continue
+        key = (t, h)
+        first, runs = want.get(key, (None, set()))
+        if first is None or (at, e) < (first[0], first[1]):
+            first = (at, e, score)
+        want[key] = (first, runs | {run})
+    assert set(got) == set(want)
+    for key, ((at, e, score), runs) in want.items():
+        assert (got[key]["score"], got[key]["entry_id"], got[key]["runs"]) == (score, e, len(runs))
