@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveyspark.sources.tables import read_table
+from surveyspark.sources.tables import committed_numbers, read_table
 
 CELL_KEYS = ("task_id", "horizon")
 VERSION_PREFIX = "version="
@@ -21,25 +21,9 @@ TABLE_SCHEMA = ("task_id long, horizon string, task string, score string, entry_
                 "logged_at timestamp, run_ids array<int>")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
     """Version numbers whose write committed (a ``_SUCCESS`` marker exists)."""
-    fs, root, jvm = _fs(spark, table)
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(VERSION_PREFIX):
-            marker = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(out)
+    return committed_numbers(spark, table, VERSION_PREFIX)
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame | None:

@@ -56,3 +56,23 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType | str,
     return (spark.read.schema(schema).option("header", "true").option("quote", '"')
             .option("escape", '"').option("multiLine", str(multi_line).lower())
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
+
+
+def committed_numbers(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """Sorted numbers of the ``<root>/<prefix><number>`` folders whose write committed.
+
+    A folder counts once Spark's committer has left its ``_SUCCESS``
+    marker, so a write cut short by a failure is never read.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(name[len(prefix):]))
+    return sorted(out)

@@ -2,9 +2,10 @@
 
 The stream keeps, per race, the count and the co-moment sums behind
 Pearson's r in Spark's state store (a streaming aggregation in complete
-mode); every micro-batch rewrites the small per-race result, so the
-latest committed result is always current and a restart resumes from the
-checkpointed state.
+mode).  Every micro-batch writes the small per-race result to a folder
+named by its batch id and readers take the highest committed one, so a
+write cut short never replaces a good result, a replayed batch rewrites
+its own folder, and a restart resumes from the checkpointed state.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from pyspark.sql.types import StructType
 
 from surveyspark.functions.casts import cast_coerce
 from surveyspark.functions.recode import recode_race_collapsed
+from surveyspark.sources.tables import committed_numbers
+
+RESULT_PREFIX = "batch="
 
 
 def correlation_state(stream: DataFrame) -> DataFrame:
@@ -43,9 +47,17 @@ def run_race_correlation(spark: SparkSession, source: str, schema: StructType, o
               .parquet(source))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        batch.write.mode("overwrite").parquet(f"{out}/{RESULT_PREFIX}{batch_id:09d}")
 
     query = (correlation_state(stream).writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return finish(spark.read.parquet(out))
+    return read_result(spark, out)
+
+
+def read_result(spark: SparkSession, out: str) -> DataFrame:
+    """The latest committed per-race result: n, r and se."""
+    batches = committed_numbers(spark, out, RESULT_PREFIX)
+    if not batches:
+        return spark.createDataFrame([], "race string, n long, r double, se double")
+    return finish(spark.read.parquet(f"{out}/{RESULT_PREFIX}{batches[-1]:09d}"))

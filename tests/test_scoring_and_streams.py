@@ -112,3 +112,28 @@ def test_cell_merge_matches_brute_force_with_a_hot_cell(spark, tmp_path):
     assert set(got) == set(want)
     for key, ((at, e, score), runs) in want.items():
         assert (got[key]["score"], got[key]["entry_id"], got[key]["runs"]) == (score, e, len(runs))
+
+
+def test_stream_correlation_resumes_and_ignores_uncommitted_results(spark, tmp_path):
+    from surveyspark.streaming.correlation import RESULT_PREFIX, read_result
+    cols = "objective string, subjective string, race double"
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    first = spark.createDataFrame([("1", "2", 2.0), ("2", "3", 2.0), ("3", "3", 2.0)], cols)
+    first.write.parquet(f"{src}/a")
+    one = {r["race"]: r["n"] for r in run_race_correlation(spark, f"{src}/*", first.schema, out, ckpt).collect()}
+    assert one == {"Asian": 3}
+    spark.createDataFrame([("4", "5", 2.0), ("x", "1", 3.0), ("5", "6", 5.0)], cols).write.parquet(f"{src}/b")
+    both = {r["race"]: r for r in run_race_correlation(spark, f"{src}/*", first.schema, out, ckpt).collect()}
+    assert {k: v["n"] for k, v in both.items()} == {"Asian": 4, "White": 1}
+    x, y = [1.0, 2.0, 3.0, 4.0], [2.0, 3.0, 3.0, 5.0]
+    mx, my = sum(x) / 4, sum(y) / 4
+    sxy = sum((a - mx) * (b - my) for a, b in zip(x, y))
+    r = sxy / (sum((a - mx) ** 2 for a in x) * sum((b - my) ** 2 for b in y)) ** 0.5
+    assert abs(both["Asian"]["r"] - r) < 1e-12
+    # A later result folder without a commit marker, as a write cut short leaves it.
+    spark.createDataFrame([("Asian", 99)], "race string, n long").write.parquet(
+        f"{out}/{RESULT_PREFIX}{999999999:09d}")
+    import os
+    os.remove(os.path.join(out, f"{RESULT_PREFIX}{999999999:09d}", "_SUCCESS"))
+    again = {r["race"]: r["n"] for r in read_result(spark, out).collect()}
+    assert again == {"Asian": 4, "White": 1}
