@@ -21,6 +21,7 @@ from __future__ import annotations
 import functools
 import itertools
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -491,14 +492,16 @@ def residual_diagnostic_row(fit: Fit) -> tuple:
     return (fit.spec.model, skew, kurt, jb, chi2_2_upper_p(jb), omni, chi2_2_upper_p(omni), cond)
 
 
-def durbin_watson(df: DataFrame, fits: dict[int, Fit], weight: str, order: str,
-                  bucket_bits: int = 33) -> dict[int, float]:
-    """Durbin-Watson of u = sqrt(w) e per model, in ``order``.
+def durbin_watson(df: DataFrame, fits: dict[int, Fit], weight: str, order: Sequence[str],
+                  chunk_bits: int = 20) -> dict[int, float]:
+    """Durbin-Watson of u = sqrt(w) e per model, in input order.
 
-    Rows are split into range buckets by the high bits of the order value
-    (for ``monotonically_increasing_id`` these are the input partition).
+    ``order`` names two columns: the source of a row (such as its file)
+    and its position within that source; rows are ordered by source, then
+    position.  Each source is cut into buckets of 2**chunk_bits positions.
     ``lag`` runs inside each bucket; the steps between consecutive buckets
-    come from each bucket's first and last u, a table with one row per bucket.
+    come from each bucket's first and last u, a table with one row per
+    bucket, so no task ever holds more than one bucket of rows.
     """
     from pyspark.sql import Window
 
@@ -512,18 +515,20 @@ def durbin_watson(df: DataFrame, fits: dict[int, Fit], weight: str, order: str,
             term = F.lit(float(coef)) * t.expr()
             fitted = term if fitted is None else fitted + term
         cols[f"u_{s.model}"] = F.sqrt(w) * (y - fitted)
-    data = df.withColumns(cols).withColumn("__b", F.shiftright(F.col(order), bucket_bits))
-    win = Window.partitionBy("__b").orderBy(order)
+    source, pos = order
+    data = df.withColumns(cols).withColumns({
+        "__s": F.col(source), "__c": F.shiftright(F.col(pos), chunk_bits), "__p": F.col(pos)})
+    win = Window.partitionBy("__s", "__c").orderBy("__p")
     ucols = [f"u_{s.model}" for s in specs]
-    stepped = data.select("__b", order, *ucols, *[
+    stepped = data.select("__s", "__c", "__p", *ucols, *[
         (F.col(u) - F.lag(u).over(win)).alias(f"d_{u}") for u in ucols])
-    per_bucket = stepped.groupBy("__b").agg(
+    per_bucket = stepped.groupBy("__s", "__c").agg(
         *[F.sum(F.col(f"d_{u}") * F.col(f"d_{u}")).alias(f"dd_{u}") for u in ucols],
         *[F.sum(F.col(u) * F.col(u)).alias(f"uu_{u}") for u in ucols],
-        *[F.min_by(u, order).alias(f"first_{u}") for u in ucols],
-        *[F.max_by(u, order).alias(f"last_{u}") for u in ucols])
-    bwin = Window.orderBy("__b")
-    edges = per_bucket.select("__b", *[c for u in ucols for c in (f"dd_{u}", f"uu_{u}")], *[
+        *[F.min_by(u, "__p").alias(f"first_{u}") for u in ucols],
+        *[F.max_by(u, "__p").alias(f"last_{u}") for u in ucols])
+    bwin = Window.orderBy("__s", "__c")
+    edges = per_bucket.select("__s", "__c", *[c for u in ucols for c in (f"dd_{u}", f"uu_{u}")], *[
         (F.col(f"first_{u}") - F.lag(f"last_{u}").over(bwin)).alias(f"edge_{u}") for u in ucols])
     tot = edges.agg(*[F.sum(f"dd_{u}").alias(f"dd_{u}") for u in ucols],
                     *[F.sum(F.col(f"edge_{u}") * F.col(f"edge_{u}")).alias(f"ee_{u}") for u in ucols],

@@ -27,7 +27,7 @@ from surveyspark.operators.design import (
     product,
     treatment,
 )
-from surveyspark.plans.responses import build_sample
+from surveyspark.plans.responses import INPUT_ORDER, build_sample
 
 X, Y, AGE, WEIGHT = "objective_z", "subjective_z", "age_z", "weight"
 
@@ -123,9 +123,9 @@ def residual_diagnostics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def durbin_watson(spark: SparkSession, root: str) -> DataFrame:
-    """Durbin-Watson of each model's weighted residuals in input file order."""
+    """Durbin-Watson of each model's weighted residuals in input order (file, then row)."""
     sample, fits = fit_study(spark, root)
-    dw = R.durbin_watson(sample, fits, WEIGHT, "row_order")
+    dw = R.durbin_watson(sample, fits, WEIGHT, INPUT_ORDER)
     return spark.createDataFrame(_py([(m, dw[m]) for m in sorted(dw)]), "model int, durbin_watson double")
 
 

@@ -81,19 +81,23 @@ def recoded(df: DataFrame) -> DataFrame:
     })
 
 
+# Columns that give each response's place in the input: its file and its
+# row index within that file.
+INPUT_ORDER = ("source_file", "source_row")
+
+
 def cleaned(df: DataFrame, preset: SamplePreset = STUDY) -> DataFrame:
-    """Coerced and recoded responses with the file-order id kept for ordered statistics.
+    """Coerced and recoded responses with their input position kept for ordered statistics.
 
-    The file-order id is taken in the same projection as the parsed and
-    recoded columns, straight above the scan.  Spark does not push a
-    filter through a projection holding a nondeterministic expression, so
-    the level and completeness filters that follow read the parsed
-    columns instead of running each regular expression a second time.
+    ``df`` is the scan of the response files.  The position is the file
+    path and the row index within the file (Parquet's ``_metadata``), so
+    the order does not depend on how the files are split into tasks.
     """
     require_columns(df.columns, REQUIRED_COLUMNS, RESPONSES)
     keep = [c for c in ("respondent_id", *REQUIRED_COLUMNS) if c in df.columns]
-    out = recoded(coerced(df.select(*keep), preset.age_zero_missing))
-    return out.select(*out.columns, F.monotonically_increasing_id().alias("row_order"))
+    df = df.select(*keep, F.col("_metadata.file_path").alias("source_file"),
+                   F.col("_metadata.row_index").alias("source_row"))
+    return recoded(coerced(df, preset.age_zero_missing))
 
 
 def level_filters(preset: SamplePreset = STUDY) -> list[tuple[str, F.Column]]:
@@ -181,11 +185,12 @@ def build_sample(spark: SparkSession, root: str, preset: SamplePreset | None = N
 
     Steps: check the required columns, coerce, null age 0, recode, keep
     declared levels, drop incomplete rows, fail if none remain, standardize,
-    weight by race, audit the weights, write.  The raw responses are cleaned
-    once, into a complete-case table that the summary and the weighting
-    read.  The written sample carries
-    ``row_order`` (file order) for order-dependent statistics; the job's
-    lineage ends there, so the model fits restart from the table.
+    weight by race, audit the weights, write.  The raw responses are parsed
+    once, into a cleaned table; the level and completeness filters are
+    applied when it is read back, where Parquet applies them at the scan,
+    so no parsing expression runs twice.  The written sample carries the
+    input position (``INPUT_ORDER``) for order-dependent statistics; the
+    job's lineage ends there, so the model fits restart from the table.
     """
     preset = preset or STUDY
     if targets_from_data:
@@ -193,14 +198,14 @@ def build_sample(spark: SparkSession, root: str, preset: SamplePreset | None = N
                                  "targets": targets_from_table(read_table(spark, root, TARGETS), "race")})
     raw = load_responses(spark, root)
     path = out_path or new_work_dir(spark, "analytic_sample")
-    complete = complete_case(cleaned(raw, preset), preset).select(
-        "respondent_id", "race", "gender", "education", "immigration", *STANDARDIZED, "row_order")
-    complete.write.mode("errorifexists").parquet(f"{path}/complete")
-    complete = spark.read.parquet(f"{path}/complete")
+    cleaned(raw, preset).select(
+        "respondent_id", "race", "gender", "education", "immigration", *STANDARDIZED, *INPUT_ORDER
+    ).write.mode("errorifexists").parquet(f"{path}/cleaned")
+    complete = complete_case(spark.read.parquet(f"{path}/cleaned"), preset)
     summary = summarize(complete)
     sample = weighted_sample(complete, summary, preset)
     check_weights(summary, preset)
-    sample.select(*SAMPLE_COLUMNS, "row_order").write.mode("errorifexists").parquet(f"{path}/sample")
+    sample.select(*SAMPLE_COLUMNS, *INPUT_ORDER).write.mode("errorifexists").parquet(f"{path}/sample")
     return spark.read.parquet(f"{path}/sample")
 
 

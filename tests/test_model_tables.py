@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from surveyspark.operators import regression as R
 from surveyspark.plans import models, monitoring, responses
@@ -13,7 +14,7 @@ from surveyspark.plans import models, monitoring, responses
 @pytest.fixture(scope="module")
 def fitted(spark, sf001):
     sample, fits = models.fit_study(spark, sf001)
-    pdf = sample.toPandas().sort_values("row_order").reset_index(drop=True)
+    pdf = sample.toPandas().sort_values(["source_file", "source_row"]).reset_index(drop=True)
     return sample, fits, pdf
 
 
@@ -58,13 +59,28 @@ def test_fit_statistics_and_diagnostics(fitted):
 
 def test_durbin_watson_in_file_order(fitted):
     sample, fits, pdf = fitted
-    dw = R.durbin_watson(sample, fits, "weight", "row_order")
+    dw = R.durbin_watson(sample, fits, "weight", ("source_file", "source_row"))
     y, w = pdf["subjective_z"].to_numpy(), pdf["weight"].to_numpy()
     for m, fit in fits.items():
         u = np.sqrt(w) * (y - dense_design(pdf, fit.spec) @ fit.beta)
         assert math.isclose(dw[m], np.sum(np.diff(u) ** 2) / np.sum(u * u), rel_tol=1e-10)
 
 
+def test_durbin_watson_across_sources_and_small_buckets(fitted):
+    sample, fits, pdf = fitted
+    # Pretend every third row came from a second file named before the first, and cut each
+    # file into buckets of 8 positions, so most steps cross a bucket edge.
+    moved = F.col("source_row") % 3 == 0
+    split = sample.withColumn("source_file", F.when(moved, F.lit("a-first")).otherwise(F.col("source_file")))
+    dw = R.durbin_watson(split, fits, "weight", ("source_file", "source_row"), chunk_bits=3)
+    ordered = pdf.assign(source_file=np.where(pdf["source_row"] % 3 == 0, "a-first", pdf["source_file"]))
+    ordered = ordered.sort_values(["source_file", "source_row"]).reset_index(drop=True)
+    y, w = ordered["subjective_z"].to_numpy(), ordered["weight"].to_numpy()
+    for m, fit in fits.items():
+        u = np.sqrt(w) * (y - dense_design(ordered, fit.spec) @ fit.beta)
+        assert math.isclose(dw[m], np.sum(np.diff(u) ** 2) / np.sum(u * u), rel_tol=1e-10)
+
+
 def test_design_matrix_matches_model_three(spark, sf001, fitted):
     dm = models.design_matrix(spark, sf001).toPandas()
     assert len(dm.columns) == 22 and dm.columns[0] == "respondent_id"
