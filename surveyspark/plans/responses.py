@@ -29,7 +29,7 @@ from surveyspark.operators.weights import (
     weight_column,
 )
 from surveyspark.session import new_work_dir
-from surveyspark.sources.tables import read_table
+from surveyspark.sources.tables import read_table, spread
 
 RESPONSES = "survey_responses"
 TARGETS = "population_targets"
@@ -91,13 +91,16 @@ def cleaned(df: DataFrame, preset: SamplePreset = STUDY) -> DataFrame:
 
     ``df`` is the scan of the response files.  The position is the file
     path and the row index within the file (Parquet's ``_metadata``), so
-    the order does not depend on how the files are split into tasks.
+    the order does not depend on how the files are split into tasks, and
+    a small scan can be spread over the cores before parsing.  Callers
+    write or aggregate the result; filters go on the written table, where
+    they reach the Parquet scan instead of re-running the parsing.
     """
     require_columns(df.columns, REQUIRED_COLUMNS, RESPONSES)
     keep = [c for c in ("respondent_id", *REQUIRED_COLUMNS) if c in df.columns]
     df = df.select(*keep, F.col("_metadata.file_path").alias("source_file"),
                    F.col("_metadata.row_index").alias("source_row"))
-    return recoded(coerced(df, preset.age_zero_missing))
+    return recoded(coerced(spread(df), preset.age_zero_missing))
 
 
 def level_filters(preset: SamplePreset = STUDY) -> list[tuple[str, F.Column]]:
