@@ -14,7 +14,6 @@ batches.  ``compact`` folds the batch folders into one snapshot.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from surveyspark.operators.dedup import latest_per_key

@@ -1,7 +1,6 @@
 """Column functions: casts, recoders, text helpers."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from surveyspark.functions import casts, recode, text
 from surveyspark import presets

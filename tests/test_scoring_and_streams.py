@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from surveyspark.operators.scoring import score_rows
 from surveyspark.plans import cells

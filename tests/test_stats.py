@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from surveyspark.operators import stats
 from surveyspark.operators.columns import MissingColumnsError, select_required, standardize
