@@ -18,10 +18,12 @@ from pyspark.sql.types import StructType
 
 from surveyspark.operators.dedup import latest_per_key
 from surveyspark.plans.responses import coerced, recoded
+from surveyspark.sources.tables import committed_numbers
 
 TABLE_COLUMNS = ("respondent_id", "received_at", "submitted_at", "race", "gender", "education",
                  "immigration", "objective", "subjective", "age")
 ORDER = ("received_at", "submitted_at")
+BATCH_PREFIX = "batch="
 
 
 def clean_batch(df: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def ingest_responses(spark: SparkSession, source: str, schema: StructType, table
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         latest = latest_per_key(clean_batch(batch), ["respondent_id"], list(ORDER))
-        latest.write.mode("overwrite").parquet(f"{table}/batch={batch_id:09d}")
+        latest.write.mode("overwrite").parquet(f"{table}/{BATCH_PREFIX}{batch_id:09d}")
 
     query = (stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -48,8 +50,15 @@ def ingest_responses(spark: SparkSession, source: str, schema: StructType, table
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    """The respondent table: latest row per respondent over every committed batch."""
-    rows = spark.read.parquet(table).drop("batch")
+    """The respondent table: latest row per respondent over every committed batch.
+
+    Only batch folders with a commit marker are read, so a batch whose
+    write was cut short stays invisible until the stream replays it.
+    """
+    batches = committed_numbers(spark, table, BATCH_PREFIX)
+    if not batches:
+        raise FileNotFoundError(f"no committed batch under {table}")
+    rows = spark.read.parquet(*[f"{table}/{BATCH_PREFIX}{b:09d}" for b in batches])
     return latest_per_key(rows, ["respondent_id"], list(ORDER))
 
 

@@ -75,6 +75,15 @@ def test_stream_ingest_keeps_latest_and_survives_restart(spark, tmp_path):
     assert len(got) == 2
     assert got[1]["objective"] == 6.0 and got[1]["race"] == "Black or African American"
     assert got[2]["objective"] is None and got[2]["age"] is None and got[2]["gender"] == "Female"
+    # A later batch folder without a commit marker, as a write cut short leaves it.
+    import os
+    from surveyspark.streaming.ingest import BATCH_PREFIX, clean_batch
+    torn = f"{table}/{BATCH_PREFIX}{999999999:09d}"
+    clean_batch(spark.createDataFrame(
+        [(1, "p", None, "1", "1", 6.0, 1.0, "1", "30", "1", t0, t0 + dt.timedelta(days=9))], cols)
+    ).write.parquet(torn)
+    os.remove(os.path.join(torn, "_SUCCESS"))
+    assert read_ingested(spark, table).filter("respondent_id = 1").first()["objective"] == 6.0
     corr = run_race_correlation(spark, f"{src}/*", schema, str(tmp_path / "out"), str(tmp_path / "ck2"))
     assert {r["race"]: r["n"] for r in corr.collect()} == {"Asian": 1, "Black or African American": 1}
 
