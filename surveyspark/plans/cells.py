@@ -1,11 +1,13 @@
 """The current score table: task score log batches merged by (task_id, horizon).
 
-The table is a sequence of immutable versions under one folder; merging a
-batch writes the next version from the previous one and the batch, and a
-reader takes the highest version whose write completed.  Per cell the
-first logged score wins (smallest logged_at, then entry_id) and the set
-of runs that scored it is kept, so merging the same batch again writes
-an identical version.
+The table is merge-on-read: each merged batch is reduced to one row per
+cell and written to its own folder, named by the batch id, and earlier
+batches are never rewritten.  A reader resolves the committed batch
+folders per cell: the first logged score wins (smallest logged_at, then
+entry_id) and the set of runs that scored the cell is kept.  Merging the
+same batch id again overwrites only its own folder, and since the
+resolution keeps the first score and a set of runs, merging the same rows
+again under any id leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -16,21 +18,24 @@ from pyspark.sql import functions as F
 from surveyspark.sources.tables import committed_numbers, read_table
 
 CELL_KEYS = ("task_id", "horizon")
-VERSION_PREFIX = "version="
+BATCH_PREFIX = "batch="
 TABLE_SCHEMA = ("task_id long, horizon string, task string, score string, entry_id long, "
                 "logged_at timestamp, run_ids array<int>")
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Version numbers whose write committed (a ``_SUCCESS`` marker exists)."""
-    return committed_numbers(spark, table, VERSION_PREFIX)
+def committed_batches(spark: SparkSession, table: str) -> list[int]:
+    """Batch ids whose write committed (a ``_SUCCESS`` marker exists)."""
+    return committed_numbers(spark, table, BATCH_PREFIX)
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame | None:
-    versions = committed_versions(spark, table)
-    if not versions:
+    """The resolved table over every committed batch, or None before the first merge."""
+    batches = committed_batches(spark, table)
+    if not batches:
         return None
-    return spark.read.schema(TABLE_SCHEMA).parquet(f"{table}/{VERSION_PREFIX}{versions[-1]:06d}")
+    rows = spark.read.schema(TABLE_SCHEMA).parquet(
+        *[f"{table}/{BATCH_PREFIX}{b:09d}" for b in batches])
+    return _resolve(rows)
 
 
 def _resolve(rows: DataFrame) -> DataFrame:
@@ -48,22 +53,20 @@ def _resolve(rows: DataFrame) -> DataFrame:
         *CELL_KEYS, "f.task", "f.score", "f.entry_id", "f.logged_at", "run_ids")
 
 
-def merge_batch(spark: SparkSession, table: str, batch: DataFrame) -> int:
-    """Merge one batch of log rows into the table; returns the new version number.
+def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int) -> int:
+    """Merge one batch of log rows into the table under ``batch_id``; returns the id.
 
-    Rows with a NULL task_id or score are ignored.  Each cell keeps one
-    row, so the per-cell list of runs is bounded by the number of runs.
+    Rows with a NULL task_id or score are ignored.  The batch alone is
+    reduced to one row per cell and written to its own folder, so the cost
+    of a merge grows with the batch, not with the table.
     """
+    if batch_id < 0:
+        raise ValueError(f"batch ids are non-negative, got {batch_id}")
     rows = batch.filter(F.col("task_id").isNotNull() & F.col("score").isNotNull()).select(
         *CELL_KEYS, "task", "score", "entry_id", "logged_at",
         F.array(F.col("run_id").cast("int")).alias("run_ids"))
-    current = read_current(spark, table)
-    if current is not None:
-        rows = rows.unionByName(current)
-    versions = committed_versions(spark, table)
-    nxt = (versions[-1] + 1) if versions else 1
-    _resolve(rows).write.mode("errorifexists").parquet(f"{table}/{VERSION_PREFIX}{nxt:06d}")
-    return nxt
+    _resolve(rows).write.mode("overwrite").parquet(f"{table}/{BATCH_PREFIX}{batch_id:09d}")
+    return batch_id
 
 
 def current_scores(spark: SparkSession, table: str) -> DataFrame:
@@ -77,15 +80,17 @@ def current_scores(spark: SparkSession, table: str) -> DataFrame:
 
 
 def merge_log_by_run(spark: SparkSession, log: DataFrame, table: str, repeat_last: bool = True) -> DataFrame:
-    """Merge a log's runs into the table in run order, then the last run once more.
+    """Merge a log's runs into the table in run order, each run as the batch of that id.
 
-    The repeated merge shows that a rerun of a batch changes nothing.
+    With ``repeat_last`` the last run is merged once more, which shows that
+    a rerun of a batch changes nothing.  Only the list of run ids reaches
+    the Spark driver.
     """
     runs = [r[0] for r in log.select("run_id").distinct().orderBy("run_id").collect()]
     for run in runs:
-        merge_batch(spark, table, log.filter(F.col("run_id") == run))
+        merge_batch(spark, table, log.filter(F.col("run_id") == run), int(run))
     if repeat_last and runs:
-        merge_batch(spark, table, log.filter(F.col("run_id") == runs[-1]))
+        merge_batch(spark, table, log.filter(F.col("run_id") == runs[-1]), int(runs[-1]))
     return current_scores(spark, table)
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 
 from surveyspark.operators.scoring import score_rows
 from surveyspark.plans import cells
@@ -145,3 +146,28 @@ def test_stream_correlation_resumes_and_ignores_uncommitted_results(spark, tmp_p
     os.remove(os.path.join(out, f"{RESULT_PREFIX}{999999999:09d}", "_SUCCESS"))
     again = {r["race"]: r["n"] for r in read_result(spark, out).collect()}
     assert again == {"Asian": 4, "White": 1}
+
+
+def test_cell_merge_never_rewrites_earlier_batches(spark, tmp_path):
+    import os
+    t0 = dt.datetime(2026, 11, 22)
+    schema = ("entry_id long, task_id long, task string, horizon string, score string, run_id int, "
+              "logged_at timestamp")
+    run1 = spark.createDataFrame([(1, 10, "t", "1 year", "3", 1, t0), (2, 11, "u", "1 year", "4", 1, t0)], schema)
+    run2 = spark.createDataFrame([(3, 10, "t", "1 year", "6", 2, t0 - dt.timedelta(1)),
+                                  (4, 12, "v", "5 years", "2", 2, t0)], schema)
+    table = str(tmp_path / "cells")
+    cells.merge_batch(spark, table, run1, 1)
+    folder = os.path.join(table, f"{cells.BATCH_PREFIX}{1:09d}")
+    before = {f: os.stat(os.path.join(folder, f)).st_mtime_ns for f in os.listdir(folder)}
+    cells.merge_batch(spark, table, run2, 2)
+    assert {f: os.stat(os.path.join(folder, f)).st_mtime_ns for f in os.listdir(folder)} == before
+    got = {r["task_id"]: (r["score"], r["runs"]) for r in cells.current_scores(spark, table).collect()}
+    assert got == {10: ("6", 2), 11: ("4", 1), 12: ("2", 1)}
+    # A batch folder without a commit marker, as a write cut short leaves it, is not read.
+    torn = os.path.join(table, f"{cells.BATCH_PREFIX}{7:09d}")
+    spark.createDataFrame([(5, 13, "w", "1 year", "1", 7, t0)], schema).select(
+        "task_id", "horizon", "task", "score", "entry_id", "logged_at",
+        F.array("run_id").alias("run_ids")).write.parquet(torn)
+    os.remove(os.path.join(torn, "_SUCCESS"))
+    assert cells.current_scores(spark, table).count() == 3
