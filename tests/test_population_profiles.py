@@ -6,6 +6,8 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from surveyspark import presets
 from surveyspark.operators.stats import weighted_factor_profiles
@@ -116,3 +118,26 @@ def test_occupation_familiarity_correlation(spark, folder):
             se = math.sqrt((1 - r * r) / (len(pair) - 2))
             assert math.isclose(g["se"], se, rel_tol=1e-9)
             assert math.isclose(g["lower"], g["r"] - g["se"]) and math.isclose(g["upper"], g["r"] + g["se"])
+
+
+_value = st.one_of(st.none(), st.just(float("nan")), st.floats(-5, 5, allow_nan=False))
+_row = st.tuples(st.sampled_from(["a", "a", "a", "b", "c", None, "zz"]),
+                 _value, _value, st.one_of(st.none(), st.floats(0.1, 3.0)))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_row, min_size=1, max_size=40))
+def test_weighted_profiles_property(spark, rows):
+    df = spark.createDataFrame(rows, "g string, x double, y double, w double")
+    factors = {"g": ("a", "b", "c")}
+    got = weighted_factor_profiles(df, factors, "x", "y", "w").collect()
+    pdf = pd.DataFrame(rows, columns=["g", "x", "y", "w"])
+    want = brute_profiles(pdf, factors, "x", "y", "w")
+    got_rows = {(r["factor"], r["level"]): r for r in got}
+    assert set(got_rows) == set(want)
+    for k, e in want.items():
+        g = got_rows[k]
+        assert g["n"] == e["n"] and math.isclose(g["weight_sum"], e["weight_sum"], rel_tol=1e-9)
+        assert math.isclose(g["mean_x"], e["mean_x"], rel_tol=1e-7, abs_tol=1e-9)
+        if e["r"] is not None and g["r"] is not None:
+            assert math.isclose(g["r"], e["r"], rel_tol=1e-6, abs_tol=1e-6)
