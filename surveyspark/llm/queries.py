@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from surveyspark.llm.contamination import benchmark_overlaps
+from surveyspark.llm.mixing import mix
+from surveyspark.llm.secrets import secret_report
+from surveyspark.llm.sharding import even_tree, place, shard_of
 from surveyspark.llm.simhash import simhash_groups
 from surveyspark.sources.tables import read_table
 
@@ -12,3 +16,29 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each document's SimHash in hexadecimal and the group of near copies it belongs to."""
     groups = simhash_groups(read_table(spark, root, "documents").select("doc_id", "text"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, and how closely they repeat it."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return benchmark_overlaps(docs, read_table(spark, root, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Passwords, keys and other random strings in every document, as spans."""
+    return secret_report(read_table(spark, root, "documents"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """The training stream's reads of each document, with sources evened out by temperature."""
+    return mix(read_table(spark, root, "documents")).select("doc_id", "source", "mix_pass", "mix_order", "mix_weight")
+
+
+def document_shards(spark: SparkSession, root: str, shards: int = 40) -> DataFrame:
+    """Each document's shard and slot, and the shard it would have with one shard more."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, root, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law"))
+    docs = docs.withColumn("grown_shard", shard_of(docs["doc_id"], even_tree(shards + 1)))
+    return place(docs, even_tree(shards)).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
