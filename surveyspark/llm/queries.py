@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from surveyspark.llm.contamination import benchmark_overlaps
+from surveyspark.llm.language import predict_language, train_language_model
 from surveyspark.llm.mixing import mix
 from surveyspark.llm.secrets import secret_report
 from surveyspark.llm.sharding import even_tree, place, shard_of
@@ -42,3 +43,15 @@ def document_shards(spark: SparkSession, root: str, shards: int = 40) -> DataFra
         F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law"))
     docs = docs.withColumn("grown_shard", shard_of(docs["doc_id"], even_tree(shards + 1)))
     return place(docs, even_tree(shards)).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept from training: its id's CRC-32 falls in one of ``folds`` parts."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's language, predicted by a model that has not seen a third of them."""
+    docs = read_table(spark, root, "documents")
+    model = train_language_model(docs.where(~held_out(3, 1)))
+    return predict_language(docs, model).select("doc_id", held_out(3, 1).alias("held_out"), "lang_pred", "score")
