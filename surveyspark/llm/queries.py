@@ -7,10 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from surveyspark.llm.contamination import benchmark_overlaps
 from surveyspark.llm.language import predict_language, train_language_model
 from surveyspark.llm.mixing import mix
+from surveyspark.llm.quality import pool, score_quality, train_quality, train_vectors
 from surveyspark.llm.secrets import secret_report
 from surveyspark.llm.sharding import even_tree, place, shard_of
 from surveyspark.llm.simhash import simhash_groups
-from surveyspark.sources.tables import read_table
+from surveyspark.llm.toxicity import score_toxicity, train_toxicity
+from surveyspark.session import new_work_dir
+from surveyspark.sources.tables import materialize, read_table
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -55,3 +58,20 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     model = train_language_model(docs.where(~held_out(3, 1)))
     return predict_language(docs, model).select("doc_id", held_out(3, 1).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that each document is toxic, from examples outside the held-out fifth."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    index, counted = train_toxicity(docs, labels.where(~held_out(5, 0)), "toxic")
+    return score_toxicity(counted, index).select(
+        "doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that each document is of good quality, from labels outside the held-out fifth."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    pooled = materialize(pool(docs, train_vectors(docs)), new_work_dir(spark, "pooled"))
+    network = train_quality(pooled, labels.where(~held_out(5, 0)), "quality")
+    return score_quality(pooled, network).select(
+        "doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
