@@ -14,6 +14,7 @@ from surveyspark.llm.words import Words, fold, slices
 BITS = 14  #: words share 2 ** BITS vectors
 SIZE = 32  #: entries of a vector
 REACH = 2  #: neighbours on each side that make up a word's context
+POOLED = 2 * SIZE + 1  #: entries of a pooled document
 SAMPLE_ROWS = 20_000  #: labelled documents that the network is fitted on
 
 
@@ -59,21 +60,30 @@ def train_vectors(docs: DataFrame, text_col: str = "text", seed: int = 0) -> np.
 
 
 def pool(docs: DataFrame, vectors: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, pooled)``: mean and spread of the vectors of all words of a text; zeros without words."""
+    """``(doc_id, pooled)``: what the word vectors of a whole text have in common.
+
+    These are their mean, their spread and the share of words that repeat one of
+    the two before them; all zeros for a text without words.
+    """
     source = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = np.zeros((batch.num_rows, 2 * SIZE), dtype=np.float32)
+            out = np.zeros((batch.num_rows, POOLED), dtype=np.float32)
             for first, texts in slices(batch.column(1)):
                 words = Words(texts)
                 if words.start.size:
                     begins = np.flatnonzero(np.diff(words.row, prepend=-1))
                     count = np.diff(begins, append=words.row.size)[:, None]
-                    own = vectors[fold(words.hashes()[0], BITS)]
+                    bucket = fold(words.hashes()[0], BITS)
+                    own = vectors[bucket]
+                    again = np.zeros(bucket.size, dtype=bool)
+                    for gap in (1, 2):
+                        again[gap:] |= (bucket[gap:] == bucket[:-gap]) & (words.row[gap:] == words.row[:-gap])
                     mean = np.add.reduceat(own, begins) / count
                     spread = np.sqrt(np.maximum(np.add.reduceat(own * own, begins) / count - mean ** 2, 0))
-                    out[first + words.row[begins]] = np.hstack([mean, spread])
+                    out[first + words.row[begins]] = np.hstack(
+                        [mean, spread, np.add.reduceat(again, begins, dtype=np.float64)[:, None] / count])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(out), pa.list_(pa.float32()))],
                                              names=["doc_id", "pooled"])
 
@@ -107,7 +117,7 @@ def train_network(x: np.ndarray, y: np.ndarray, hidden: int = 16, steps: int = 1
     """
     rng = np.random.default_rng(seed)
     share = (y.sum() + 1) / (y.size + 2)
-    size = x.shape[1] if x.ndim == 2 else 2 * SIZE
+    size = x.shape[1] if x.ndim == 2 else POOLED
     net = Network(np.zeros(size), np.ones(size), np.zeros((size, hidden)), np.zeros(hidden), np.zeros(hidden),
                   float(np.log(share / (1 - share))))
     if len(np.unique(y)) < 2:
@@ -148,7 +158,7 @@ def train_quality(pooled: DataFrame, labels: DataFrame, label_col: str, id_col:
     chosen = (labels.select(labels[id_col].alias("doc_id"), labels[label_col].alias("y")).where("y is not null")
               .orderBy(F.xxhash64("doc_id"), "y").limit(sample_rows))
     rows = pooled.join(F.broadcast(chosen), "doc_id").select("pooled", "y").toPandas()
-    x = np.stack(rows["pooled"]) if len(rows) else np.zeros((0, 2 * SIZE))
+    x = np.stack(rows["pooled"]) if len(rows) else np.zeros((0, POOLED))
     return train_network(x.astype(np.float64), rows["y"].to_numpy(dtype=np.float64))
 
 

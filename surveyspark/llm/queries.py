@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from surveyspark.llm.contamination import benchmark_overlaps
@@ -11,6 +14,7 @@ from surveyspark.llm.quality import pool, score_quality, train_quality, train_ve
 from surveyspark.llm.secrets import secret_report
 from surveyspark.llm.sharding import even_tree, place, shard_of
 from surveyspark.llm.simhash import simhash_groups
+from surveyspark.llm.tokens import read_pieces, token_counts
 from surveyspark.llm.toxicity import score_toxicity, train_toxicity
 from surveyspark.session import new_work_dir
 from surveyspark.sources.tables import materialize, read_table
@@ -75,3 +79,13 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     network = train_quality(pooled, labels.where(~held_out(5, 0)), "quality")
     return score_quality(pooled, network).select(
         "doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_tokens(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Words and unigram tokens of each document, by a SentencePiece model file.
+
+    Without a path it takes the ``.model`` file in the folder that the environment
+    variable ``TOKENIZER_DIR`` names.
+    """
+    path = vocabulary or sorted(glob.glob(os.path.join(os.environ["TOKENIZER_DIR"], "*.model")))[0]
+    return token_counts(read_table(spark, root, "documents"), read_pieces(path))
