@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from surveyspark.llm.contamination import benchmark_overlaps
 from surveyspark.llm.language import predict_language, train_language_model
 from surveyspark.llm.mixing import mix
+from surveyspark.llm.neighbours import near_duplicate_vectors
 from surveyspark.llm.quality import pool, score_quality, train_quality, train_vectors
 from surveyspark.llm.secrets import secret_report
 from surveyspark.llm.sharding import even_tree, place, shard_of
@@ -89,3 +90,8 @@ def document_tokens(spark: SparkSession, root: str, vocabulary: str | None = Non
     """
     path = vocabulary or sorted(glob.glob(os.path.join(os.environ["TOKENIZER_DIR"], "*.model")))[0]
     return token_counts(read_table(spark, root, "documents"), read_pieces(path))
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Links between near-equal embeddings of one label, and which vector of each group to keep."""
+    return near_duplicate_vectors(read_table(spark, root, "embeddings"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 #: A tree of shards: a leaf is ``(shard number, weight)``, an inner node maps names to subtrees.
 Tree = Mapping[str, "Tree | tuple[int, float]"]
-ROWS_PER_BLOCK = 100_000
+ROWS_PER_BLOCK = 20_000
 
 
 def even_tree(shards: int, racks: int = 2, per_rack: int = 5) -> dict:

@@ -141,3 +141,17 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     named = fingerprint_groups(classes.where("id is not null"), max_bits)
     return (rows.join(named.select("fingerprint", "component_id"), "fingerprint", "left")
             .select("doc_id", "fingerprint", "component_id"))
+
+
+def without_near_copies(docs: DataFrame, text_col: str = "text", words: int = 3, max_bits: int = 3) -> DataFrame:
+    """``docs`` with one row of every group of near copies, columns unchanged.
+
+    Rows are numbered and written first, so repeated or null ids do no harm; the
+    first row of a group stays.
+    """
+    spark = docs.sparkSession
+    named = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), F.monotonically_increasing_id().alias("row"))
+    named = materialize(named, new_work_dir(spark, "numbered"))
+    groups = simhash_groups(named.select("row", F.col("doc").getField(text_col).alias("text")), "row", "text", words, max_bits)
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row"))
+    return named.join(copies, "row", "left_anti").select("doc.*")
