@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping
 
@@ -33,7 +34,7 @@ def weight_of(node: Tree | tuple[int, float]) -> float:
     return float(node[1]) if isinstance(node, tuple) else sum(map(weight_of, node.values()))
 
 
-def shard_of(key: Column, node: Tree | tuple[int, float], path: str = "") -> Column:
+def shard_of(key: Column, tree: Tree) -> Column:
     """Shard number that ``key`` draws by descending the tree.
 
     At each level every child draws ``-ln(u) / weight`` with ``u`` hashed from the
@@ -42,23 +43,37 @@ def shard_of(key: Column, node: Tree | tuple[int, float], path: str = "") -> Col
     subtree's weight rises, keys only move into it, and levels whose weights stay
     the same keep their keys.  Children of weight 0 get none.
     """
+    nodes: list[list[dict]] = []
+    shards: list[int] = []
+    depth = _number(tree, "", nodes, shards)
+    children = F.from_json(F.lit(json.dumps(nodes)), "array<array<struct<path:string,weight:double,node:int>>>")
+
+    def draw(child: Column) -> Column:
+        u = (F.shiftrightunsigned(F.xxhash64(child["path"], key), 11) + F.lit(0.5)) / F.lit(2.0 ** 53)
+        return F.struct((-F.ln(u) / child["weight"]).alias("draw"), child["node"].alias("node"))
+
+    node = F.lit(0)
+    for _ in range(depth):
+        node = F.array_min(F.transform(F.get(children, node), draw))["node"]
+    return F.get(F.from_json(F.lit(json.dumps(shards)), "array<int>"), node)
+
+
+def _number(node: Tree | tuple[int, float], path: str, nodes: list[list[dict]], shards: list[int]) -> int:
+    """Lists the children of ``node`` and all below it by number; returns the depth. A leaf is its own child."""
+    own = len(nodes)
+    nodes.append([])
+    shards.append(node[0] if isinstance(node, tuple) else -1)
     if isinstance(node, tuple):
-        return F.lit(int(node[0]))
-    children = {name: child for name, child in node.items() if weight_of(child) > 0}
-    if not children:
+        nodes[own].append({"path": path, "weight": 1.0, "node": own})
+        return 0
+    depth = 0
+    for name, child in node.items():
+        if weight_of(child) > 0:
+            nodes[own].append({"path": f"{path}/{name}", "weight": weight_of(child), "node": len(nodes)})
+            depth = max(depth, _number(child, f"{path}/{name}", nodes, shards) + 1)
+    if not nodes[own]:
         raise ValueError(f"no shard with a positive weight under {path or 'the root'}")
-    if len(children) == 1:
-        name, child = next(iter(children.items()))
-        return shard_of(key, child, f"{path}/{name}")
-    draws = []
-    for name, child in children.items():
-        u = (F.shiftrightunsigned(F.xxhash64(F.lit(f"{path}/{name}"), key), 11) + F.lit(0.5)) / F.lit(2.0 ** 53)
-        draws.append(F.struct((-F.ln(u) / weight_of(child)).alias("draw"), F.lit(name).alias("child")))
-    won = F.least(*draws)["child"]
-    chosen = F.lit(None).cast("int")
-    for name, child in children.items():
-        chosen = F.when(won == name, shard_of(key, child, f"{path}/{name}")).otherwise(chosen)
-    return chosen
+    return depth
 
 
 def place(docs: DataFrame, tree: Tree, id_col: str = "doc_id", shard_col: str = "shard", slot_col: str = "slot",
