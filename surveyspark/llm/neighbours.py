@@ -6,7 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, functions as F
+import pyarrow.compute
+from pyspark.sql import DataFrame, Window, functions as F
 
 from surveyspark.llm.components import connected_components
 from surveyspark.session import new_work_dir
@@ -21,14 +22,22 @@ AUDITED = 512  #: vectors whose links are searched among all others to measure r
 CHUNK = 2048  #: vectors compared with each other at once when lists are enlarged
 
 
-def _unit(vector: Column) -> Column:
-    """The vector scaled to length 1, in double precision; null if it is null, zero or not finite."""
-    x = F.transform(vector, lambda v: v.cast("double"))
-    finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    top = F.array_max(F.transform(x, F.abs))
-    scaled = F.transform(x, lambda v: v / top)
-    norm = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda s, v: s + v * v))
-    return F.when(F.coalesce(finite & (top > 0), F.lit(False)), F.transform(scaled, lambda v: v / norm))
+def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Scales the last column's vectors to length 1; null where null, empty, zero or not finite."""
+    for batch in batches:
+        vectors = batch.column(2)
+        width = pa.compute.fill_null(pa.compute.list_value_length(vectors), 0).to_numpy()
+        units: list = [None] * len(width)
+        for size in np.unique(width[width > 0]):
+            rows = np.flatnonzero(width == size)
+            x = _matrix(vectors.take(pa.array(rows))).astype(np.float64)
+            top = np.abs(x).max(axis=1, keepdims=True)
+            good = (np.isfinite(top) & (top > 0)).ravel()
+            x = x[good] / top[good]
+            for row, unit in zip(rows[good], x / np.linalg.norm(x, axis=1, keepdims=True)):
+                units[row] = unit
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(units, pa.list_(pa.float64()))],
+                                         names=["vec_id", "space", "unit"])
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -183,11 +192,11 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = 0.93, recall: fl
     if threshold <= FLOOR:
         raise ValueError(f"threshold must be above {FLOOR}")
     spark = table.sparkSession
-    rows = table.select(table[id_col].alias("vec_id"), table[label_col].alias("label"), _unit(table[vector_col]).alias("unit"))
-    rows = rows.withColumn("space", F.when(F.col("label").isNotNull() & F.col("unit").isNotNull(),
-                                           F.xxhash64("label", F.size("unit")) % (1 << 40)))
-    rows = materialize(rows.drop("label"), new_work_dir(spark, "vectors"))
-    valid = rows.where("space is not null and vec_id is not null")
+    vector = table[vector_col]
+    space = F.when(table[label_col].isNotNull(), F.xxhash64(table[label_col], F.size(vector)) % (1 << 40))
+    rows = materialize(table.select(table[id_col].cast("long").alias("vec_id"), space.alias("space"), vector.alias("unit"))
+                       .mapInArrow(_units, "vec_id long, space long, unit array<double>"), new_work_dir(spark, "vectors"))
+    valid = rows.where("space is not null and unit is not null and vec_id is not null")
     points = materialize(valid.groupBy("space", "unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")),
                          new_work_dir(spark, "vectors"))
 
