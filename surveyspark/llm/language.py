@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from surveyspark.llm.sampling import about
 from surveyspark.llm.words import LETTERS, Words, fold, slices
 
 BITS = 16  #: buckets of each feature table
@@ -114,7 +115,7 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     """Fits the field on rows with a language; rows without one or without text are skipped.
 
     The lexicon counts the words of all rows in Spark.  Affix and n-gram weights
-    and transitions are learned from a stretch of ``sample_rows`` rows, chosen by a
+    and transitions are learned from a stretch of about ``sample_rows`` rows, chosen by a
     hash of their text.  Stretches of different languages are joined into chains,
     so the transitions have seen texts that switch.
     """
@@ -126,9 +127,9 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     if k < 2:
         return model
     place = F.xxhash64("text", F.lit(seed))
-    sample = rows.select("lang", place.alias("h"), F.substring(
+    sample = about(rows, F.col("text"), sample_rows).select("lang", place.alias("h"), F.substring(
         "text", (F.pmod(place, F.greatest(F.char_length("text") - SAMPLE_CHARS, F.lit(1))) + 1).cast("int"),
-        F.lit(SAMPLE_CHARS)).alias("text")).orderBy("h", "lang").limit(sample_rows).toPandas()
+        F.lit(SAMPLE_CHARS)).alias("text")).toPandas().sort_values(["h", "lang"])
 
     words = Words([t.lower().encode("utf-8", "replace") for t in sample["text"]], LETTERS)
     label = sample["lang"].map({l: n for n, l in enumerate(languages)}).to_numpy()[words.row]

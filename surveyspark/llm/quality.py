@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from surveyspark.llm.sampling import about
 from surveyspark.llm.words import Words, fold, slices
 
 BITS = 14  #: words share 2 ** BITS vectors
@@ -151,13 +152,13 @@ def train_network(x: np.ndarray, y: np.ndarray, hidden: int = 16, steps: int = 1
 
 def train_quality(pooled: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id",
                   sample_rows: int = SAMPLE_ROWS) -> Network:
-    """Fits the network on ``sample_rows`` labelled documents, chosen by a hash of their id.
+    """Fits the network on about ``sample_rows`` labelled documents, chosen by a hash of their id.
 
     ``labels`` holds one 0 or 1 per id in ``label_col``; null labels are skipped.
     """
-    chosen = (labels.select(labels[id_col].alias("doc_id"), labels[label_col].alias("y")).where("y is not null")
-              .orderBy(F.xxhash64("doc_id"), "y").limit(sample_rows))
-    rows = pooled.join(F.broadcast(chosen), "doc_id").select("pooled", "y").toPandas()
+    known = labels.select(labels[id_col].alias("doc_id"), labels[label_col].alias("y")).where("y is not null")
+    chosen = about(known, F.col("doc_id"), sample_rows)
+    rows = pooled.join(F.broadcast(chosen), "doc_id").select("doc_id", "pooled", "y").toPandas().sort_values(["doc_id", "y"])
     x = np.stack(rows["pooled"]) if len(rows) else np.zeros((0, POOLED))
     return train_network(x.astype(np.float64), rows["y"].to_numpy(dtype=np.float64))
 

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from surveyspark.llm.sampling import about
 from surveyspark.llm.words import LETTERS, Words, slices
 from surveyspark.session import new_work_dir
 from surveyspark.sources.tables import materialize
@@ -158,7 +159,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label_col: str, id_col: s
                    examples: int = EXAMPLES) -> tuple[ExampleIndex, DataFrame]:
     """The index of labelled examples, and the terms of every row of ``docs`` to score.
 
-    Up to ``examples`` documents of each label, chosen by a hash of their id, are
+    About ``examples`` documents of each label, chosen by a hash of their id, are
     the examples; null labels are skipped.  Terms are chosen on them, while inverse
     document frequencies count all of ``docs``.  Votes are calibrated on the
     examples themselves, each scored without itself and weighted by how many
@@ -167,8 +168,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label_col: str, id_col: s
     spark = docs.sparkSession
     known = labels.select(labels[id_col].alias("id"), labels[label_col].cast("int").alias("y")).where("y is not null and id is not null")
     total = {r["y"]: r["count"] for r in known.groupBy("y").count().collect()}
-    order = F.xxhash64("id")
-    chosen = known.where("y = 1").orderBy(order).limit(examples).union(known.where("y = 0").orderBy(order).limit(examples))
+    chosen = about(known.where("y = 1"), F.col("id"), examples).union(about(known.where("y = 0"), F.col("id"), examples))
     chosen = materialize(chosen, new_work_dir(spark, "examples"))
     text = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).join(F.broadcast(chosen), "id")
     terms = choose_terms(text.select("text", "y"))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: UTF-8 bytes of text held as arrays at once; a longer text is taken alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 _PRIME = np.uint64(0x100000001B3)
 _BASIS = np.uint64(0xCBF29CE484222325)
 
