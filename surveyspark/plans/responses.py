@@ -257,14 +257,16 @@ def weight_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def race_level_shares(spark: SparkSession, root: str) -> DataFrame:
-    """Each race level's share of the cleaned sample next to its population target."""
-    targets = targets_from_table(read_table(spark, root, TARGETS), "race")
-    sample = build_sample(spark, root)
-    counts = sample.groupBy("race").agg(F.count(F.lit(1)).alias("n"))
+    """Each race level's share of the complete cases, before weighting, next to its population target."""
+    complete = cleaned(load_responses(spark, root), STUDY)
+    for _, condition in level_filters(STUDY):
+        complete = complete.where(condition)
+    counts = complete.groupBy("race").agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n").alias("__t"))
-    tgt = spark.createDataFrame(list(targets.items()), "race string, target double")
+    targets = (read_table(spark, root, TARGETS).where("factor = 'race'")
+               .groupBy(F.col("level_label").alias("race")).agg(F.max("share").alias("target")))
     out = counts.crossJoin(F.broadcast(total)).withColumn("share", F.col("n") / F.col("__t"))
-    return out.join(F.broadcast(tgt), "race", "left").select("race", "n", "share", "target")
+    return out.join(targets, "race", "left").select("race", "n", "share", "target")
 
 
 def poststratified_respondents(spark: SparkSession, root: str) -> DataFrame:

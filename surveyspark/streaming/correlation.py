@@ -34,8 +34,8 @@ def correlation_state(stream: DataFrame) -> DataFrame:
 def finish(state: DataFrame) -> DataFrame:
     """n, r (NULL if n < 2 or a column is constant) and se (NULL for n <= 2)."""
     ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
-    raw = F.when(ok, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))
+    raw = F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))
+    r = F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))  # greatest and least skip NULL
     se = F.when(F.col("n") > 2, F.sqrt((F.lit(1.0) - r * r) / (F.col("n") - F.lit(2))))
     return state.select("race", F.col("n").cast("long").alias("n"), r.alias("r"), se.alias("se"))
 
