@@ -42,7 +42,8 @@ def score_rows(requests: DataFrame, scorer_factory: ScorerFactory, keys: Sequenc
 
     ``requests`` holds the key columns, ``system`` and ``user`` (and the
     optional ``context`` column handed to the scorer).  ``partitions``
-    sets how many scorers run at once; requests are hash-partitioned on
+    sets how many scorers run at once (the session's parallelism if not
+    given); requests are hash-partitioned on
     their keys, so the same request always lands in the same partition.
     Output: keys, the ``carry`` columns, ``reply``, ``attempts``,
     ``status`` and ``score``.
@@ -53,8 +54,7 @@ def score_rows(requests: DataFrame, scorer_factory: ScorerFactory, keys: Sequenc
     passed = keys + [c for c in carry if c not in keys]
     cols = [*passed, "system", "user"] + ([context] if context else [])
     src = requests.select(*cols)
-    if partitions:
-        src = src.repartition(partitions, *keys)
+    src = src.repartition(partitions or src.sparkSession.sparkContext.defaultParallelism, *keys)
     key_fields = [src.schema[c] for c in passed]
     out_schema = StructType([*key_fields, StructField("reply", StringType()),
                              StructField("attempts", IntegerType()),
