@@ -1,19 +1,20 @@
-"""Weighted least squares with HC1 errors, fitted as two Spark aggregations.
-
-Within one combination of factor levels (a cell) every design row is a
-fixed selection of a few numeric monomials (1, x, age, x*age ...).  So:
-
-* Pass 1 sums, per cell, the weighted products of the monomials and the
-  response.  The Spark driver assembles each model's Gram matrix
-  G = sum w x x' and solves for the coefficients.
-* Pass 2 adds each model's residual as a column expression built from the
-  literal coefficients and sums, per cell, w^2 e^2 times the monomial
-  products (for HC1) and the powers of u = sqrt(w) e (for diagnostics).
-
-Only sums whose size depends on the number of cells and terms, never on
-the number of rows, reach the driver.  When the factors would make too many
-cells, each design column becomes its own monomial in a single cell.
-All models fitted together share one complete-case sample.
+"""Weighted least squares with HC1 errors, fitted from sums that Spark aggregates.
+
+Numeric columns and the response enter the sums centred and scaled, so a
+predictor such as a calendar year keeps its digits.  A design row is then a
+fixed linear map (the selector) of a few items: products of scaled columns
+and, depending on the method, factor-level indicators.
+
+* ``cells`` sums, for each combination of factor levels, the power products
+  that every model needs.  The data is read once for any number of models;
+  one row per combination reaches the Spark driver.
+* ``terms`` sums products of whole design columns, then reads the data again
+  for the residual sums.  What reaches the driver does not depend on the
+  number of levels combined, so it suits factors with many levels.
+
+The Spark driver solves each model by the singular values of small factors
+of the summed matrices, never by inverting X'WX.  All models fitted together
+share one complete-case sample.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from __future__ import annotations
 import functools
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,12 +35,12 @@ from surveyspark.functions.distributions import (
     normal_two_sided_p,
     omnibus,
 )
-from surveyspark.operators.design import Factor, ModelSpec, Term
+from surveyspark.operators.design import Factor, ModelSpec, Term, intercept, interaction, numeric, treatment
 
-# Above this many factor-level cells the fit aggregates design columns directly.
-MAX_CELLS = 4096
-# Relative tolerance of the pseudo-inverse and rank of the Gram matrix.
-RCOND = 1e-12
+# Relative size below which a singular value of the scaled design counts as zero.
+RCOND = 1e-10
+# Relative size of rounding noise in a matrix of sums.
+NOISE = 1e-13
 
 
 class UnknownTermError(KeyError):
@@ -55,7 +56,8 @@ class Fit:
     rank: int
     beta: np.ndarray
     cov: np.ndarray
-    gram: np.ndarray
+    determined: np.ndarray  # whether the rows determine each coefficient
+    condition: float        # of the weighted design
     ssr: float
     tss: float
     sum_log_w: float
@@ -84,195 +86,153 @@ class Fit:
         return np.sqrt(np.clip(np.diag(self.cov), 0.0, None))
 
 
-@dataclass(frozen=True)
-class _Basis:
-    """Monomials summed per cell, the factors that define cells, and selectors."""
-
-    monomials: tuple  # tuple of tuples of numeric columns; () is the constant
-    factors: tuple    # Factor objects defining cells (empty in direct mode)
-    direct: bool
-
-    def mono_expr(self, j: int):
-        m = self.monomials[j]
-        if self.direct:
-            return m.expr()
-        value = F.lit(1.0)
-        for c in m:
-            value = value * F.col(c)
-        return value
-
-    def selector(self, spec: ModelSpec, cell: dict) -> np.ndarray:
-        """k x |monomials| matrix mapping the cell's monomials to the design row."""
-        s = np.zeros((len(spec.terms), len(self.monomials)))
-        for i, t in enumerate(spec.terms):
-            if self.direct:
-                s[i, self.monomials.index(t)] = 1.0
-                continue
-            if t.factor is not None and cell[t.factor.column] != t.level:
-                continue
-            s[i, self.monomials.index(tuple(t.numerics))] = 1.0
-        return s
-
-    def used(self, spec: ModelSpec) -> list[int]:
-        if self.direct:
-            return sorted(self.monomials.index(t) for t in spec.terms)
-        return sorted({self.monomials.index(tuple(t.numerics)) for t in spec.terms})
-
-
-def _basis(specs: list[ModelSpec]) -> _Basis:
-    factors: dict[str, Factor] = {}
-    monos: list[tuple] = [()]
-    terms: list[Term] = []
-    for s in specs:
-        for t in s.terms:
-            if t.factor is not None:
-                factors.setdefault(t.factor.column, t.factor)
-            if tuple(t.numerics) not in monos:
-                monos.append(tuple(t.numerics))
-            if t not in terms:
-                terms.append(t)
-    cells = math.prod(len(f.levels) for f in factors.values()) if factors else 1
-    if cells > MAX_CELLS:
-        return _Basis(tuple(terms), (), True)
-    return _Basis(tuple(monos), tuple(factors.values()), False)
-
-
-def _pairs(idx: list[int]):
-    return [(a, b) for ai, a in enumerate(idx) for b in idx[ai:]]
+def column_scales(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
+    """Mean and SD of each column, from one aggregate; a constant or empty column gets SD 1."""
+    row = df.agg(*[f(F.col(c)).alias(f"{k}{i}") for i, c in enumerate(columns)
+                   for k, f in (("m", F.avg), ("s", F.stddev_samp))]).first()
+    return {c: (float(row[f"m{i}"] or 0.0), float(row[f"s{i}"] or 1.0)) for i, c in enumerate(columns)}
 
 
-def fit_models(df: DataFrame, specs: list[ModelSpec], weight: str) -> dict[int, Fit]:
-    """Fit every spec by WLS with HC1 covariance.
+def fit_models(df: DataFrame, specs: list[ModelSpec], weight: str, method: str = "cells",
+               scales: Mapping[str, tuple[float, float]] | None = None) -> dict[int, Fit]:
+    """Fit every spec by WLS with HC1 covariance, scaled by n / (n - rank).
 
     The rows used are those with a non-NULL response, weight, numeric and
-    factor column of any spec, so all fits share one sample.  With few
-    cells, one aggregation of per-cell power sums serves every model
-    (``_fit_by_moments``); otherwise two passes aggregate the design
-    products directly.
+    factor column of any spec, so all fits share one sample.  ``method`` is
+    ``cells`` or ``terms`` (see the module's text); both give the same fits.
+    ``scales`` states the mean and SD of the numeric columns and the response
+    where they are known, which saves the aggregate that finds them.
     """
     if not specs:
         return {}
-    if not _basis(specs).direct:
-        return _fit_by_moments(df, specs, weight)
-    return _fit_two_pass(df, specs, weight)
+    if method == "cells":
+        return fit_models_by(df, specs, weight, None, scales)[None]
+    if method == "terms":
+        return _fit_terms(_Sums.of(df, specs, weight, scales, False))
+    raise ValueError(f"unknown method {method!r}; use 'cells' or 'terms'")
 
 
-def _fit_two_pass(df: DataFrame, specs: list[ModelSpec], weight: str) -> dict[int, Fit]:
-    """Two aggregations: design products, then w^2 e^2 products per model."""
-    responses = {s.response for s in specs}
-    if len(responses) != 1:
-        raise ValueError("models fitted together must share one response")
-    y = F.col(specs[0].response)
-    w = F.col(weight)
-    needed = {specs[0].response, weight}
-    for s in specs:
-        for t in s.terms:
-            needed.update(t.numerics)
+@dataclass(frozen=True)
+class _Sums:
+    """What to sum: scaled data, items, and how design rows follow from items.
+
+    An item is a product of scaled columns (their positions) times an optional
+    (factor column, level) indicator.  The response is the last scaled column.
+    """
+
+    data: DataFrame
+    specs: list
+    scales: list
+    numerics: list
+    keys: list
+    items: list
+
+    @classmethod
+    def of(cls, df: DataFrame, specs: list[ModelSpec], weight: str,
+           scales: Mapping[str, tuple[float, float]] | None, by_cell: bool, by: str | None = None) -> _Sums:
+        if len({s.response for s in specs}) != 1:
+            raise ValueError("models fitted together must share one response")
+        terms = list(dict.fromkeys(t for s in specs for t in s.terms))
+        numerics = sorted({c for t in terms for c in t.numerics})
+        factors = sorted({t.factor.column for t in terms if t.factor is not None})
+        columns = [*numerics, specs[0].response]
+        data = df.dropna(subset=sorted({*columns, *factors, weight}))
+        known = scales or column_scales(data, columns)
+        pairs = [known[c] for c in columns]
+        # SQL text: one call into the JVM per expression.
+        data = data.select(
+            *([F.col(by).alias("__by")] if by else []), *[F.col(f) for f in factors], F.col(weight).alias("__w"),
+            *[F.expr(f"(`{c}` - ({m!r}D)) / {sd!r}D").alias(f"__z{i}") for i, (c, (m, sd)) in enumerate(zip(columns, pairs))])
+        items: dict = {((), None): None}
+        for t in terms:
+            own = None if by_cell or t.factor is None else (t.factor.column, t.level)
+            at = [numerics.index(c) for c in t.numerics]
+            for size in range(len(at) + 1):
+                for some in itertools.combinations(at, size):
+                    items[(tuple(sorted(some)), own)] = None
+        return cls(data, specs, pairs, numerics, factors if by_cell else [], list(items))
+
+    def selector(self, spec: ModelSpec, cell: Mapping[str, str]) -> np.ndarray:
+        """Terms x items: the design row of ``spec`` in a cell as a map of its items."""
+        out = np.zeros((len(spec.terms), len(self.items)))
+        for i, t in enumerate(spec.terms):
+            own = None
             if t.factor is not None:
-                needed.add(t.factor.column)
-    data = df.dropna(subset=sorted(needed))
-    basis = _basis(specs)
-    keys = [f.column for f in basis.factors]
-    nb = len(basis.monomials)
-
-    # Pass 1: per cell, sum w*b_i*b_j, w*b_i*y, w*y^2, log w and the row count.
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(F.log(w)).alias("slw"),
-            F.sum(w * y * y).alias("wyy")]
-    for a, b in _pairs(list(range(nb))):
-        aggs.append(F.sum(w * basis.mono_expr(a) * basis.mono_expr(b)).alias(f"m_{a}_{b}"))
-    for a in range(nb):
-        aggs.append(F.sum(w * basis.mono_expr(a) * y).alias(f"v_{a}"))
-    cells1 = (data.groupBy(*keys) if keys else data.groupBy()).agg(*aggs).collect()
-
-    n_total = int(sum(r["n"] for r in cells1))
-    slw = float(sum(r["slw"] or 0.0 for r in cells1))
-    wyy = float(sum(r["wyy"] or 0.0 for r in cells1))
-    cell_list = []
-    for r in cells1:
-        m = np.zeros((nb, nb))
-        for a, b in _pairs(list(range(nb))):
-            m[a, b] = m[b, a] = r[f"m_{a}_{b}"] or 0.0
-        v = np.array([r[f"v_{a}"] or 0.0 for a in range(nb)])
-        cell_list.append(({k: r[k] for k in keys}, m, v))
-
-    # Driver: solve each model from the cell sums.
-    solved = {}
-    const = basis.monomials.index(()) if () in basis.monomials else None
-    for s in specs:
-        k = len(s.terms)
-        g = np.zeros((k, k))
-        xy = np.zeros(k)
-        sw = swy = 0.0
-        for cell, m, v in cell_list:
-            sel = basis.selector(s, cell)
-            g += sel @ m @ sel.T
-            xy += sel @ v
-            if const is not None:
-                sw += m[const, const]
-                swy += v[const]
-        ginv = np.linalg.pinv(g, rcond=RCOND, hermitian=True)
-        beta = ginv @ xy
-        rank = int(np.linalg.matrix_rank(g, tol=RCOND * np.abs(g).max() if g.size else None,
-                                         hermitian=True))
-        tss = wyy - (swy * swy / sw if sw else 0.0)
-        solved[s.model] = (g, ginv, beta, rank, tss)
-
-    # Pass 2: residual columns from literal coefficients, then per-cell sums.
-    aggs2 = []
-    resid_cols = {}
-    for s in specs:
-        beta = solved[s.model][2]
-        fitted = None
-        for coef, t in zip(beta, s.terms):
-            term = F.lit(float(coef)) * t.expr()
-            fitted = term if fitted is None else fitted + term
-        resid_cols[f"e_{s.model}"] = y - fitted
-    data2 = data.withColumns(resid_cols)
-    for s in specs:
-        e = F.col(f"e_{s.model}")
-        u = F.sqrt(w) * e
-        w2e2 = w * w * e * e
-        for a, b in _pairs(basis.used(s)):
-            aggs2.append(F.sum(w2e2 * basis.mono_expr(a) * basis.mono_expr(b))
-                         .alias(f"h{s.model}_{a}_{b}"))
-        for p in (1, 2, 3, 4):
-            aggs2.append(F.sum(F.pow(u, p) if p > 2 else (u if p == 1 else u * u))
-                         .alias(f"u{s.model}_{p}"))
-    cells2 = (data2.groupBy(*keys) if keys else data2.groupBy()).agg(*aggs2).collect()
+                if not self.keys:
+                    own = (t.factor.column, t.level)
+                elif cell[t.factor.column] != t.level:
+                    continue
+            at = [self.numerics.index(c) for c in t.numerics]
+            for picked in itertools.product((False, True), repeat=len(at)):
+                coef = math.prod(self.scales[a][int(p)] for a, p in zip(at, picked))
+                some = tuple(sorted(a for a, p in zip(at, picked) if p))
+                out[i, self.items.index((some, own))] += coef
+        return out
 
-    fits = {}
-    for s in specs:
-        g, ginv, beta, rank, tss = solved[s.model]
-        k = len(s.terms)
-        used = basis.used(s)
-        meat = np.zeros((k, k))
-        moments = [0.0, 0.0, 0.0, 0.0]
-        for r in cells2:
-            cell = {kk: r[kk] for kk in keys}
-            h = np.zeros((nb, nb))
-            for a, b in _pairs(used):
-                h[a, b] = h[b, a] = r[f"h{s.model}_{a}_{b}"] or 0.0
-            sel = basis.selector(s, cell)
-            meat += sel @ h @ sel.T
-            for p in range(4):
-                moments[p] += r[f"u{s.model}_{p + 1}"] or 0.0
-        df_resid = n_total - k
-        scale = n_total / df_resid if df_resid > 0 else float("nan")
-        cov = scale * (ginv @ meat @ ginv)
-        fits[s.model] = Fit(s, n_total, rank, beta, cov, g, moments[1], tss, slw, tuple(moments))
-    return fits
+    @property
+    def target(self) -> np.ndarray:
+        """The response as a map of the items and its own scaled column."""
+        mean, sd = self.scales[-1]
+        return np.array([mean, *[0.0] * (len(self.items) - 1), sd])
 
 
-def _prepare(df: DataFrame, specs: list[ModelSpec], weight: str) -> DataFrame:
-    if len({s.response for s in specs}) != 1:
-        raise ValueError("models fitted together must share one response")
-    needed = {specs[0].response, weight}
-    for s in specs:
-        for t in s.terms:
-            needed.update(t.numerics)
-            if t.factor is not None:
-                needed.add(t.factor.column)
-    return df.dropna(subset=sorted(needed))
+@dataclass
+class _Solution:
+    beta: np.ndarray
+    root: np.ndarray  # K with K K' = inverse of X'WX
+    rank: int
+    determined: np.ndarray
+    condition: float
+
+
+def _solve(parts: list[tuple[np.ndarray, np.ndarray]], target: np.ndarray, k: int) -> _Solution:
+    """Least squares from (selector, summed products of items and response) per cell.
+
+    Each matrix of sums is M = F'F for a small factor F; stacking F times the
+    selectors gives a short design with the same X'WX as the whole data.  A
+    model whose terms are collinear gets the coefficients of smallest norm.
+    """
+    rows, goal = [np.zeros((k, k))], [np.zeros(k)]
+    for sel, m in parts:
+        size, axes = np.linalg.eigh(m)
+        some = size > NOISE * max(size[-1], 0.0)
+        f = np.sqrt(size[some])[:, None] * axes[:, some].T
+        rows.append(f[:, :-1] @ sel.T)
+        goal.append(f @ target)
+    a, b = np.vstack(rows), np.concatenate(goal)
+    norm = np.linalg.norm(a, axis=0)
+    norm[norm == 0] = 1.0
+    u, s, vt = np.linalg.svd(a / norm, full_matrices=False)
+    rank = int((s > RCOND * s[0]).sum())
+    determined = (np.abs(vt[rank:]) < 1e-6).all(axis=0)
+    condition = math.inf
+    if rank == k:
+        root = vt.T / s / norm[:, None]
+        raw = np.linalg.svd(a, compute_uv=False)
+        condition = float(raw[0] / raw[-1]) if raw[-1] > 0 else math.inf
+    else:
+        u, s, vt = np.linalg.svd(a, full_matrices=False)
+        root = vt[:rank].T / s[:rank]
+    return _Solution(root @ (u[:, :root.shape[1]].T @ b), root, rank, determined, condition)
+
+
+def _finish(spec: ModelSpec, solved: _Solution, n: int, parts: list[tuple[np.ndarray, np.ndarray]],
+            moments: Sequence[float], tss: float, sum_log_w: float) -> Fit:
+    """The fit, given (selector, sums of w^2 e^2 times item products) per cell and the sums of u^1..4."""
+    size = solved.root.shape[1]
+    meat = np.zeros((size, size))
+    for sel, h in parts:
+        t = solved.root.T @ sel
+        meat += t @ h @ t.T
+    scale = n / (n - solved.rank) if n > solved.rank else math.nan
+    return Fit(spec, n, solved.rank, solved.beta, scale * (solved.root @ meat @ solved.root.T), solved.determined,
+               solved.condition, moments[1], tss, sum_log_w, tuple(moments))
+
+
+def _spread_of_response(matrices: list[np.ndarray], sd: float) -> float:
+    """Weighted sum of squares of the response around its weighted mean."""
+    sw, swv, swvv = (sum(float(m[i]) for m in matrices) for i in ((0, 0), (0, -1), (-1, -1)))
+    return sd * sd * (swvv - (swv * swv / sw if sw else 0.0))
 
 
 @functools.lru_cache(maxsize=None)
@@ -293,114 +253,131 @@ def _poly_mul(a: dict, b: dict) -> dict:
     return out
 
 
-def _fit_by_moments(df: DataFrame, specs: list[ModelSpec], weight: str) -> dict[int, Fit]:
-    """All models from one aggregation of per-cell power sums.
+def fit_models_by(df: DataFrame, specs: list[ModelSpec], weight: str, by: str | None,
+                  scales: Mapping[str, tuple[float, float]] | None = None) -> dict:
+    """The ``cells`` fits of every spec for each value of ``by`` apart: ``{value: {model: Fit}}``.
 
-    Within a cell the design row is S m for monomials m of the numeric
-    columns, so every sum a fit needs is a sum of w^p times a product of
-    powers of the numerics and the response: G and X'y need products of
-    two of (m, y) with w; HC1 needs w^2 e^2 m_a m_b, which expands into
-    products of four with w^2; the residual moments need w^(p/2) e^p.
-    These sums do not depend on the model, so the data is read once for
-    any number of models.  The inputs should be on a unit scale (they are
-    standardized in the study) so that the expanded sums keep precision.
+    One aggregate serves all models and groups.  Every sum a fit needs is a
+    sum of w^p times a product of powers of the scaled columns: X'WX and X'Wy
+    need products of two items with w; HC1 needs w^2 e^2 m_a m_b, which
+    expands into products of four with w^2; the residual moments need
+    w^(p/2) e^p.  One row per group and combination of levels reaches the
+    Spark driver.  Without ``by`` there is one group, None.
     """
-    data = _prepare(df, specs, weight)
-    basis = _basis(specs)
-    keys = [f.column for f in basis.factors]
-    numerics = sorted({c for m in basis.monomials for c in m})
-    response = specs[0].response
-    variables = [*numerics, response]
-    nv = len(variables)
-
-    def vec(cols: tuple) -> tuple:
-        return tuple(sum(1 for c in cols if c == v) for v in variables)
-
-    mono = [vec(m) for m in basis.monomials]
-    ey = vec((response,))
-    items = [*mono, ey]
-    needed = {1.0: _sums_of(items, 2), 2.0: _sums_of(items, 4),
-              0.5: _sums_of(items, 1), 1.5: _sums_of(items, 3)}
-    # Aggregates are written as SQL text: one expression per sum keeps the
-    # number of calls into the JVM small when there are a hundred sums.
-    wq = f"`{weight}`"
-    wpow = {1.0: wq, 2.0: f"{wq} * {wq}", 0.5: f"sqrt({wq})", 1.5: f"{wq} * sqrt({wq})"}
-
-    def power_product(e: tuple) -> str:
-        factors = [f"`{v}`" for v, k in zip(variables, e) for _ in range(k)]
-        return " * ".join(factors)
-
-    names = {}
-    aggs = [F.expr("count(1)").alias("n"), F.expr(f"sum(ln({wq}))").alias("slw")]
-    for pw, exps in needed.items():
-        for e in sorted(exps):
-            name = f"p{str(pw).replace('.', '_')}_" + "_".join(map(str, e))
-            names[(pw, e)] = name
-            prod = power_product(e)
-            body = wpow[pw] if not prod else f"{wpow[pw]} * {prod}"
-            aggs.append(F.expr(f"sum({body})").alias(name))
-    rows = (data.groupBy(*keys) if keys else data.groupBy()).agg(*aggs).collect()
-
-    cells = []
-    for r in rows:
-        sums = {key: (r[name] or 0.0) for key, name in names.items()}
-        cells.append(({k: r[k] for k in keys}, sums))
-    n_total = int(sum(r["n"] for r in rows))
-    slw = float(sum(r["slw"] or 0.0 for r in rows))
-    zero = tuple([0] * nv)
-    sw = sum(c[1][(1.0, zero)] for c in cells)
-    swy = sum(c[1][(1.0, ey)] for c in cells)
-    swyy = sum(c[1][(1.0, _vec_add(ey, ey))] for c in cells)
-    tss = swyy - (swy * swy / sw if sw else 0.0)
-    nb = len(mono)
-    gram_parts = []
-    for _, sums in cells:
-        m = np.array([[sums[(1.0, _vec_add(mono[i], mono[j]))] for j in range(nb)]
-                      for i in range(nb)])
-        v = np.array([sums[(1.0, _vec_add(mono[i], ey))] for i in range(nb)])
-        gram_parts.append((m, v))
+    sums = _Sums.of(df, specs, weight, scales, True, by)
+    width = len(sums.scales)
+
+    def exponents(at: tuple) -> tuple:
+        return tuple(at.count(i) for i in range(width))
+
+    mono = [exponents(at) for at, _ in sums.items] + [exponents((width - 1,))]
+    needed = {0.5: _sums_of(mono, 1), 1.0: _sums_of(mono, 2), 1.5: _sums_of(mono, 3), 2.0: _sums_of(mono, 4)}
+    weights = {0.5: "sqrt(__w)", 1.0: "__w", 1.5: "__w * sqrt(__w)", 2.0: "__w * __w"}
+    names, aggs = {}, [F.expr("count(1)").alias("n"), F.expr("sum(ln(__w))").alias("slw")]
+    for power, wanted in needed.items():
+        for e in sorted(wanted):
+            names[(power, e)] = f"s{len(names)}"
+            product = " * ".join([weights[power], *[f"__z{i}" for i, times in enumerate(e) for _ in range(times)]])
+            aggs.append(F.expr(f"sum({product})").alias(names[(power, e)]))
+    groups: dict = {} if by else {None: []}
+    for r in sums.data.groupBy(*(["__by"] if by else []), *sums.keys).agg(*aggs).collect():
+        groups.setdefault(r["__by"] if by else None, []).append(r)
 
-    fits = {}
-    for s in specs:
-        k = len(s.terms)
-        g = np.zeros((k, k))
-        xy = np.zeros(k)
-        sels = []
-        for (cell, sums), (m, v) in zip(cells, gram_parts):
-            sel = basis.selector(s, cell)
-            g += sel @ m @ sel.T
-            xy += sel @ v
-            sels.append(sel)
-        ginv = np.linalg.pinv(g, rcond=RCOND, hermitian=True)
-        beta = ginv @ xy
-        tol = RCOND * np.abs(g).max() if g.size else None
-        rank = int(np.linalg.matrix_rank(g, tol=tol, hermitian=True))
-        meat = np.zeros((k, k))
-        moments = [0.0, 0.0, 0.0, 0.0]
-        for (cell, sums), sel in zip(cells, sels):
-            c = sel.T @ beta
-            e1: dict = {ey: 1.0}
-            for i in range(nb):
-                e1[mono[i]] = e1.get(mono[i], 0.0) - c[i]
-            powers = {1: e1}
-            for p in (2, 3, 4):
-                powers[p] = _poly_mul(powers[p - 1], e1)
-            h = np.zeros((nb, nb))
-            for a in range(nb):
-                for b in range(a, nb):
+    out = {}
+    for value, rows in groups.items():
+        cells = [({k: r[k] for k in sums.keys}, {key: r[name] or 0.0 for key, name in names.items()}) for r in rows]
+        matrices = [np.array([[held[(1.0, _vec_add(a, b))] for b in mono] for a in mono]) for _, held in cells]
+        n, slw = sum(int(r["n"]) for r in rows), sum(float(r["slw"] or 0.0) for r in rows)
+        tss = _spread_of_response(matrices, sums.scales[-1][1])
+        out[value] = {}
+        for spec in specs:
+            selectors = [sums.selector(spec, cell) for cell, _ in cells]
+            solved = _solve(list(zip(selectors, matrices)), sums.target, len(spec.terms))
+            meat, moments = [], [0.0] * 4
+            for sel, (_, held) in zip(selectors, cells):
+                error = dict(zip(mono, sums.target - np.append(sel.T @ solved.beta, 0.0)))
+                powers = {1: error}
+                for p in (2, 3, 4):
+                    powers[p] = _poly_mul(powers[p - 1], error)
+                for p in powers:
+                    moments[p - 1] += sum(c * held[(p / 2, e)] for e, c in powers[p].items())
+                h = np.zeros((len(sums.items),) * 2)
+                for a, b in itertools.combinations_with_replacement(range(len(sums.items)), 2):
                     ab = _vec_add(mono[a], mono[b])
-                    val = sum(coef * sums[(2.0, _vec_add(ex, ab))] for ex, coef in powers[2].items())
-                    h[a, b] = h[b, a] = val
-            meat += sel @ h @ sel.T
-            for p, pw in ((1, 0.5), (2, 1.0), (3, 1.5), (4, 2.0)):
-                moments[p - 1] += sum(coef * sums[(pw, ex)] for ex, coef in powers[p].items())
-        df_resid = n_total - k
-        scale = n_total / df_resid if df_resid > 0 else float("nan")
-        cov = scale * (ginv @ meat @ ginv)
-        fits[s.model] = Fit(s, n_total, rank, beta, cov, g, moments[1], tss, slw, tuple(moments))
+                    h[a, b] = h[b, a] = sum(c * held[(2.0, _vec_add(e, ab))] for e, c in powers[2].items())
+                meat.append((sel, h))
+            out[value][spec.model] = _finish(spec, solved, n, meat, moments, tss, slw)
+    return out
+
+
+def _fit_terms(sums: _Sums) -> dict[int, Fit]:
+    """The ``terms`` fits: one aggregate of item products, one of each model's residual products."""
+    def text(item: tuple) -> str:
+        at, level = item
+        product = " * ".join(f"__z{i}" for i in at) or "1D"
+        if level is None:
+            return product
+        name, quoted = level[0], str(level[1]).replace("\\", "\\\\").replace("'", "\\'")
+        return f"if(`{name}` = '{quoted}', {product}, 0D)"
+
+    count = len(sums.items)
+    columns = [f"__m{i}" for i in range(count)] + [f"__z{len(sums.scales) - 1}"]
+    data = sums.data.select("*", *[F.expr(text(item)).alias(c) for item, c in zip(sums.items, columns)])
+    pairs = list(itertools.combinations_with_replacement(range(count + 1), 2))
+    row = data.agg(F.count("*").alias("n"), F.expr("sum(ln(__w))").alias("slw"), *[
+        F.expr(f"sum(__w * {columns[a]} * {columns[b]})").alias(f"p{a}_{b}") for a, b in pairs]).first()
+    matrix = np.zeros((count + 1, count + 1))
+    for a, b in pairs:
+        matrix[a, b] = matrix[b, a] = row[f"p{a}_{b}"] or 0.0
+
+    selectors = {s.model: sums.selector(s, {}) for s in sums.specs}
+    solved = {s.model: _solve([(selectors[s.model], matrix)], sums.target, len(s.terms)) for s in sums.specs}
+    used = {m: np.flatnonzero(sel.any(axis=0)).tolist() for m, sel in selectors.items()}
+    errors, aggs = [], []
+    for m, found in solved.items():
+        coefs = sums.target - np.append(selectors[m].T @ found.beta, 0.0)
+        total = " + ".join(f"({float(c)!r}D) * {name}" for c, name in zip(coefs, columns) if c)
+        errors.append(F.expr(f"sqrt(__w) * ({total or '0D'})").alias(f"__u{m}"))
+        aggs += [F.expr(f"sum({' * '.join([f'__u{m}'] * p)})").alias(f"u{m}_{p}") for p in (1, 2, 3, 4)]
+        aggs += [F.expr(f"sum(__w * __u{m} * __u{m} * {columns[a]} * {columns[b]})").alias(f"h{m}_{a}_{b}")
+                 for a, b in itertools.combinations_with_replacement(used[m], 2)]
+    second = data.select("*", *errors).agg(*aggs).first()
+    tss = _spread_of_response([matrix], sums.scales[-1][1])
+    fits = {}
+    for s in sums.specs:
+        h = np.zeros((count, count))
+        for a, b in itertools.combinations_with_replacement(used[s.model], 2):
+            h[a, b] = h[b, a] = second[f"h{s.model}_{a}_{b}"] or 0.0
+        moments = [second[f"u{s.model}_{p}"] or 0.0 for p in (1, 2, 3, 4)]
+        fits[s.model] = _finish(s, solved[s.model], int(row["n"]), [(selectors[s.model], h)], moments, tss,
+                                float(row["slw"] or 0.0))
     return fits
 
 
+def compare_adjustment(df: DataFrame, y: str, x: str, factors: Sequence[Factor], controls: Sequence[Term],
+                       weight: str, z: float = 1.96,
+                       scales: Mapping[str, tuple[float, float]] | None = None) -> list[tuple]:
+    """Slopes of ``y`` on ``x`` per level of each factor, without and with controls.
+
+    The unadjusted model is ``x + x*factor``; the adjusted one adds ``controls``
+    and the factor's own levels.  Rows are (factor, adjusted, level, slope, se,
+    lower, upper, f, df_num, df_denom, p); the last four test that the slopes do
+    not differ between the levels.  All models share one sample and aggregate.
+    """
+    specs, made = [], []
+    for factor in factors:
+        for adjusted in (False, True):
+            extra = list(dict.fromkeys([*controls, *treatment(factor)])) if adjusted else []
+            specs.append(ModelSpec(len(specs), y, (intercept(), numeric(x, "x"), *extra, *interaction(x, "x", factor))))
+            made.append((factor, adjusted))
+    fits = fit_models(df, specs, weight, scales=scales)
+    rows = []
+    for spec, (factor, adjusted) in zip(specs, made):
+        test = wald_test(fits[spec.model], [f"x*{factor.name}:{lv}" for lv in factor.contrasts()])
+        rows += [(factor.name, adjusted, *slope, *test) for slope in group_slopes(fits[spec.model], "x", factor, z)]
+    return rows
+
+
 def wald_test(fit: Fit, terms: list[str]) -> tuple[float, int, int, float | None]:
     """Robust Wald F that the given terms are all zero: (f, df_num, df_denom, p)."""
     idx = [fit.index(t) for t in terms]
@@ -487,9 +464,7 @@ def residual_diagnostic_row(fit: Fit) -> tuple:
     kurt = m4 / (m2 * m2) if m2 > 0 else float("nan")
     jb = (n / 6.0) * (skew * skew + (kurt - 3.0) ** 2 / 4.0)
     omni = omnibus(skew, kurt, n)
-    eig = np.linalg.eigvalsh(fit.gram)
-    cond = float(math.sqrt(eig.max() / eig.min())) if eig.min() > 0 else float("inf")
-    return (fit.spec.model, skew, kurt, jb, chi2_2_upper_p(jb), omni, chi2_2_upper_p(omni), cond)
+    return (fit.spec.model, skew, kurt, jb, chi2_2_upper_p(jb), omni, chi2_2_upper_p(omni), fit.condition)
 
 
 def durbin_watson(df: DataFrame, fits: dict[int, Fit], weight: str, order: Sequence[str],

@@ -31,6 +31,9 @@ from surveyspark.plans.responses import INPUT_ORDER, build_sample
 
 X, Y, AGE, WEIGHT = "objective_z", "subjective_z", "age_z", "weight"
 
+# The sample's numeric columns are standardized.
+STANDARD = {c: (0.0, 1.0) for c in (X, Y, AGE)}
+
 RACE = Factor("race", presets.RACE_LEVELS, presets.RACE_BASELINE)
 GENDER = Factor("gender", presets.GENDER_LEVELS, presets.GENDER_BASELINE)
 EDUCATION = Factor("education", presets.EDUCATION_LEVELS, presets.EDUCATION_BASELINE)
@@ -86,7 +89,7 @@ def _py(rows: list[tuple]) -> list[tuple]:
 def fit_study(spark: SparkSession, root: str) -> tuple[DataFrame, dict[int, R.Fit]]:
     """The analytic sample (as written) and the nine fits on it."""
     sample = build_sample(spark, root)
-    return sample, R.fit_models(sample, MODELS, WEIGHT)
+    return sample, R.fit_models(sample, MODELS, WEIGHT, scales=STANDARD)
 
 
 def regression_coefficients(spark: SparkSession, root: str) -> DataFrame:
@@ -170,17 +173,15 @@ def group_slopes(spark: SparkSession, root: str) -> DataFrame:
                                                 "slope double, se double, lower double, upper double")
 
 
+ADJUSTMENT_SCHEMA = ("factor string, adjusted boolean, level string, slope double, se double, lower double, "
+                     "upper double, f double, df_num long, df_denom long, p double")
+
+
 def adjustment_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Group slopes and interaction tests without and with controls, side by side."""
-    _, fits = fit_study(spark, root)
-    tests = {t[0]: t for t in _tests(fits)}
-    rows = []
-    for model, factor, level, slope, se, lo, hi in _slopes(fits):
-        _, _, adjusted, f, q, d, p = tests[model]
-        rows.append((factor, adjusted, level, slope, se, lo, hi, f, q, d, p))
-    return spark.createDataFrame(
-        _py(rows), "factor string, adjusted boolean, level string, slope double, se double, "
-              "lower double, upper double, f double, df_num long, df_denom long, p double")
+    rows = R.compare_adjustment(build_sample(spark, root), Y, X, (RACE, GENDER, EDUCATION), CONTROLS, WEIGHT,
+                                presets.SLOPE_Z, STANDARD)
+    return spark.createDataFrame(_py(rows), ADJUSTMENT_SCHEMA)
 
 
 # Column order of the row-level design of the fullest model.

@@ -7,7 +7,7 @@ import pytest
 
 from surveyspark.functions.distributions import f_upper_p, normal_two_sided_p, omnibus
 from surveyspark.operators import regression as R
-from surveyspark.operators.design import Factor, ModelSpec, intercept, interaction, numeric, treatment
+from surveyspark.operators.design import Factor, ModelSpec, intercept, interaction, numeric, product, treatment
 
 
 def simple(spark, w=(1.0, 1.0, 1.0)):
@@ -70,17 +70,72 @@ def dense(rows, spec):
     return beta, V
 
 
-@pytest.mark.parametrize("path", ["moments", "two_pass"])
-def test_fit_matches_dense_algebra(spark, path):
+@pytest.mark.parametrize("method", ["cells", "terms"])
+def test_fit_matches_dense_algebra(spark, method):
     df, rows = random_frame(spark)
-    fitter = R._fit_by_moments if path == "moments" else R._fit_two_pass
-    fits = fitter(df, SPECS, "w")
+    fits = R.fit_models(df, SPECS, "w", method)
     for spec in SPECS:
         beta, V = dense(rows, spec)
         assert np.allclose(fits[spec.model].beta, beta, atol=1e-10)
         assert np.allclose(fits[spec.model].cov, V, atol=1e-12)
 
 
+@pytest.mark.parametrize("method", ["cells", "terms"])
+def test_calendar_years_and_their_interactions_keep_their_digits(spark, method):
+    rng = np.random.default_rng(3)
+    n = 500
+    year, age = 2000 + rng.integers(0, 12, n).astype(float), rng.uniform(18, 90, n)
+    g, h = rng.choice(["a", "b", "c"], n), rng.choice(["u", "v"], n)
+    y = 3.0 * year - 0.2 * age + (g == "b") * year * 0.1 + rng.normal(size=n)
+    w = rng.uniform(0.5, 2.0, n)
+    rows = list(zip(g.tolist(), h.tolist(), year.tolist(), age.tolist(), y.tolist(), w.tolist()))
+    df = spark.createDataFrame(rows, "g string, h string, x double, age double, y double, w double")
+    specs = [ModelSpec(1, "y", (intercept(), numeric("x"))),
+             ModelSpec(2, "y", (intercept(), numeric("x"), numeric("age"), product(("x", "age"), "x*age"),
+                                *treatment(G), *interaction("x", "x", G)))]
+    fits = R.fit_models(df, specs, "w", method)
+    for spec in specs:
+        X = np.column_stack([np.prod([{"x": year, "age": age}[c] for c in t.numerics], axis=0) * np.ones(n)
+                             * (1.0 if t.factor is None else g == t.level) for t in spec.terms])
+        q, r = np.linalg.qr(X * np.sqrt(w)[:, None])
+        beta = np.linalg.solve(r, q.T @ (np.sqrt(w) * y))
+        e = y - X @ beta
+        half = np.linalg.solve(r, (q * (np.sqrt(w) * e)[:, None]).T)
+        se = np.sqrt(np.diag(half @ half.T) * n / (n - len(beta)))
+        fit = fits[spec.model]
+        assert fit.rank == len(beta)
+        assert np.allclose(fit.beta, beta, rtol=1e-8, atol=0) and np.allclose(fit.se(), se, rtol=1e-8, atol=0)
+        centred = y - (w @ y) / w.sum()
+        assert math.isclose(R.fit_statistic_row(fit)[4], 1 - (w @ e ** 2) / (w @ centred ** 2), rel_tol=1e-9)
+
+
+def test_groups_are_fitted_apart_and_undetermined_slopes_are_marked(spark):
+    df, rows = random_frame(spark)
+    # Of group v only one row is left: it cannot determine a slope.
+    first = next(r for r in rows if r[1] == "v")
+    small = spark.createDataFrame([r for r in rows if r[1] == "u"] + [first], df.schema)
+    spec = ModelSpec(1, "y", (intercept(), numeric("x"), *interaction("x", "x", G)))
+    fits = R.fit_models_by(small, [spec], "w", "h")
+    beta, V = dense([r for r in rows if r[1] == "u"], spec)
+    assert np.allclose(fits["u"][1].beta, beta) and np.allclose(fits["u"][1].cov, V)
+    assert fits["u"][1].determined.all() and fits["v"][1].rank == 1 and not fits["v"][1].determined[1]
+
+
+def test_adjustment_comparison_matches_dense_algebra(spark):
+    df, rows = random_frame(spark)
+    got = {r[:3]: r[3:] for r in R.compare_adjustment(df, "y", "x", [G], [numeric("age"), *treatment(H)], "w")}
+    full = ModelSpec(1, "y", (intercept(), numeric("x"), numeric("age"), *treatment(H), *treatment(G),
+                              *interaction("x", "x", G)))
+    for adjusted, spec in ((False, ModelSpec(0, "y", (intercept(), numeric("x"), *interaction("x", "x", G)))), (True, full)):
+        beta, V = dense(rows, spec)
+        b = spec.names.index("x*g:b")
+        slope, se = got[("g", adjusted, "b")][:2]
+        assert math.isclose(slope, beta[1] + beta[b]) and math.isclose(se, math.sqrt(V[1, 1] + V[b, b] + 2 * V[1, b]))
+        both = [b, spec.names.index("x*g:c")]
+        f = beta[both] @ np.linalg.inv(V[np.ix_(both, both)]) @ beta[both] / 2
+        assert math.isclose(got[("g", adjusted, "a")][4], f, rel_tol=1e-9)
+
+
 def test_weight_scale_invariance_and_wald_equals_z_squared(spark):
     df, _ = random_frame(spark)
     base = R.fit_models(df, SPECS, "w")[2]
