@@ -4,9 +4,10 @@ The caller passes a *factory* that builds a scorer on the executor (one
 client per partition).  A scorer is called as
 ``scorer(system, user, attempt=k, context=c)`` and returns the reply text,
 or None for no reply.  A reply without the score marker is asked again,
-up to ``max_attempts`` times; the last reply, the number of attempts and
-a status (scored or exhausted) are recorded, and the score is extracted
-afterwards by a Spark expression.
+up to ``max_attempts`` times, and so is a call that raises an error, which
+never fails the job.  The last reply, the number of attempts and a status are
+recorded: scored, exhausted, or failed if the last call raised.  The score is
+extracted afterwards by a Spark expression.
 
 Requests travel to Python workers in Arrow batches through
 ``mapInPandas``; nothing about them passes through the Spark driver.
@@ -66,22 +67,25 @@ def score_rows(requests: DataFrame, scorer_factory: ScorerFactory, keys: Sequenc
             n = len(pdf)
             replies: list = [None] * n
             attempts = [0] * n
-            done = [False] * n
+            status = ["exhausted"] * n
             systems, users = pdf["system"].tolist(), pdf["user"].tolist()
             ctx = pdf[context].tolist() if context else [None] * n
             for attempt in range(1, max_attempts + 1):
-                pending = [i for i in range(n) if not done[i]]
+                pending = [i for i in range(n) if status[i] != "scored"]
                 if not pending:
                     break
                 for i in pending:
-                    reply = scorer(systems[i], users[i], attempt=attempt, context=ctx[i])
-                    replies[i] = reply
                     attempts[i] = attempt
-                    done[i] = _has_marker(reply)
+                    try:
+                        replies[i] = scorer(systems[i], users[i], attempt=attempt, context=ctx[i])
+                    except Exception:  # whatever a client raises: an outage must not lose the other replies
+                        status[i] = "failed"
+                        continue
+                    status[i] = "scored" if _has_marker(replies[i]) else "exhausted"
             out = pdf[passed].copy()
             out["reply"] = replies
             out["attempts"] = pd.array(attempts, dtype="int32")
-            out["status"] = ["scored" if d else "exhausted" for d in done]
+            out["status"] = status
             yield out
 
     scored = src.mapInPandas(run, out_schema)

@@ -1,101 +1,50 @@
-"""The current score table: task score log batches merged by (task_id, horizon).
+"""The current score table: task score logs merged by (task_id, horizon).
 
-The table is merge-on-read: each merged batch is reduced to one row per
-cell and written to its own folder, named by the batch id, and earlier
-batches are never rewritten.  A reader resolves the committed batch
-folders per cell: the first logged score wins (smallest logged_at, then
-entry_id) and the set of runs that scored the cell is kept.  Merging the
-same batch id again overwrites only its own folder, and since the
-resolution keeps the first score and a set of runs, merging the same rows
-again under any id leaves the table as it was.
+The table is merge-on-read.  Merged log rows are reduced to one row per cell
+and run and appended; nothing written is ever replaced.  A reader resolves
+them per cell: the first logged score wins (smallest logged_at, then
+entry_id), and the runs that scored the cell are counted.  Rows may arrive in
+any number of parts, and merging the same rows again changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveyspark.sources.tables import committed_numbers, read_table
+from surveyspark.session import new_work_dir
+from surveyspark.sources.jsonl import log_exists
+from surveyspark.sources.tables import read_table
 
 CELL_KEYS = ("task_id", "horizon")
-BATCH_PREFIX = "batch="
-TABLE_SCHEMA = ("task_id long, horizon string, task string, score string, entry_id long, "
-                "logged_at timestamp, run_ids array<int>")
+TABLE_SCHEMA = ("task_id long, horizon string, run_id int, "
+                "first struct<logged_at: timestamp, entry_id: long, task: string, score: string>")
 
 
-def committed_batches(spark: SparkSession, table: str) -> list[int]:
-    """Batch ids whose write committed (a ``_SUCCESS`` marker exists)."""
-    return committed_numbers(spark, table, BATCH_PREFIX)
+def _first(row: Column) -> Column:
+    return F.min(row).alias("first")
 
 
-def read_current(spark: SparkSession, table: str) -> DataFrame | None:
-    """The resolved table over every committed batch, or None before the first merge."""
-    batches = committed_batches(spark, table)
-    if not batches:
-        return None
-    rows = spark.read.schema(TABLE_SCHEMA).parquet(
-        *[f"{table}/{BATCH_PREFIX}{b:09d}" for b in batches])
-    return _resolve(rows)
-
-
-def _resolve(rows: DataFrame) -> DataFrame:
-    """One row per cell: its first logged score and the sorted set of runs that scored it.
-
-    Run ids are exploded and gathered with ``collect_set``, which removes
-    repeats inside each partial aggregate, so a cell logged very many times
-    carries at most one entry per distinct run through the shuffle.
-    """
-    order = F.struct("logged_at", "entry_id")
-    first = F.min_by(F.struct("task", "score", "entry_id", "logged_at"), order)
-    runs = rows.select("*", F.explode("run_ids").alias("run_id"))
-    return runs.groupBy(*CELL_KEYS).agg(
-        first.alias("f"), F.array_sort(F.collect_set("run_id")).alias("run_ids")).select(
-        *CELL_KEYS, "f.task", "f.score", "f.entry_id", "f.logged_at", "run_ids")
-
-
-def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int) -> int:
-    """Merge one batch of log rows into the table under ``batch_id``; returns the id.
-
-    Rows with a NULL task_id or score are ignored.  The batch alone is
-    reduced to one row per cell and written to its own folder, so the cost
-    of a merge grows with the batch, not with the table.
-    """
-    if batch_id < 0:
-        raise ValueError(f"batch ids are non-negative, got {batch_id}")
-    rows = batch.filter(F.col("task_id").isNotNull() & F.col("score").isNotNull()).select(
-        *CELL_KEYS, "task", "score", "entry_id", "logged_at",
-        F.array(F.col("run_id").cast("int")).alias("run_ids"))
-    _resolve(rows).write.mode("overwrite").parquet(f"{table}/{BATCH_PREFIX}{batch_id:09d}")
-    return batch_id
+def merge_scores(table: str, log: DataFrame) -> None:
+    """Merge log rows of any runs into the table; rows with a NULL task_id or score are ignored."""
+    rows = log.filter(F.col("task_id").isNotNull() & F.col("score").isNotNull())
+    (rows.groupBy(*CELL_KEYS, F.col("run_id").cast("int").alias("run_id"))
+     .agg(_first(F.struct("logged_at", "entry_id", "task", "score"))).write.mode("append").parquet(table))
 
 
 def current_scores(spark: SparkSession, table: str) -> DataFrame:
-    """The current table: one row per cell with its first score and its run count."""
-    cur = read_current(spark, table)
-    if cur is None:
-        return spark.createDataFrame([], "task_id long, horizon string, task string, "
-                                         "score string, entry_id long, runs int")
-    return cur.select(*CELL_KEYS, "task", "score", "entry_id",
-                      F.size("run_ids").cast("int").alias("runs"))
-
-
-def merge_log_by_run(spark: SparkSession, log: DataFrame, table: str, repeat_last: bool = True) -> DataFrame:
-    """Merge a log's runs into the table in run order, each run as the batch of that id.
-
-    With ``repeat_last`` the last run is merged once more, which shows that
-    a rerun of a batch changes nothing.  Only the list of run ids reaches
-    the Spark driver.
-    """
-    runs = [r[0] for r in log.select("run_id").distinct().orderBy("run_id").collect()]
-    for run in runs:
-        merge_batch(spark, table, log.filter(F.col("run_id") == run), int(run))
-    if repeat_last and runs:
-        merge_batch(spark, table, log.filter(F.col("run_id") == runs[-1]), int(runs[-1]))
-    return current_scores(spark, table)
+    """One row per cell with its first score and its run count; empty before the first merge."""
+    if log_exists(spark, table):
+        rows = spark.read.schema(TABLE_SCHEMA).parquet(table)
+    else:
+        rows = spark.createDataFrame([], TABLE_SCHEMA)
+    by_run = rows.groupBy(*CELL_KEYS, "run_id").agg(_first(F.col("first")))
+    return by_run.groupBy(*CELL_KEYS).agg(_first(F.col("first")), F.count("run_id").cast("int").alias("runs")).select(
+        *CELL_KEYS, "first.task", "first.score", "first.entry_id", "runs")
 
 
 def score_cell_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The task score log merged run by run into a current score table."""
-    from surveyspark.session import new_work_dir
-    log = read_table(spark, root, "task_score_log")
-    return merge_log_by_run(spark, log, new_work_dir(spark, "score_cells"))
+    """The task score log merged into a current score table."""
+    table = new_work_dir(spark, "score_cells")
+    merge_scores(table, read_table(spark, root, "task_score_log"))
+    return current_scores(spark, table)

@@ -9,14 +9,17 @@ age and treatment indicators of immigration, race, gender and education.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyspark import presets
+from surveyspark.functions.recode import recode_education, recode_gender, recode_race_collapsed
 from surveyspark.functions.text import format_test
 from surveyspark.operators import regression as R
+from surveyspark.operators.columns import standardize
 from surveyspark.operators.design import (
     Factor,
     ModelSpec,
@@ -27,7 +30,9 @@ from surveyspark.operators.design import (
     product,
     treatment,
 )
-from surveyspark.plans.responses import INPUT_ORDER, build_sample
+from surveyspark.operators.weights import poststratify, target_shares
+from surveyspark.plans.responses import INPUT_ORDER, TARGETS, study_sample
+from surveyspark.sources.tables import read_table
 
 X, Y, AGE, WEIGHT = "objective_z", "subjective_z", "age_z", "weight"
 
@@ -86,9 +91,9 @@ def _py(rows: list[tuple]) -> list[tuple]:
     return out
 
 
-def fit_study(spark: SparkSession, root: str) -> tuple[DataFrame, dict[int, R.Fit]]:
-    """The analytic sample (as written) and the nine fits on it."""
-    sample = build_sample(spark, root)
+def fit_study(spark: SparkSession, root: str, carry: Sequence[str] = ()) -> tuple[DataFrame, dict[int, R.Fit]]:
+    """The analytic sample and the nine fits on it."""
+    sample = study_sample(spark, root, carry)
     return sample, R.fit_models(sample, MODELS, WEIGHT, scales=STANDARD)
 
 
@@ -127,7 +132,7 @@ def residual_diagnostics(spark: SparkSession, root: str) -> DataFrame:
 
 def durbin_watson(spark: SparkSession, root: str) -> DataFrame:
     """Durbin-Watson of each model's weighted residuals in input order (file, then row)."""
-    sample, fits = fit_study(spark, root)
+    sample, fits = fit_study(spark, root, INPUT_ORDER)
     dw = R.durbin_watson(sample, fits, WEIGHT, INPUT_ORDER)
     return spark.createDataFrame(_py([(m, dw[m]) for m in sorted(dw)]), "model int, durbin_watson double")
 
@@ -179,11 +184,47 @@ ADJUSTMENT_SCHEMA = ("factor string, adjusted boolean, level string, slope doubl
 
 def adjustment_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Group slopes and interaction tests without and with controls, side by side."""
-    rows = R.compare_adjustment(build_sample(spark, root), Y, X, (RACE, GENDER, EDUCATION), CONTROLS, WEIGHT,
+    rows = R.compare_adjustment(study_sample(spark, root), Y, X, (RACE, GENDER, EDUCATION), CONTROLS, WEIGHT,
                                 presets.SLOPE_Z, STANDARD)
     return spark.createDataFrame(_py(rows), ADJUSTMENT_SCHEMA)
 
 
+def weighted_regression_by_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Slope on the objective rating in the nine models, fitted to each recruiting panel's rows.
+
+    Shows whether the awareness estimate depends on the channel.  A slope that
+    a panel's rows do not determine is NULL.
+    """
+    fits = R.fit_models_by(study_sample(spark, root, ("panel",)), MODELS, WEIGHT, "panel", STANDARD)
+    rows = []
+    for panel, models in fits.items():
+        for m, fit in models.items():
+            i = fit.index("x")
+            slope = fit.beta[i] if fit.determined[i] else math.nan
+            half = presets.COEF_Z * (se := fit.se()[i] if fit.determined[i] else math.nan)
+            rows.append((panel, m, fit.n, slope, se, slope - half, slope + half))
+    return spark.createDataFrame(_py(rows), "panel string, model int, n long, slope double, se double, "
+                                            "lower double, upper double")
+
+
+PARENTS = tuple(Factor(f"education_{p}", presets.EDUCATION_LEVELS, presets.EDUCATION_BASELINE, p)
+                for p in ("mother", "father"))
+
+
+def parental_education_adjustment(spark: SparkSession, root: str) -> DataFrame:
+    """Slopes by mother's and by father's education, without and with demographic controls."""
+    labels = {"race": recode_race_collapsed("race"), "gender": recode_gender("gender"),
+              **{c: recode_education(c) for c in ("education", *(p.column for p in PARENTS))}}
+    people = read_table(spark, root, "survey_profiles").select(
+        "objective", "subjective", *[c.alias(name) for name, c in labels.items()]).dropna()
+    people = standardize(people, ["objective", "subjective"]).dropna()
+    people = poststratify(people, "race", target_shares(read_table(spark, root, TARGETS), "race"), WEIGHT)
+    controls = [*treatment(RACE), *treatment(GENDER), *treatment(EDUCATION)]
+    rows = R.compare_adjustment(people, Y, X, PARENTS, controls, WEIGHT, presets.SLOPE_Z, STANDARD)
+    return spark.createDataFrame(_py(rows), ADJUSTMENT_SCHEMA).withColumnRenamed("factor", "parent").select(
+        "parent", "adjusted", "level", "slope", "se", "lower", "upper", "f", "df_num", "df_denom", "p")
+
+
 # Column order of the row-level design of the fullest model.
 DESIGN_ORDER = ("intercept", "x", "age_z", "immigration:Immigrant", "race:Asian",
                 "race:Black or African American", "race:Hispanic or Latino", "gender:Female",
@@ -197,7 +238,7 @@ DESIGN_ORDER = ("intercept", "x", "age_z", "immigration:Immigrant", "race:Asian"
 
 def design_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Row-level design of model 3 for every analytic-sample row, with y and weight."""
-    sample = build_sample(spark, root)
+    sample = study_sample(spark, root)
     terms = {t.name: t for t in MODELS[2].terms}
     cols = [terms[name].expr().alias(column_name(name)) for name in DESIGN_ORDER]
     return sample.select("respondent_id", F.col(Y).alias("y"), WEIGHT, *cols)

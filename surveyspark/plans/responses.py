@@ -7,7 +7,8 @@ age, shared by every regression.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,16 +21,18 @@ from surveyspark.functions.recode import (
     recode_immigration,
     recode_race_collapsed,
 )
-from surveyspark.operators.columns import require_columns, select_required
+from surveyspark.operators.columns import rename_columns, require_columns, select_required
 from surveyspark.operators.weights import (
     WeightingError,
     audit_weights,
+    declared_targets,
+    poststratify,
     poststratify_weights,
-    targets_from_table,
+    target_shares,
     weight_column,
 )
 from surveyspark.session import new_work_dir
-from surveyspark.sources.tables import read_table, spread
+from surveyspark.sources.tables import materialize, read_table
 
 RESPONSES = "survey_responses"
 TARGETS = "population_targets"
@@ -86,21 +89,24 @@ def recoded(df: DataFrame) -> DataFrame:
 INPUT_ORDER = ("source_file", "source_row")
 
 
-def cleaned(df: DataFrame, preset: SamplePreset = STUDY) -> DataFrame:
-    """Coerced and recoded responses with their input position kept for ordered statistics.
+def with_input_order(df: DataFrame) -> DataFrame:
+    """Add ``INPUT_ORDER`` to a scan of Parquet files.
 
-    ``df`` is the scan of the response files.  The position is the file
-    path and the row index within the file (Parquet's ``_metadata``), so
-    the order does not depend on how the files are split into tasks, and
-    a small scan can be spread over the cores before parsing.  Callers
-    write or aggregate the result; filters go on the written table, where
-    they reach the Parquet scan instead of re-running the parsing.
+    The position is the file path and the row index within the file, so the
+    order does not depend on how the files are split into tasks.
     """
-    require_columns(df.columns, REQUIRED_COLUMNS, RESPONSES)
-    keep = [c for c in ("respondent_id", *REQUIRED_COLUMNS) if c in df.columns]
-    df = df.select(*keep, F.col("_metadata.file_path").alias("source_file"),
-                   F.col("_metadata.row_index").alias("source_row"))
-    return recoded(coerced(spread(df), preset.age_zero_missing))
+    return df.select("*", F.col("_metadata.file_path").alias("source_file"),
+                     F.col("_metadata.row_index").alias("source_row"))
+
+
+def cleaned(df: DataFrame, preset: SamplePreset = STUDY, carry: Sequence[str] = ()) -> DataFrame:
+    """Coerced and recoded responses, with the ``carry`` columns as they are.
+
+    Callers write or aggregate the result; filters go on the written table,
+    where they reach the Parquet scan instead of re-running the parsing.
+    """
+    require_columns(df.columns, ["respondent_id", *REQUIRED_COLUMNS, *carry], RESPONSES)
+    return recoded(coerced(df.select("respondent_id", *REQUIRED_COLUMNS, *carry), preset.age_zero_missing))
 
 
 def level_filters(preset: SamplePreset = STUDY) -> list[tuple[str, F.Column]]:
@@ -182,34 +188,43 @@ SAMPLE_COLUMNS = ("respondent_id", "race", "gender", "education", "immigration",
                   "objective_z", "subjective_z", "age_z", "weight")
 
 
-def build_sample(spark: SparkSession, root: str, preset: SamplePreset | None = None,
-                 out_path: str | None = None, targets_from_data: bool = True) -> DataFrame:
-    """The analytic sample, written as a table and read back.
-
-    Steps: check the required columns, coerce, null age 0, recode, keep
-    declared levels, drop incomplete rows, fail if none remain, standardize,
-    weight by race, audit the weights, write.  The raw responses are parsed
-    once, into a cleaned table; the level and completeness filters are
-    applied when it is read back, where Parquet applies them at the scan,
-    so no parsing expression runs twice.  The written sample carries the
-    input position (``INPUT_ORDER``) for order-dependent statistics; the
-    job's lineage ends there, so the model fits restart from the table.
+def prepare_sample(responses: DataFrame, preset: SamplePreset = STUDY, columns: Mapping[str, str] | None = None,
+                   carry: Sequence[str] = (), path: str | None = None) -> DataFrame:
+    """The analytic sample of any table of raw responses.
+
+    ``columns`` maps the table's headings to the declared names and ``carry``
+    names further columns to keep; others are ignored.  Steps: check the
+    required columns, coerce, null age 0, recode, keep declared levels, drop
+    incomplete rows, fail if none remain, standardize, weight by race, audit
+    the weights.  The raw responses are parsed once, into a cleaned table at
+    ``path``; the sample is a filter and projection of that table, which
+    reach the Parquet scan.
     """
-    preset = preset or STUDY
-    if targets_from_data:
-        preset = SamplePreset(**{**preset.__dict__,
-                                 "targets": targets_from_table(read_table(spark, root, TARGETS), "race")})
-    raw = load_responses(spark, root)
-    path = out_path or new_work_dir(spark, "analytic_sample")
-    cleaned(raw, preset).select(
-        "respondent_id", "race", "gender", "education", "immigration", *STANDARDIZED, *INPUT_ORDER
-    ).write.mode("errorifexists").parquet(f"{path}/cleaned")
-    complete = complete_case(spark.read.parquet(f"{path}/cleaned"), preset)
+    spark = responses.sparkSession
+    parsed = cleaned(rename_columns(responses, columns or {}), preset, carry).select(
+        "respondent_id", "race", "gender", "education", "immigration", *STANDARDIZED, *carry)
+    complete = complete_case(materialize(parsed, path or new_work_dir(spark, "cleaned_responses")), preset)
     summary = summarize(complete)
     sample = weighted_sample(complete, summary, preset)
     check_weights(summary, preset)
-    sample.select(*SAMPLE_COLUMNS, *INPUT_ORDER).write.mode("errorifexists").parquet(f"{path}/sample")
-    return spark.read.parquet(f"{path}/sample")
+    return sample.select(*SAMPLE_COLUMNS, *carry)
+
+
+def study_sample(spark: SparkSession, root: str, carry: Sequence[str] = (), preset: SamplePreset = STUDY,
+                 targets_from_data: bool = True) -> DataFrame:
+    """The analytic sample of a data folder's responses, weighted to its population targets."""
+    if targets_from_data:
+        shares = target_shares(read_table(spark, root, TARGETS), "race")
+        preset = replace(preset, targets=declared_targets(shares, preset.race_levels))
+    responses = load_responses(spark, root)
+    return prepare_sample(with_input_order(responses) if set(INPUT_ORDER) & set(carry) else responses, preset, carry=carry)
+
+
+def build_sample(spark: SparkSession, root: str, preset: SamplePreset | None = None,
+                 out_path: str | None = None, targets_from_data: bool = True) -> DataFrame:
+    """``study_sample`` written as a table and read back."""
+    sample = study_sample(spark, root, (), preset or STUDY, targets_from_data)
+    return materialize(sample, out_path or new_work_dir(spark, "analytic_sample"))
 
 
 def check_weights(summary: SampleSummary, preset: SamplePreset = STUDY) -> None:
@@ -251,7 +266,7 @@ def attrition_report(spark: SparkSession, root: str) -> DataFrame:
 
 def weight_audit(spark: SparkSession, root: str) -> DataFrame:
     """Count, max and mean weight per race level of the analytic sample."""
-    sample = build_sample(spark, root)
+    sample = study_sample(spark, root)
     return audit_weights(sample, "race", "weight", presets.RACE_LEVELS).select(
         "level_order", "race", "n", "max_weight", "mean_weight")
 
@@ -271,9 +286,8 @@ def race_level_shares(spark: SparkSession, root: str) -> DataFrame:
 
 def poststratified_respondents(spark: SparkSession, root: str) -> DataFrame:
     """Weights of respondents kept by the level filters, by race share of that sample."""
-    targets = targets_from_table(read_table(spark, root, TARGETS), "race")
+    targets = target_shares(read_table(spark, root, TARGETS), "race")
     df = declared_levels(spark, root)
-    from surveyspark.operators.weights import poststratify
     return poststratify(df, "race", targets).select("respondent_id", "race", "weight")
 
 
@@ -348,7 +362,7 @@ def weighted_group_profile(spark: SparkSession, root: str) -> DataFrame:
     """
     from surveyspark.operators.stats import weighted_factor_profiles
     preset = STUDY
-    sample = build_sample(spark, root)
+    sample = study_sample(spark, root)
     factors = {"race": preset.race_levels, "gender": preset.gender_levels,
                "education": preset.education_levels, "immigration": preset.immigration_levels}
     return weighted_factor_profiles(sample, factors, "objective_z", "subjective_z", "weight")

@@ -93,7 +93,7 @@ def objective_scores(spark: SparkSession, root: str, out_dir: str | None = None,
     if write:
         base = out_dir or new_work_dir(spark, "objective_scores")
         out = materialize(out, f"{base}/table")
-        write_table(out.coalesce(1), f"{base}/csv", fmt="csv")
+        write_table(out, f"{base}/csv", fmt="csv")
     return out
 
 

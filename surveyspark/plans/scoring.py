@@ -20,6 +20,7 @@ from surveyspark import presets
 from surveyspark.functions.text import familiarity_prompt, task_prompt
 from surveyspark.operators.reshape import expand_horizons
 from surveyspark.operators.scoring import ScorerFactory, score_rows
+from surveyspark.session import new_work_dir
 from surveyspark.sources.jsonl import append_jsonl, log_exists, read_jsonl
 from surveyspark.sources.tables import write_table
 
@@ -50,7 +51,9 @@ def run_scoring(spark: SparkSession, requests: DataFrame, keys: Sequence[str],
     """Score the requests missing from the log, appending one batch at a time.
 
     Batches are fixed by a hash of the keys, so a rerun splits the
-    remaining work the same way.  Returns the log as it reads afterwards.
+    remaining work the same way.  A cell whose last call raised an error stays
+    out of the log, and the next run asks for it again.  Returns the log as it
+    reads afterwards.
     """
     keys = list(keys)
     todo = requests
@@ -59,11 +62,14 @@ def run_scoring(spark: SparkSession, requests: DataFrame, keys: Sequence[str],
         todo = requests.join(saved, keys, "left_anti")
     names = [c.strip().split()[0] for c in log_schema.split(",")]
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(batches))
-    todo = todo.withColumn("__batch", bucket)
+    todo = todo.withColumn("__batch", bucket.cast("int"))
+    pending = new_work_dir(spark, "pending_requests")  # prompts are made once, not once per batch
+    todo.write.partitionBy("__batch").parquet(pending)
+    todo = spark.read.schema(todo.schema).parquet(pending)
     for b in range(batches):
         part = todo.filter(F.col("__batch") == b).drop("__batch")
         scored = score_rows(part, scorer_factory, keys, max_attempts, context, partitions, carry)
-        append_jsonl(scored.select(*names), log_path)
+        append_jsonl(scored.filter("status <> 'failed'").select(*names), log_path)
     return read_jsonl(spark, log_path, log_schema)
 
 
@@ -86,5 +92,5 @@ def score_familiarity(spark: SparkSession, occupations: DataFrame, scorer_factor
     log = run_scoring(spark, req, ["occupation_code"], ["title"], scorer_factory, log_path,
                       FAMILIARITY_LOG_SCHEMA, max_attempts, batches, context, partitions)
     if table_path:
-        write_table(log.coalesce(1), table_path, fmt="csv")
+        write_table(log, table_path, fmt="csv")
     return log

@@ -58,22 +58,6 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType | str,
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan with fewer partitions than the cluster's parallelism.
-
-    A small file read as one split would leave all the row-level work of
-    its stage to one task; a round-robin repartition spreads it over the
-    cores.  A scan that already has at least that many partitions (any
-    large input) is returned unchanged, without a shuffle.  A filter
-    placed after the spread is moved before it by the optimizer, so spread
-    work that is not filtered in the same plan.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def committed_numbers(spark: SparkSession, root: str, prefix: str) -> list[int]:
     """Sorted numbers of the ``<root>/<prefix><number>`` folders whose write committed.
 

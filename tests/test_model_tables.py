@@ -12,7 +12,7 @@ from surveyspark.plans import models, monitoring, responses
 
 @pytest.fixture(scope="module")
 def fitted(spark, sf001):
-    sample, fits = models.fit_study(spark, sf001)
+    sample, fits = models.fit_study(spark, sf001, (*responses.INPUT_ORDER, "panel"))
     pdf = sample.toPandas().sort_values(["source_file", "source_row"]).reset_index(drop=True)
     return sample, fits, pdf
 
@@ -94,6 +94,47 @@ def test_design_matrix_matches_model_three(spark, sf001, fitted):
     assert np.allclose(solved, beta, atol=1e-10) and len(names) == 19
 
 
+def test_panels_match_fits_on_their_own_rows(spark, sf001, fitted):
+    pdf = fitted[2]
+    got = {(r["panel"], r["model"]): r for r in models.weighted_regression_by_panel(spark, sf001).collect()}
+    assert {p for p, _ in got} == set(pdf["panel"]) and len(got) == 9 * pdf["panel"].nunique()
+    for (panel, m), r in got.items():
+        own = pdf[pdf["panel"] == panel]
+        X, w = dense_design(own, models.MODELS[m - 1]), own["weight"].to_numpy()
+        assert r["n"] == len(own)
+        root = np.sqrt(w)
+        if np.linalg.matrix_rank(X) < X.shape[1]:
+            continue
+        inverse = np.linalg.pinv(X * root[:, None])
+        beta = inverse @ (root * own["subjective_z"].to_numpy())
+        half = inverse * (root * (own["subjective_z"].to_numpy() - X @ beta))
+        assert math.isclose(r["slope"], beta[1], rel_tol=1e-8, abs_tol=1e-10)
+        if len(own) > X.shape[1]:
+            se = math.sqrt((half[1] @ half[1]) * len(own) / (len(own) - X.shape[1]))
+            assert math.isclose(r["se"], se, rel_tol=1e-7)
+
+
+def test_parental_education_slopes(spark, sf001):
+    rows = models.parental_education_adjustment(spark, sf001).collect()
+    assert len(rows) == 16
+    from surveyspark import presets
+    pdf = spark.read.parquet(f"{sf001}/survey_profiles.parquet").toPandas()
+    used = ["objective", "subjective", "race", "gender", "education", "education_mother", "education_father"]
+    pdf = pdf[pdf["gender"] != "3"].dropna(subset=used)  # code 3 is neither declared gender
+    race = pdf["race"].astype(int).map(presets.RACE_COLLAPSED).fillna(presets.RACE_DEFAULT)
+    shares = spark.read.parquet(f"{sf001}/population_targets.parquet").filter("factor = 'race'").toPandas()
+    share = dict(zip(shares["level_label"], shares["share"]))
+    w = race.map(lambda r: share[r] / (race == r).mean()).to_numpy()
+    x, y = ((pdf[c] - pdf[c].mean()) / pdf[c].std() for c in ("objective", "subjective"))
+    code = pdf["education_mother"].to_numpy()
+    level = np.where(code <= 6, 0, np.where((code >= 7) & (code <= 10), 1, np.where(code == 11, 2, 3)))
+    X = np.column_stack([np.ones(len(x)), x, *[x * (level == k) for k in (1, 2, 3)]])
+    beta = np.linalg.solve(X.T @ (X * w[:, None]), X.T @ (w * y.to_numpy()))
+    got = {r["level"]: r["slope"] for r in rows if r["parent"] == "mother" and not r["adjusted"]}
+    want = [beta[1], *(beta[1] + beta[2:])]
+    assert np.allclose([got[lv] for lv in presets.EDUCATION_LEVELS], want, atol=1e-9)
+
+
 def test_approximate_monitoring_within_bounds(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/survey_responses.parquet").toPandas()
     counts = monitoring.approx_respondents_per_panel(spark, sf001).toPandas()

@@ -35,7 +35,7 @@ def test_resume_scores_only_missing_cells(spark, tmp_path):
 
     def refusing_factory():
         def scorer(system, user, attempt, context=None):
-            raise AssertionError("a saved cell was asked again")
+            return "Score: 9"  # a saved cell that is asked again would add a row
         return scorer
 
     again = score_tasks(spark, tasks, refusing_factory, log, max_attempts=3, batches=2)
@@ -49,8 +49,11 @@ def test_cell_merge_is_idempotent(spark, tmp_path):
     log = spark.createDataFrame(rows, "entry_id long, task_id long, task string, horizon string, "
                                       "score string, run_id int, logged_at timestamp")
     table = str(tmp_path / "cells")
-    first = cells.merge_log_by_run(spark, log, table, repeat_last=False).collect()
-    again = cells.merge_log_by_run(spark, log, table, repeat_last=True).collect()
+    assert cells.current_scores(spark, table).count() == 0
+    cells.merge_scores(table, log)
+    first = cells.current_scores(spark, table).collect()
+    cells.merge_scores(table, log.filter("run_id = 2"))
+    again = cells.current_scores(spark, table).collect()
     assert sorted(first) == sorted(again)
     assert [(r["task_id"], r["score"], r["runs"]) for r in first] == [(10, "3", 2)]
 
@@ -107,8 +110,10 @@ def test_cell_merge_matches_brute_force_with_a_hot_cell(spark, tmp_path):
     rows.append((entry + 1, None, "orphan", "1 year", "3", 1, t0))
     log = spark.createDataFrame(rows, "entry_id long, task_id long, task string, horizon string, "
                                       "score string, run_id int, logged_at timestamp")
-    got = {(r["task_id"], r["horizon"]): r
-           for r in cells.merge_log_by_run(spark, log, str(tmp_path / "cells")).collect()}
+    table = str(tmp_path / "cells")
+    for part in (0, 1):  # every run arrives in two parts
+        cells.merge_scores(table, log.filter(f"entry_id % 2 = {part}"))
+    got = {(r["task_id"], r["horizon"]): r for r in cells.current_scores(spark, table).collect()}
     want = {}
     for e, t, task, h, score, run, at in rows:
         if t is None or score is None:
@@ -148,7 +153,7 @@ def test_stream_correlation_resumes_and_ignores_uncommitted_results(spark, tmp_p
     assert again == {"Asian": 4, "White": 1}
 
 
-def test_cell_merge_never_rewrites_earlier_batches(spark, tmp_path):
+def test_cell_merge_never_rewrites_earlier_files(spark, tmp_path):
     import os
     t0 = dt.datetime(2026, 11, 22)
     schema = ("entry_id long, task_id long, task string, horizon string, score string, run_id int, "
@@ -157,17 +162,39 @@ def test_cell_merge_never_rewrites_earlier_batches(spark, tmp_path):
     run2 = spark.createDataFrame([(3, 10, "t", "1 year", "6", 2, t0 - dt.timedelta(1)),
                                   (4, 12, "v", "5 years", "2", 2, t0)], schema)
     table = str(tmp_path / "cells")
-    cells.merge_batch(spark, table, run1, 1)
-    folder = os.path.join(table, f"{cells.BATCH_PREFIX}{1:09d}")
-    before = {f: os.stat(os.path.join(folder, f)).st_mtime_ns for f in os.listdir(folder)}
-    cells.merge_batch(spark, table, run2, 2)
-    assert {f: os.stat(os.path.join(folder, f)).st_mtime_ns for f in os.listdir(folder)} == before
+    cells.merge_scores(table, run1)
+    before = {f: os.stat(os.path.join(table, f)).st_mtime_ns for f in os.listdir(table) if f.startswith("part")}
+    cells.merge_scores(table, run2)
+    assert {f: os.stat(os.path.join(table, f)).st_mtime_ns for f in before} == before
+    # Files of a write cut short stay in the committer's temporary folder and are not read.
+    run1.write.parquet(os.path.join(table, "_temporary", "0", "cut"))
     got = {r["task_id"]: (r["score"], r["runs"]) for r in cells.current_scores(spark, table).collect()}
     assert got == {10: ("6", 2), 11: ("4", 1), 12: ("2", 1)}
-    # A batch folder without a commit marker, as a write cut short leaves it, is not read.
-    torn = os.path.join(table, f"{cells.BATCH_PREFIX}{7:09d}")
-    spark.createDataFrame([(5, 13, "w", "1 year", "1", 7, t0)], schema).select(
-        "task_id", "horizon", "task", "score", "entry_id", "logged_at",
-        F.array("run_id").alias("run_ids")).write.parquet(torn)
-    os.remove(os.path.join(torn, "_SUCCESS"))
-    assert cells.current_scores(spark, table).count() == 3
+
+
+def outage_factory():
+    # A made-up client: task 1 always fails, task 2 fails once, task 3 never writes the marker.
+    def scorer(system, user, attempt, context=None):
+        if "task 1" in user or ("task 2" in user and attempt == 1):
+            raise TimeoutError("no answer")
+        return "no idea" if "task 3" in user else "Score: 5"
+    return scorer
+
+
+def test_client_errors_are_retried_and_left_for_the_next_run(spark, tmp_path):
+    tasks = spark.createDataFrame([(i, f"task {i}") for i in (1, 2, 3)], "task_id long, task string")
+    log = str(tmp_path / "log")
+    got = {(r["task_id"], r["attempts"], r["status"], r["score"])
+           for r in score_tasks(spark, tasks, outage_factory, log, max_attempts=3, batches=2).collect()}
+    assert got == {(2, 2, "scored", "5"), (3, 3, "exhausted", None)}
+    again = score_tasks(spark, tasks, second_try_factory, log, max_attempts=3, batches=2)
+    assert again.filter("task_id = 1 AND status = 'scored'").count() == 4 and again.count() == 12
+
+
+def test_calls_are_spread_over_tasks(spark):
+    from pyspark import TaskContext
+    req = spark.range(200).selectExpr("id AS k", "'s' AS system", "'u' AS user").coalesce(1)
+
+    def where():
+        return lambda *a, **k: f"Score: {TaskContext.get().partitionId()}"
+    assert score_rows(req, where, ["k"], partitions=4).select("score").distinct().count() > 1

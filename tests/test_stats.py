@@ -69,6 +69,13 @@ def test_poststratify_weights(spark):
         poststratify(df, "g", {"a": 0.5, "c": 0.5})
 
 
+def test_poststratify_any_number_of_levels(spark):
+    df = spark.range(24_000).selectExpr("cast(id % 12000 AS string) AS g")
+    targets = spark.range(12_000).selectExpr("cast(id AS string) AS level", "1D / 12000 AS share")
+    r = poststratify(df, "g", targets).agg({"weight": "min", "*": "count"}).first()
+    assert math.isclose(r["min(weight)"], 1.0) and r["count(1)"] == 24_000
+
+
 def test_audit_fails_on_bad_weight(spark):
     df = spark.createDataFrame([("a", 1.0), ("b", 0.0)], "g string, weight double")
     with pytest.raises(WeightingError):
