@@ -17,11 +17,17 @@ from surveyspark.sources.tables import materialize
 EXAMPLES = 8000  #: labelled documents of each class that serve as examples
 NEIGHBOURS = 15
 BLOCK = 64  #: examples per block of the index
+FIRST_BLOCKS = 8  #: blocks opened to find the bar for the others
 STEMS = (4, 5, 6)  #: bytes of word beginnings that are terms beside whole words
 MIN_EXAMPLES = 5  #: examples of label 1 that a term must occur in
 MIN_RATIO = 4.0  #: how much commoner a term must be under label 1
 
 
+def _bar(score: np.ndarray) -> float:
+    """Just below the score of the last neighbour held, so that ties pass; 0 while there are too few."""
+    return float(np.partition(score, -NEIGHBOURS)[-NEIGHBOURS]) - 2e-9 if score.size > NEIGHBOURS else 0.0
+
+
 def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Row and hash of every word and word beginning."""
     words = Words([t.decode("utf-8").lower().encode("utf-8", "replace") for t in texts], LETTERS)
@@ -124,28 +130,38 @@ class ExampleIndex:
         cuts = np.column_stack([ends[:-1].reshape(idf.size, blocks), ends[blocks::blocks]])
         return cls(idf, label, example_id, cuts, of, weight, most.reshape(idf.size, blocks))
 
+    def cosines(self, term: np.ndarray, query: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """Cosine of a query to every example, with 0 for examples outside ``blocks``."""
+        begin = self.cuts[term[:, None], blocks].ravel()
+        size = self.cuts[term[:, None], blocks + 1].ravel() - begin
+        at = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+        return np.bincount(self.example[at], self.weight[at] * np.repeat(np.repeat(query, blocks.size), size),
+                           minlength=self.label.size)
+
     def nearest(self, term: np.ndarray, times: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The ``NEIGHBOURS`` examples of highest cosine and their cosines; exact, ties to the first example.
 
-        Blocks are opened in order of the most they could reach, until that is less
-        than the worst neighbour held.  ``skip`` leaves one example out.
+        The blocks that could reach the most are opened first.  The worst neighbour
+        found there is the bar for the others: those that could reach it are opened
+        together.  ``skip`` leaves one example out.
         """
+        term = np.asarray(term)
         query = (1 + np.log(times)) * self.idf[term]
         query /= np.linalg.norm(query)
         reach = query @ self.most[term]
-        best, score = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-reach, kind="stable"):
-            if reach[block] <= 0 or (score.size >= NEIGHBOURS and reach[block] < score[-1] - 1e-9):
-                break
-            sums = np.zeros(BLOCK)
-            for q, a, b in zip(query, self.cuts[term, block], self.cuts[term, block + 1]):
-                sums[self.example[a:b] - block * BLOCK] += q * self.weight[a:b]
-            some = np.flatnonzero(sums > 0)
-            best, score = np.append(best, some + block * BLOCK), np.append(score, sums[some])
-            kept = best != skip
-            order = np.lexsort((best[kept], -np.round(score[kept], 9)))[:NEIGHBOURS]
-            best, score = best[kept][order], score[kept][order]
-        return best, score
+        order = np.argsort(-reach, kind="stable")
+        first, others = order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]
+        score = self.cosines(term, query, first)
+        if skip >= 0:
+            score[skip] = 0
+        others = others[reach[others] >= max(_bar(score), 1e-300)]
+        if others.size:
+            score += self.cosines(term, query, others)
+            if skip >= 0:
+                score[skip] = 0
+        best = np.flatnonzero((score > 0) & (score >= _bar(score)))
+        best = best[np.lexsort((best, -np.round(score[best], 9)))][:NEIGHBOURS]
+        return best, score[best]
 
     def vote(self, near: np.ndarray, cosine: np.ndarray) -> float:
         """Share of label 1 among the neighbours, weighted by cosine and drawn to ``base`` when they are far."""
