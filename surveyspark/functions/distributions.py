@@ -17,56 +17,46 @@ def normal_two_sided_p(z: float | None) -> float | None:
     return math.erfc(abs(z) / math.sqrt(2.0))
 
 
-def _beta_continued_fraction(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def regularized_beta(x: float, a: float, b: float) -> float:
-    """The regularized incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _beta_continued_fraction(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _beta_continued_fraction(b, a, 1.0 - x) / b
+def _stirling_rest(z: float) -> float:
+    """What Stirling's formula for ln Gamma(z) leaves out, for z of 30 or more."""
+    return (1 / 12 - (1 / 360 - 1 / (1260 * z * z)) / (z * z)) / z
+
+
+def _log_beta(a: float, b: float) -> float:
+    """ln B(a, b), also where the log-gammas are so large that their difference loses its digits."""
+    a, b = max(a, b), min(a, b)
+    if a < 30:
+        return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+    grown = (a - 0.5) * math.log1p(b / a) + b * math.log(a + b) - b + _stirling_rest(a + b) - _stirling_rest(a)
+    return math.lgamma(b) - grown
 
 
 def f_upper_p(f: float | None, df_num: float, df_denom: float) -> float | None:
-    """Upper-tail probability of an F statistic on (df_num, df_denom)."""
+    """Upper-tail probability of an F statistic on (df_num, df_denom).
+
+    With a = df_denom / 2, b = df_num / 2 and x = a / (a + b f) the tail is the
+    integral of t^(a-1) (1-t)^(b-1) / B(a, b) over t from 0 to x.  Putting
+    t = x exp(-v / a) makes it x^a / (a B(a, b)) times the integral of
+    exp(-v) (1 - x exp(-v / a))^(b-1) over all v > 0.  All terms are positive, so
+    small tails keep their digits.  The sum takes v = exp(s - exp(-s)) at even
+    steps of s, which flattens both ends.
+    """
     if f is None or math.isnan(f) or df_num <= 0 or df_denom <= 0:
         return None
     if f <= 0:
         return 1.0
-    return regularized_beta(df_denom / (df_denom + df_num * f), df_denom / 2.0, df_num / 2.0)
+    a, b = df_denom / 2.0, df_num / 2.0
+    log_x = -math.log1p(b * f / a)
+    front = a * log_x - math.log(a) - _log_beta(a, b)
+    step = 1 / (64 * max(1.0, math.sqrt(b) / 16))
+    total = 0.0
+    for n in range(int(-5 / step), int((math.log(b + 1) + 8) / step)):
+        s = n * step
+        v = math.exp(s - math.exp(-s))
+        rest = -math.expm1(log_x - v / a)
+        if rest > 0:
+            total += math.exp(front - v + (b - 1) * math.log(rest)) * v * (1 + math.exp(-s))
+    return min(1.0, total * step)
 
 
 def chi2_2_upper_p(stat: float | None) -> float | None:

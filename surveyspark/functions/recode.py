@@ -86,18 +86,15 @@ def recode_ranges(c: str | Column, ranges: Sequence[tuple[float | None, float |
     gaps, give ``default``; NULL gives ``missing``.
     """
     c = _col(c)
-    expr = None
+    expr = F.when(c.isNull(), F.lit(missing).cast("string"))
     for low, high, label in ranges:
         cond = F.lit(True)
         if low is not None:
             cond = cond & (c >= F.lit(low))
         if high is not None:
             cond = cond & (c <= F.lit(high))
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    expr = expr.otherwise(F.lit(default).cast("string"))
-    if missing is None:
-        return expr
-    return F.coalesce(expr, F.when(c.isNull(), F.lit(missing)))
+        expr = expr.when(cond, F.lit(label))
+    return expr.otherwise(F.lit(default).cast("string"))
 
 
 def recode_education(c: str | Column, missing: str | None = None) -> Column:
@@ -109,10 +106,7 @@ def recode_education(c: str | Column, missing: str | None = None) -> Column:
     if isinstance(c, str):
         body = _sql_ranges(sql_nan_to_null(ident(c)), presets.EDUCATION_RANGES, presets.EDUCATION_TOP)
         return F.expr(body if missing is None else f"coalesce({body}, {literal(missing)})")
-    v = nan_to_null(c)
-    out = recode_ranges(v, presets.EDUCATION_RANGES, default=presets.EDUCATION_TOP)
-    out = F.when(v.isNotNull(), out)
-    return out if missing is None else F.coalesce(out, F.lit(missing))
+    return recode_ranges(nan_to_null(c), presets.EDUCATION_RANGES, default=presets.EDUCATION_TOP, missing=missing)
 
 
 def recode_race_detailed(c: str | Column, missing: str | None = None) -> Column:

@@ -198,6 +198,12 @@ def _grouped_only(n: int, i: int) -> int:
     return (1 << n) - 1 - (1 << (n - 1 - i))
 
 
+def _varies(value: Column, weight: Column) -> Column:
+    """Whether a group holds two different values; rounding in its sums cannot tell."""
+    counted = F.when(weight != 0, value)
+    return F.min(counted) < F.max(counted)
+
+
 def weighted_factor_profiles(df: DataFrame, factors: dict[str, Sequence[str]], x: str, y: str,
                              weight: str) -> DataFrame:
     """Weighted means of x and y and their weighted correlation per level of each factor.
@@ -213,7 +219,7 @@ def weighted_factor_profiles(df: DataFrame, factors: dict[str, Sequence[str]], x
     weighted central sums S_ab = sum w*a*b - (sum w*a)(sum w*b) / sum w.
     The sums are raw moments, which is accurate for standardized inputs
     whose means are near zero.  r is NULL for fewer than two rows or a
-    constant column.
+    column that is constant among the rows with weight.
     """
     names = list(factors)
     src = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull() & F.col(weight).isNotNull()
@@ -224,7 +230,7 @@ def weighted_factor_profiles(df: DataFrame, factors: dict[str, Sequence[str]], x
         F.sum(w).alias("weight_sum"), F.sum(w * w).alias("__sww"),
         F.sum(w * xv).alias("__swx"), F.sum(w * yv).alias("__swy"),
         F.sum(w * xv * xv).alias("__swxx"), F.sum(w * yv * yv).alias("__swyy"),
-        F.sum(w * xv * yv).alias("__swxy"))
+        F.sum(w * xv * yv).alias("__swxy"), (_varies(xv, w) & _varies(yv, w)).alias("__varies"))
     factor, level, order = None, None, None
     for i, name in enumerate(names):
         cond = F.col("__gid") == _grouped_only(len(names), i)
@@ -239,7 +245,7 @@ def weighted_factor_profiles(df: DataFrame, factors: dict[str, Sequence[str]], x
     sxx = F.col("__swxx") - F.col("__swx") * F.col("__swx") / sw
     syy = F.col("__swyy") - F.col("__swy") * F.col("__swy") / sw
     sxy = F.col("__swxy") - F.col("__swx") * F.col("__swy") / sw
-    r = F.when((F.col("n") >= 2) & (sxx > 0) & (syy > 0),
+    r = F.when(F.col("__varies") & (sxx > 0) & (syy > 0),
                F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy))))
     return out.select(
         "factor", "level_order", "level", "n", "weight_sum",

@@ -20,7 +20,7 @@ from surveyspark.plans.scores import occupation_score_table
 
 
 def occupation_rating_sums(responses: DataFrame) -> DataFrame:
-    """Per occupation code: respondents with a readable subjective rating, and its sum and sum of squares.
+    """Per occupation code: respondents with a readable subjective rating, its sums and range.
 
     Resubmissions and exported copies resolve to each respondent's latest
     response first.  Both steps are partial aggregates, so an occupation
@@ -34,7 +34,8 @@ def occupation_rating_sums(responses: DataFrame) -> DataFrame:
     rated = latest.select("occupation_code", y.alias("y")).filter(
         F.col("occupation_code").isNotNull() & F.col("y").isNotNull())
     return rated.groupBy("occupation_code").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy"), F.sum(F.col("y") * F.col("y")).alias("syy"))
+        F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy"), F.sum(F.col("y") * F.col("y")).alias("syy"),
+        F.min("y").alias("low"), F.max("y").alias("high"))
 
 
 def occupation_risk_awareness(spark: SparkSession, root: str) -> DataFrame:
@@ -57,19 +58,20 @@ def occupation_risk_awareness(spark: SparkSession, root: str) -> DataFrame:
                  F.col(horizon_column(h)).alias("x"))
         for i, h in enumerate(presets.HORIZONS, start=1)]))
     pairs = (sums.join(scores, "occupation_code")
-             .select("n", "sy", "syy", per_h.alias("h"))
-             .select("h.horizon_order", "h.horizon", "h.x", "n", "sy", "syy")
+             .select("n", "sy", "syy", "low", "high", per_h.alias("h"))
+             .select("h.horizon_order", "h.horizon", "h.x", "n", "sy", "syy", "low", "high")
              .filter(F.col("x").isNotNull() & ~F.isnan("x")))
     x, n = F.col("x"), F.col("n")
     agg = pairs.groupBy("horizon_order", "horizon").agg(
         F.count(F.lit(1)).alias("occupations"), F.sum(n).alias("n"),
         F.sum(n * x).alias("__sx"), F.sum(n * x * x).alias("__sxx"),
-        F.sum("sy").alias("__sy"), F.sum("syy").alias("__syy"), F.sum(x * F.col("sy")).alias("__sxy"))
+        F.sum("sy").alias("__sy"), F.sum("syy").alias("__syy"), F.sum(x * F.col("sy")).alias("__sxy"),
+        ((F.min(x) < F.max(x)) & (F.min("low") < F.max("high"))).alias("__varies"))
     total = F.col("n").cast("double")
     vx = F.col("__sxx") - F.col("__sx") * F.col("__sx") / total
     vy = F.col("__syy") - F.col("__sy") * F.col("__sy") / total
     cxy = F.col("__sxy") - F.col("__sx") * F.col("__sy") / total
-    r = F.when((F.col("n") >= 2) & (vx > 0) & (vy > 0),
+    r = F.when(F.col("__varies") & (vx > 0) & (vy > 0),
                F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cxy / F.sqrt(vx * vy))))
     out = agg.withColumn("r", r)
     se = F.when(F.col("n") > 2, F.sqrt((F.lit(1.0) - F.col("r") * F.col("r")) / (F.col("n") - 2)))

@@ -4,29 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 # Text that reads as "no value" in a string column (exact case).
 CSV_NULL_TOKENS = ("", "NA", "N/A", "NaN", "null")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType,
-             multi_line: bool = True, null_tokens: tuple = CSV_NULL_TOKENS) -> DataFrame:
+             multi_line: bool = False, null_tokens: tuple = CSV_NULL_TOKENS) -> DataFrame:
     """Read headered CSV files into the declared columns.
 
-    Every field is read as text, the missing-value tokens become NULL in
-    string columns, and other columns are cast by name (numbers, ISO
-    timestamps).  Surrounding white space is kept.  ``multi_line`` parses
-    quoted newlines, at the cost of reading each file in a single task;
-    switch it off for files known to hold none, so large files split.
+    Columns are found by their heading, so files may hold others and in any
+    order, as long as all files under ``path`` share one header.  Every field
+    is read as text, the missing-value tokens become NULL in string columns,
+    and other columns are cast by name (numbers, ISO timestamps).  Surrounding
+    white space is kept.  ``multi_line`` parses quoted newlines, at the cost of
+    reading each file in a single task; without it large files split.
     """
-    text_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-    raw = (spark.read.schema(text_schema).option("header", "true").option("quote", '"')
+    raw = (spark.read.option("header", "true").option("quote", '"')
            .option("escape", '"').option("multiLine", str(multi_line).lower())
            .option("mode", "FAILFAST").option("enforceSchema", "false").csv(path))
     cols = []
     for f in schema.fields:
-        c = F.col(f.name)
+        c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, StringType):
             cols.append(F.when(~c.isin(*null_tokens), c).alias(f.name))
         else:

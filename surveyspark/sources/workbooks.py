@@ -13,9 +13,9 @@ import zipfile
 from xml.etree import ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships"}
@@ -83,7 +83,8 @@ def parse_workbook(content: bytes) -> list[list[str | None]]:
 def read_workbooks(spark: SparkSession, path_glob: str, schema: StructType) -> DataFrame:
     """Ingest many workbooks into one typed table, columns by header name.
 
-    Cells are read as text and cast by name to the declared types.  A
+    Cells are read as text and cast by name to the declared types; a whole
+    number may be written with a zero fraction.  A
     workbook whose header lacks a declared column fails the job with the
     column's name and the file.
     """
@@ -109,4 +110,14 @@ def read_workbooks(spark: SparkSession, path_glob: str, schema: StructType) -> D
 
     files = spark.read.format("binaryFile").load(path_glob).select("path", "content")
     raw = files.mapInPandas(parse, text_schema)
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return raw.select(*[_typed(f).alias(f.name) for f in schema.fields])
+
+
+def _typed(field: StructField) -> Column:
+    """A text cell in its declared type; ``1.0`` is a whole number, and a real fraction in a whole column fails."""
+    text = F.col(f"`{field.name}`")
+    if not isinstance(field.dataType, IntegralType):
+        return text.cast(field.dataType)
+    number = text.cast("decimal(38,10)")
+    fraction = F.raise_error(F.concat(F.lit(f"column {field.name} holds a fraction: "), text))
+    return F.when(number.isNull() | (number == F.floor(number)), number.cast(field.dataType)).otherwise(fraction)

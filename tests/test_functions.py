@@ -1,8 +1,11 @@
 """Column functions: casts, recoders, text helpers."""
 
+import math
+
 import pytest
 
 from surveyspark.functions import casts, recode, text
+from surveyspark.functions.distributions import f_upper_p
 from surveyspark import presets
 
 
@@ -45,6 +48,26 @@ def test_recode_education(spark):
     assert column(df, recode.recode_education("v", missing=ma))[-2:] == [ma, ma]
 
 
+def test_recode_ranges_labels_null_as_missing(spark):
+    df = one_col(spark, [1.0, 5.0, None], "double")
+    ranges = [(None, 2.0, "low")]
+    assert column(df, recode.recode_ranges("v", ranges, default="rest", missing="none")) == ["low", "rest", "none"]
+    assert column(df, recode.recode_ranges("v", ranges, default="rest")) == ["low", "rest", None]
+
+
+def test_f_tail_matches_closed_forms():
+    for f, d in [(0.01, 3), (1.0, 10), (3.0, 10), (40.0, 500), (2.0, 1e13)]:
+        assert f_upper_p(f, 2, d) == pytest.approx(math.exp(-d / 2 * math.log1p(2 * f / d)), rel=1e-10)
+    # one numerator degree: the two-sided tail of Student's t, here Cauchy, then normal
+    assert f_upper_p(4.0, 1, 1) == pytest.approx(1 - 2 / math.pi * math.atan(2), rel=1e-10)
+    assert f_upper_p(1.96 ** 2, 1, 1e13) == pytest.approx(math.erfc(1.96 / math.sqrt(2)), rel=1e-9)
+    # three: chi-square over 3 in the limit
+    limit = math.erfc(math.sqrt(1.5)) + math.sqrt(6 / math.pi) * math.exp(-1.5)
+    assert f_upper_p(1.0, 3, 1e13) == pytest.approx(limit, rel=1e-9)
+    assert f_upper_p(1.0, 4000, 4000) == pytest.approx(0.5, rel=1e-9)
+    assert f_upper_p(0.0, 3, 9) == 1.0 and f_upper_p(1e-9, 1, 50) < 1.0
+
+
 def test_recode_race_detailed(spark):
     df = one_col(spark, [1.0, 5.0, 2.9, None], "double")
     assert column(df, recode.recode_race_detailed("v")) == [

@@ -71,6 +71,12 @@ def test_weighted_profiles_odd_rows(spark):
     assert by[("g", "b")]["r"] is None and by[("g", "c")]["n"] == 1
 
 
+def test_constant_column_has_no_correlation(spark):
+    rows = [("a", 0.1, float(n % 7), 0.3 + n / 10) for n in range(40)]
+    df = spark.createDataFrame(rows, "g string, x double, y double, w double")
+    assert weighted_factor_profiles(df, {"g": ("a",)}, "x", "y", "w").first()["r"] is None
+
+
 def test_unit_weights_give_pearson(spark):
     rng = np.random.default_rng(7)
     x = rng.normal(size=200)

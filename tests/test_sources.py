@@ -26,10 +26,18 @@ def test_csv_round_trip(spark, tmp_path):
 def test_csv_reader_nulls_tokens_only_in_text(spark, tmp_path):
     df = spark.createDataFrame(ROWS, SCHEMA)
     path = write_table(df, str(tmp_path / "t"), fmt="csv")
-    back = {r["id"]: r for r in read_csv(spark, path, df.schema).collect()}
+    back = {r["id"]: r for r in read_csv(spark, path, df.schema, multi_line=True).collect()}
     assert back[4]["note"] is None and back[2]["name"] == " padded " and back[3]["note"] == "two\nlines"
 
 
+def test_csv_reader_finds_columns_by_heading(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("extra,note,id\n9,first,1\n8,NA,2\n")
+    got = read_csv(spark, str(tmp_path / "a.csv"), spark.createDataFrame([], "id long, note string").schema)
+    assert got.columns == ["id", "note"] and sorted(got.collect()) == [(1, "first"), (2, None)]
+    with pytest.raises(Exception, match="absent"):
+        read_csv(spark, str(tmp_path / "a.csv"), spark.createDataFrame([], "absent long").schema).collect()
+
+
 def test_parquet_round_trip(spark, tmp_path):
     df = spark.createDataFrame(ROWS, SCHEMA)
     path = write_table(df, str(tmp_path / "p"), fmt="parquet")
@@ -88,6 +96,11 @@ def test_workbooks(spark, tmp_path):
     assert [r["task_id"] for r in rows] == [1, 2, 3]
     assert rows[0]["task"] == "Sort logs, & file" and rows[1]["task_type"] is None
     assert rows[2]["task"] == "Long " * 50
+    (tmp_path / "d.xlsx").write_bytes(_xlsx(header, [["4.0", "x", None], ["4.5", "y", None]]))
+    typed = read_workbooks(spark, str(tmp_path / "d.xlsx"), got.schema)
+    assert [r["task_id"] for r in typed.where("task = 'x'").collect()] == [4]
+    with pytest.raises(Exception, match="holds a fraction: 4.5"):
+        typed.collect()
     (tmp_path / "bad").mkdir()
     (tmp_path / "bad" / "c.xlsx").write_bytes(_xlsx(["task"], [["x"]]))
     with pytest.raises(Exception, match="task_id"):
