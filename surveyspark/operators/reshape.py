@@ -57,13 +57,6 @@ def pivot_first(df: DataFrame, keys: Sequence[str], column: str, levels: Sequenc
     return wide
 
 
-def first_cells(df: DataFrame, keys: Sequence[str], value: str, order: Sequence[str]) -> DataFrame:
-    """Per key, the value of the row with the smallest ``order`` among non-NULL values."""
-    src = df.dropna(subset=[*keys]).filter(F.col(value).isNotNull())
-    ordering = F.struct(*[F.col(c) for c in order])
-    return src.groupBy(*keys).agg(F.min_by(F.col(value), ordering).alias(value))
-
-
 def attach_scores(tasks: DataFrame, wide: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left equi-join of tasks to scores; unscored tasks keep NULL scores.
 

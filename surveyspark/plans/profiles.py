@@ -242,9 +242,6 @@ def descriptive_report(spark: SparkSession, root: str, out_dir: str | None = Non
     return report
 
 
-FIGURES = ("correlation", "familiar_share", "objective_z_mean", "subjective_z_mean")
-
-
 def figure_tables(spark: SparkSession, root: str) -> DataFrame:
     """The numbers behind the report figures as one tidy table.
 

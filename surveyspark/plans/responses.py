@@ -21,7 +21,13 @@ from surveyspark.functions.recode import (
     recode_immigration,
     recode_race_collapsed,
 )
-from surveyspark.operators.columns import rename_columns, require_columns, select_required
+from surveyspark.operators.columns import (
+    drop_incomplete,
+    keep_levels,
+    rename_columns,
+    require_columns,
+    select_required,
+)
 from surveyspark.operators.weights import (
     WeightingError,
     audit_weights,
@@ -293,10 +299,9 @@ def poststratified_respondents(spark: SparkSession, root: str) -> DataFrame:
 
 def declared_levels(spark: SparkSession, root: str) -> DataFrame:
     """Respondents whose four recoded labels are all declared levels."""
-    df = recoded(load_responses(spark, root))
-    stages = dict(level_filters())
-    cond = stages["race"] & stages["gender"] & stages["education"] & stages["immigration"]
-    return df.filter(cond).select("respondent_id", "race", "gender", "education", "immigration")
+    levels = {"race": STUDY.race_levels, "gender": STUDY.gender_levels,
+              "education": STUDY.education_levels, "immigration": STUDY.immigration_levels}
+    return keep_levels(recoded(load_responses(spark, root)), levels).select("respondent_id", *levels)
 
 
 def coerce_cast(spark: SparkSession, root: str) -> DataFrame:
@@ -316,7 +321,7 @@ def complete_cases(spark: SparkSession, root: str) -> DataFrame:
     """Responses whose coerced ratings and age are all present."""
     df = coerced(load_responses(spark, root)).select("respondent_id", "objective",
                                                      "subjective", "age")
-    return df.dropna(subset=["objective", "subjective", "age"])
+    return drop_incomplete(df, ["objective", "subjective", "age"])
 
 
 def required_columns(spark: SparkSession, root: str) -> DataFrame:

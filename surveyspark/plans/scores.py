@@ -18,7 +18,6 @@ from surveyspark.operators.dedup import first_per_key
 from surveyspark.operators.reshape import (
     attach_scores,
     expand_horizons,
-    first_cells,
     horizon_column,
     pivot_first,
 )
@@ -60,12 +59,6 @@ def attach_task_scores(spark: SparkSession, root: str) -> DataFrame:
         "task_id", "occupation_code", "title", "task", *HORIZON_COLUMNS)
 
 
-def score_cells(spark: SparkSession, root: str) -> DataFrame:
-    """First logged score text per (task_id, task, horizon) cell."""
-    log = read_table(spark, root, TASK_LOG).select("task_id", "task", "horizon", "score", *LOG_ORDER)
-    return first_cells(log, ["task_id", "task", "horizon"], "score", LOG_ORDER)
-
-
 def _scored_tasks(spark: SparkSession, root: str) -> DataFrame:
     """Task rows joined to their first cell scores, numeric where usable, one column per horizon.
 

@@ -8,7 +8,7 @@ loses nor duplicates rows.  Reading the table resolves each respondent to
 the row with the greatest (received_at, submitted_at) across batches,
 which is how a late row replaces an older one: no watermark or state store
 is needed, and the result does not depend on how arrivals are split into
-batches.  ``compact`` folds the batch folders into one snapshot.
+batches.
 """
 
 from __future__ import annotations
@@ -60,9 +60,3 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
         raise FileNotFoundError(f"no committed batch under {table}")
     rows = spark.read.parquet(*[f"{table}/{BATCH_PREFIX}{b:09d}" for b in batches])
     return latest_per_key(rows, ["respondent_id"], list(ORDER))
-
-
-def compact(spark: SparkSession, table: str, snapshot: str) -> DataFrame:
-    """Write the resolved table as one snapshot and return it."""
-    read_ingested(spark, table).write.mode("errorifexists").parquet(snapshot)
-    return spark.read.parquet(snapshot)
