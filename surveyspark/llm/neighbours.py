@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,13 +14,14 @@ from surveyspark.llm.components import connected_components
 from surveyspark.session import new_work_dir
 from surveyspark.sources.tables import materialize
 
-LIST = 12  #: neighbours kept per vector while the graph is refined
+LIST = 12  #: neighbours kept per vector inside its group, and as many outside, while the graph is refined
 FLOOR = 0.7  #: weaker neighbours lead to no link and are dropped
 ORDERS = 6  #: random orders that the first graph is read from
 NEAR = 128  #: vectors on each side that are compared in an order
 CODE_BITS = 24
 AUDITED = 512  #: vectors whose links are searched among all others to measure recall
 CHUNK = 2048  #: vectors compared with each other at once when lists are enlarged
+PAIRS = "a long, b long, cosine double, own boolean"  #: close vectors, and whether they are in one group already
 
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,13 +46,14 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _pairs(a: np.ndarray, b: np.ndarray, cosine: np.ndarray) -> pa.RecordBatch:
+def _pairs(a: np.ndarray, b: np.ndarray, cosine: np.ndarray, own: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.append(a, b), pa.int64()), pa.array(np.append(b, a), pa.int64()),
-                                       pa.array(np.append(cosine, cosine), pa.float64())], names=["a", "b", "cosine"])
+                                       pa.array(np.append(cosine, cosine), pa.float64()), pa.array(np.append(own, own))],
+                                      names=["a", "b", "cosine", "own"])
 
 
 def _first_graph(points: DataFrame, seed: int) -> DataFrame:
-    """Close pairs ``(a, b, cosine)`` among vectors that stand near each other in random orders.
+    """Close pairs ``(a, b, cosine, own)`` among vectors that stand near each other in random orders.
 
     An order sorts the vectors of a space by the sides they take of random planes.
     Tasks read their stretch of it in a sliding window, so a space or a cluster of
@@ -67,46 +70,50 @@ def _first_graph(points: DataFrame, seed: int) -> DataFrame:
                 for n in range(ORDERS):
                     planes = np.random.default_rng((seed, n, int(size))).normal(size=(size, CODE_BITS))
                     code = (x @ planes > 0) @ (1 << np.arange(CODE_BITS)[::-1])
-                    yield pa.RecordBatch.from_arrays([own.column(0), own.column(1), own.column(2), pa.array([n] * len(x), pa.int32()),
-                                                      pa.array(code, pa.int64())], names=["id", "space", "unit", "order", "code"])
+                    yield pa.RecordBatch.from_arrays([*own.columns, pa.array([n] * len(x), pa.int32()), pa.array(code, pa.int64())],
+                                                     names=["id", "space", "unit", "component", "order", "code"])
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: tuple | None = None
         for batch in batches:
-            key = batch.column(1).to_numpy() * ORDERS + batch.column(3).to_numpy()
-            ids = batch.column(0).to_numpy()
+            key = batch.column(1).to_numpy() * ORDERS + batch.column(4).to_numpy()
+            ids, groups = batch.column(0).to_numpy(), batch.column(3).to_numpy()
             for part in np.split(np.arange(key.size), np.flatnonzero(np.diff(key)) + 1):
                 x = _matrix(batch.column(2).take(pa.array(part)))
-                own, skip = ids[part], 0
+                own, group, skip = ids[part], groups[part], 0
                 if held is not None and held[0] == key[part[0]]:
-                    own, x, skip = np.append(held[1], own), np.vstack([held[2], x]), len(held[1])
+                    own, group, x, skip = np.append(held[1], own), np.append(held[2], group), np.vstack([held[3], x]), len(held[1])
                 for start in range(0, len(own), NEAR):
                     stop = min(start + 2 * NEAR, len(own))
                     if stop > skip:
-                        yield _closest(own[start:stop], x[start:stop])
-                held = key[part[0]], own[-NEAR:], x[-NEAR:]
+                        yield _closest(own[start:stop], group[start:stop], x[start:stop])
+                held = key[part[0]], own[-NEAR:], group[-NEAR:], x[-NEAR:]
 
     order = ["space", "order", "code", "id"]
-    return (points.select("id", "space", "unit")
-            .mapInArrow(coded, "id long, space long, unit array<double>, order int, code long")
-            .repartitionByRange(*order).sortWithinPartitions(*order).select("id", "space", "unit", "order")
-            .mapInArrow(near, "a long, b long, cosine double"))
+    return (points.select("id", "space", "unit", "component")
+            .mapInArrow(coded, "id long, space long, unit array<double>, component long, order int, code long")
+            .repartitionByRange(*order).sortWithinPartitions(*order).select("id", "space", "unit", "component", "order")
+            .mapInArrow(near, PAIRS))
 
 
-def _closest(ids: np.ndarray, x: np.ndarray) -> pa.RecordBatch:
-    """The ``LIST`` closest others of each vector, if at least ``FLOOR`` close."""
+def _closest(ids: np.ndarray, group: np.ndarray, x: np.ndarray) -> pa.RecordBatch:
+    """The ``LIST`` closest others of each vector inside its group and outside, if at least ``FLOOR`` close."""
     cosine = x @ x.T
     np.fill_diagonal(cosine, -1)
-    if len(ids) > LIST:
-        cosine[cosine < np.partition(cosine, -LIST, axis=1)[:, [-LIST]]] = -1
-    a, b = np.nonzero(cosine >= FLOOR)
-    return _pairs(ids[a], ids[b], cosine[a, b])
+    own = group[:, None] == group
+    kept = np.zeros(own.shape, bool)
+    for side in (own, ~own):
+        near = np.where(side, cosine, -1)
+        least = np.partition(near, -LIST, axis=1)[:, [-LIST]] if len(ids) > LIST else FLOOR
+        kept |= near >= np.maximum(least, FLOOR)
+    a, b = np.nonzero(kept)
+    return _pairs(ids[a], ids[b], cosine[a, b], own[a, b])
 
 
 def _shortened(pairs: DataFrame) -> DataFrame:
-    """The ``LIST`` closest neighbours of each vector."""
-    rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("cosine"), "b"))
-    pairs = pairs.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
+    """The ``LIST`` closest neighbours of each vector inside its group, and as many outside."""
+    rank = F.row_number().over(Window.partitionBy("a", "own").orderBy(F.desc("cosine"), "b"))
+    pairs = pairs.groupBy("a", "b", "own").agg(F.max("cosine").alias("cosine"))
     return pairs.withColumn("rank", rank).where(F.col("rank") <= LIST).drop("rank")
 
 
@@ -115,15 +122,30 @@ def _refined(graph: DataFrame, points: DataFrame) -> DataFrame:
 
     def introduce(group: pa.Table) -> pa.Table:
         batch = group.combine_chunks().to_batches()[0]
-        return pa.Table.from_batches([_closest(batch.column(1).to_numpy(), _matrix(batch.column(2)))])
+        return pa.Table.from_batches([_closest(batch.column(1).to_numpy(), batch.column(2).to_numpy(), _matrix(batch.column(3)))])
 
-    known = graph.join(points.select(F.col("id").alias("b"), "unit"), "b").select("a", "b", "unit")
-    found = known.groupBy("a").applyInArrow(introduce, "a long, b long, cosine double")
-    return _shortened(graph.unionByName(found))
+    known = graph.join(points.select(F.col("id").alias("b"), "component", "unit"), "b").select("a", "b", "component", "unit")
+    return _shortened(graph.unionByName(known.groupBy("a").applyInArrow(introduce, PAIRS)))
 
 
-def _missed(points: DataFrame, groups: DataFrame, threshold: float, seed: int) -> float:
-    """Share of the links of ``AUDITED`` vectors, searched among all, whose ends are in different groups."""
+def _ends(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """``links`` with the groups ``ga`` and ``gb`` of their ends; a vector without links is its own group."""
+    for end in "ab":
+        links = links.join(groups.toDF(end, f"g{end}"), end, "left").withColumn(f"g{end}", F.coalesce(f"g{end}", end))
+    return links
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after those that ``links`` (a, b) connect have become one."""
+    every = links.select("a", "b").unionByName(groups.toDF("a", "b"))
+    return materialize(connected_components(every), new_work_dir(groups.sparkSession, "graph"))
+
+
+def _missed(points: DataFrame, groups: DataFrame, threshold: float, seed: int) -> tuple[float, DataFrame]:
+    """Searches ``AUDITED`` vectors among all others for links between different groups.
+
+    Returns their share of all links found, and the pairs of groups ``(a, b)`` that they connect.
+    """
     asked = points.orderBy(F.xxhash64("id", F.lit(seed))).limit(AUDITED).select("id", "space", "unit").toPandas()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,10 +161,9 @@ def _missed(points: DataFrame, groups: DataFrame, threshold: float, seed: int) -
                                                      names=["a", "b"])
 
     links = points.select("id", "space", "unit").mapInArrow(search, "a long, b long").where("a <> b")
-    named = groups.select(F.col("node").alias("a"), F.col("component").alias("ga"))
-    other = groups.select(F.col("node").alias("b"), F.col("component").alias("gb"))
-    apart = F.when(F.col("ga") == F.col("gb"), 0.0).otherwise(1.0)
-    return links.join(named, "a", "left").join(other, "b", "left").agg(F.avg(apart)).first()[0] or 0.0
+    found = materialize(_ends(links, groups).groupBy("ga", "gb").count().toDF("a", "b", "n"), new_work_dir(points.sparkSession, "graph"))
+    apart = F.when(F.col("a") == F.col("b"), 0).otherwise(F.col("n"))
+    return found.agg(F.sum(apart) / F.sum("n")).first()[0] or 0.0, found.where("a <> b")
 
 
 def _enlarged(graph: DataFrame, groups: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
@@ -182,9 +203,12 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = 0.93, recall: fl
 
     Only vectors with equal labels and lengths are compared; equal vectors enter
     the search once.  A first graph comes from random orders; then neighbours of
-    neighbours are compared until that adds no link.  An audit searches a few
-    hundred vectors among all others, and while more than ``1 - recall`` of their
-    links are missed, another graph is added (at most ``max_graphs``).  ``n_links``
+    neighbours are compared until that adds no link.  Linked vectors become a group,
+    and the search is repeated for neighbours outside the groups until it joins no
+    more of them, so very close neighbours never hide looser links.  An audit
+    searches a few hundred vectors among all others and joins the groups it finds
+    linked.  While more than ``1 - recall`` of their links were missed, the search
+    goes on, up to ``max_graphs`` times; a warning tells if that was not enough.  ``n_links``
     counts other rows linked directly and ``component_id`` is the smallest id
     reachable.  A row with a null label, or a vector that is null, zero or not
     finite, has no link and its own id.
@@ -200,19 +224,33 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = 0.93, recall: fl
     points = materialize(valid.groupBy("space", "unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")),
                          new_work_dir(spark, "vectors"))
 
-    graph = None
+    graph, orders = None, 0
+    groups = spark.createDataFrame([], "node long, component long")
     for attempt in range(max_graphs):
-        first = _first_graph(points, attempt)
-        graph = materialize(_shortened(first if graph is None else graph.unionByName(first)), new_work_dir(spark, "graph"))
-        links = graph.where(F.col("cosine") >= threshold).count()
         while True:
-            graph = materialize(_refined(graph, points), new_work_dir(spark, "graph"))
-            before, links = links, graph.where(F.col("cosine") >= threshold).count()
-            if links <= before * 1.001:
+            placed = (points.join(groups, points["id"] == groups["node"], "left")
+                      .select("id", "space", "unit", F.coalesce("component", "id").alias("component")))
+            first = _first_graph(placed, orders)
+            if graph is not None:
+                first = first.unionByName(_ends(graph, groups).select("a", "b", "cosine", (F.col("ga") == F.col("gb")).alias("own")))
+            graph, orders = materialize(_shortened(first), new_work_dir(spark, "graph")), orders + 1
+            joining = (F.col("cosine") >= threshold) & ~F.col("own")
+            links = graph.where(joining).count()
+            while True:
+                graph = materialize(_refined(graph, placed), new_work_dir(spark, "graph"))
+                before, links = links, graph.where(joining).count()
+                if links <= before * 1.001:
+                    break
+            if not links:
                 break
-        groups = materialize(connected_components(graph.where(F.col("cosine") >= threshold)), new_work_dir(spark, "graph"))
-        if _missed(points, groups, threshold, attempt) <= 1 - recall:
+            groups = _merged(groups, graph.where(joining))
+        missed, joined = _missed(points, groups, threshold, attempt)
+        if missed:
+            groups = _merged(groups, joined)
+        if missed <= 1 - recall:
             break
+    else:
+        warnings.warn(f"{missed:.1%} of the links of sampled vectors were missed by the last search; raise max_graphs", stacklevel=2)
 
     found = (points.join(_enlarged(graph, groups, points, threshold), "id", "left")
              .join(groups.withColumnRenamed("node", "id"), "id", "left")
