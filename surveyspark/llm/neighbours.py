@@ -20,7 +20,7 @@ ORDERS = 6  #: random orders that the first graph is read from
 NEAR = 128  #: vectors on each side that are compared in an order
 CODE_BITS = 24
 AUDITED = 512  #: vectors whose links are searched among all others to measure recall
-CHUNK = 2048  #: vectors compared with each other at once when lists are enlarged
+CHUNK = 2048  #: vectors compared with each other at once when links are counted
 PAIRS = "a long, b long, cosine double, own boolean"  #: close vectors, and whether they are in one group already
 
 
@@ -145,6 +145,7 @@ def _missed(points: DataFrame, groups: DataFrame, threshold: float, seed: int) -
     """Searches ``AUDITED`` vectors among all others for links between different groups.
 
     Returns their share of all links found, and the pairs of groups ``(a, b)`` that they connect.
+    Links inside a group are all counted later, so these are the only ones that can be missed.
     """
     asked = points.orderBy(F.xxhash64("id", F.lit(seed))).limit(AUDITED).select("id", "space", "unit").toPandas()
 
@@ -166,35 +167,37 @@ def _missed(points: DataFrame, groups: DataFrame, threshold: float, seed: int) -
     return found.agg(F.sum(apart) / F.sum("n")).first()[0] or 0.0, found.where("a <> b")
 
 
-def _enlarged(graph: DataFrame, groups: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
-    """``(id, links)``: copies linked to each vector.
+def _counted(groups: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
+    """``(id, links)``: copies linked to each vector that has links.
 
-    A list that is full of links may have left some out.  Such a vector is compared
-    with its whole group, block by block, and its links are counted, not listed.
+    Every vector is compared with its whole group, so no link depends on the
+    neighbour lists.  Large groups are compared block by block, small ones share a task.
     """
-    links = graph.where(F.col("cosine") >= threshold).join(points.select(F.col("id").alias("b"), "copies"), "b")
-    counts = links.groupBy("a").agg(F.count("*").alias("n"), F.sum("copies").alias("links"))
-    full = counts.where(F.col("n") >= LIST).select(F.col("a").alias("id"))
-    member = groups.join(points, groups["node"] == points["id"]).select("component", "id", "copies", "unit")
-    sizes = member.groupBy("component").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
-    member = member.join(sizes, "component").withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks").cast("int"))
+    bins = max(1, groups.count() // CHUNK)
+    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
+    shared = F.when(F.col("chunks") > 1, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(bins)))
+    member = (groups.join(sizes, "component").join(points, F.col("node") == F.col("id"))
+              .select("component", "id", "copies", "unit", "chunks", shared.alias("bin"),
+                      F.pmod(F.xxhash64("id"), "chunks").cast("int").alias("chunk")))
     every = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    asking = member.join(full, "id").select("component", "id", "unit", F.col("chunk").alias("i"), every.alias("j"))
-    asked = (member.select("component", "copies", "unit", "chunk", every.alias("i"))
-             .toDF("component", "copies", "unit", "j", "i"))  # new columns, as both sides stem from one table
+    keys, columns = ["chunks", "bin", "i", "j"], ["component", "id", "copies", "unit", "chunks", "bin"]
+    asking = member.select(*columns, F.col("chunk").alias("i"), every.alias("j"))
+    asked = member.select(*columns, F.col("chunk"), every).toDF(*columns, "j", "i")  # new columns, as both sides stem from one table
 
     def count(ours: pa.Table, theirs: pa.Table) -> pa.Table:
-        ids = ours.column("id").to_numpy()
-        if not ours.num_rows or not theirs.num_rows:
-            return pa.table({"id": pa.array([], pa.int64()), "links": pa.array([], pa.int64())})
-        x, y = (_matrix(t.column("unit").combine_chunks()) for t in (ours, theirs))
-        return pa.table({"id": ids, "links": (x @ y.T >= threshold).astype(np.int64) @ theirs.column("copies").to_numpy()})
+        ours, theirs = (t.sort_by("component").combine_chunks() for t in (ours, theirs))
+        ids, links = ours.column("id").to_numpy(), np.zeros(ours.num_rows, np.int64)
+        group, other = (t.column("component").to_numpy() for t in (ours, theirs))
+        for name in np.intersect1d(group, other):
+            (a, b), (c, d) = (np.searchsorted(g, [name, name + 1]) for g in (group, other))
+            mine, whole = ours.slice(a, b - a), theirs.slice(c, d - c)
+            x, y = (_matrix(t.column("unit").combine_chunks()) for t in (mine, whole))
+            near = (x @ y.T >= threshold) & (ids[a:b, None] != whole.column("id").to_numpy())
+            links[a:b] = near.astype(np.int64) @ whole.column("copies").to_numpy()
+        return pa.table({"id": ids, "links": links})
 
-    keys = ["component", "i", "j"]
-    whole = (asking.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(count, "id long, links long")
-             .groupBy("id").agg(F.sum("links").alias("links")))
-    own = whole.join(points.select("id", "copies"), "id").select("id", (F.col("links") - F.col("copies")).alias("links"))
-    return counts.where(F.col("n") < LIST).select(F.col("a").alias("id"), "links").unionByName(own)
+    return (asking.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(count, "id long, links long")
+            .groupBy("id").agg(F.sum("links").alias("links")))
 
 
 def near_duplicate_vectors(table: DataFrame, threshold: float = 0.93, recall: float = 0.98, id_col: str = "vec_id",
@@ -239,7 +242,7 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = 0.93, recall: fl
             while True:
                 graph = materialize(_refined(graph, placed), new_work_dir(spark, "graph"))
                 before, links = links, graph.where(joining).count()
-                if links <= before * 1.001:
+                if links <= before:
                     break
             if not links:
                 break
@@ -252,7 +255,7 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = 0.93, recall: fl
     else:
         warnings.warn(f"{missed:.1%} of the links of sampled vectors were missed by the last search; raise max_graphs", stacklevel=2)
 
-    found = (points.join(_enlarged(graph, groups, points, threshold), "id", "left")
+    found = (points.join(_counted(groups, points, threshold), "id", "left")
              .join(groups.withColumnRenamed("node", "id"), "id", "left")
              .select("space", "unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("component", "id").alias("component_id")))
