@@ -18,6 +18,7 @@ SEED = 42
 BLOCK = 1 << 16
 SEGMENTS = 4
 SEGMENT_BITS = 16
+PART = 4096  #: fingerprints of one key that a task compares with the others at once
 
 
 def fingerprint(text: str | None, words: int = 3) -> int:
@@ -71,8 +72,9 @@ def fingerprint_groups(classes: DataFrame, max_bits: int = 3) -> DataFrame:
 
     A text with thousands of slightly changed versions gives a key with thousands
     of fingerprints.  So each key first links its members to its most copied
-    fingerprint alone, and only pairs that this leaves in different groups are
-    then made.  Every link still joins its two groups.
+    fingerprint alone.  Then only fingerprints outside a key's largest group are
+    compared with the others, as every link between two groups has such an end.
+    Every link still joins its two groups.
     """
     if not 1 <= max_bits <= 3:
         raise ValueError("the segments admit distances of 1 to 3 bits")
@@ -86,15 +88,28 @@ def fingerprint_groups(classes: DataFrame, max_bits: int = 3) -> DataFrame:
     first = connected_components(stars)
     grouped = materialize(_named(classes, first), new_work_dir(spark, "groups"))
 
-    keyed = grouped.select("component_id", "fingerprint", keys.alias("key"))
-    a = keyed.select("key", F.col("component_id").alias("a"), F.col("fingerprint").alias("fa"))
-    b = keyed.select("key", F.col("component_id").alias("b"), F.col("fingerprint").alias("fb"))
-    rest = connected_components(a.join(b, "key").where((F.col("a") < F.col("b"))
-                                                       & _near(F.col("fa"), F.col("fb"), max_bits)))
+    pairs = _between_groups(grouped.select("component_id", "fingerprint", keys.alias("key")))
+    rest = connected_components(pairs.where((F.col("a") != F.col("b")) & _near(F.col("fa"), F.col("fb"), max_bits)))
     return (grouped.join(rest, grouped["component_id"] == rest["node"], "left")
             .select("id", "fingerprint", F.coalesce("component", "component_id").alias("component_id")))
 
 
+def _between_groups(keyed: DataFrame) -> DataFrame:
+    """``(a, fa, b, fb)``: under each key, the fingerprints outside its largest group with all others.
+
+    A key with one group gives no pair, and a large key is dealt out in parts.
+    """
+    sizes = keyed.groupBy("key", "component_id").agg(F.count("*").alias("n"))
+    mixed = (sizes.groupBy("key").agg(F.max(F.struct("n", "component_id")).alias("top"), F.sum("n").alias("n"), F.count("*").alias("groups"))
+             .where("groups > 1").select("key", F.col("top.component_id").alias("largest"), F.ceil(F.col("n") / PART).cast("int").alias("parts")))
+    keyed = materialize(keyed.join(mixed, "key"), new_work_dir(keyed.sparkSession, "keys"))
+    a = keyed.where("component_id <> largest").select(
+        "key", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("component_id").alias("a"), F.col("fingerprint").alias("fa"))
+    b = keyed.select("key", F.pmod(F.xxhash64("fingerprint"), "parts").cast("int").alias("part"),
+                     F.col("component_id").alias("b"), F.col("fingerprint").alias("fb"))
+    return a.join(b, ["key", "part"]).select("a", "fa", "b", "fb")
+
+
 def _named(classes: DataFrame, found: DataFrame) -> DataFrame:
     return (classes.join(found, classes["id"] == found["node"], "left")
             .select("id", "fingerprint", F.coalesce("component", "id").alias("component_id")))
