@@ -115,8 +115,8 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     """Fits the field on rows with a language; rows without one or without text are skipped.
 
     The lexicon counts the words of all rows in Spark.  Affix and n-gram weights
-    and transitions are learned from a stretch of about ``sample_rows`` rows, chosen by a
-    hash of their text.  Stretches of different languages are joined into chains,
+    and transitions are learned from a stretch of about ``sample_rows`` distinct texts,
+    chosen by a hash, however often each occurs.  Stretches of different languages are joined into chains,
     so the transitions have seen texts that switch.
     """
     rows = labelled.select(labelled[lang_col].alias("lang"), labelled[text_col].alias("text")).where(
@@ -127,9 +127,10 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     if k < 2:
         return model
     place = F.xxhash64("text", F.lit(seed))
-    sample = about(rows, F.col("text"), sample_rows).select("lang", place.alias("h"), F.substring(
+    stretches = rows.select("lang", place.alias("h"), F.substring(
         "text", (F.pmod(place, F.greatest(F.char_length("text") - SAMPLE_CHARS, F.lit(1))) + 1).cast("int"),
-        F.lit(SAMPLE_CHARS)).alias("text")).toPandas().sort_values(["h", "lang"])
+        F.lit(SAMPLE_CHARS)).alias("text")).groupBy("lang", "h").agg(F.min("text").alias("text"))
+    sample = about(stretches, F.col("h"), sample_rows).toPandas().sort_values(["h", "lang"])
 
     words = Words([t.lower().encode("utf-8", "replace") for t in sample["text"]], LETTERS)
     label = sample["lang"].map({l: n for n, l in enumerate(languages)}).to_numpy()[words.row]
