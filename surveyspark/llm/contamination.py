@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -17,21 +18,33 @@ WINDOW = 13
 MIN_EQUAL = 11
 #: Benchmark seeds broadcast at once (about 100 MB); more seeds take more passes over the documents.
 SEEDS_PER_PASS = 1_000_000
+#: Scripts written without spaces; each of their letters counts as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def words_of(text: Column) -> Column:
-    """Lower-cased runs of letters and digits."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    """Lower-cased runs of letters and digits, and single letters of scripts without spaces."""
+    gaps, text = r"[^\p{L}\p{N}]+", F.lower(text)
+    letters = F.split(text, f"{gaps}|(?<={UNSPACED})|(?={UNSPACED})")  # slow, so only for texts that need it
+    return F.array_remove(F.when(text.rlike(UNSPACED), letters).otherwise(F.split(text, gaps)), "")
 
 
-def _seeds(table: DataFrame) -> DataFrame:
-    """One row per word position ``at`` and spaced seed of the ``words`` column, with its hash ``key``."""
+def _run(words: Column) -> Column:
+    return F.xxhash64(F.lit(len(MASKS)), words)
+
+
+def _seeds(table: DataFrame, runs: Sequence[int] = ()) -> DataFrame:
+    """One row per word position ``at`` and spaced seed of the ``words`` column, with its hash ``key``.
+
+    ``runs`` adds the hashes of all runs of those numbers of words, also of short texts.
+    """
     last = F.size("words") - 1
-    placed = (table.where(F.size("words") >= WINDOW)
+    placed = (table.where(F.size("words") >= min([WINDOW, *runs]))
               .withColumn("at", F.explode(F.sequence(F.lit(0), last))))
-    keys = [F.when(F.col("at") + mask[-1] <= last,
+    keys = [F.when((F.size("words") >= WINDOW) & (F.col("at") + mask[-1] <= last),
                    F.xxhash64(F.lit(n), *[F.get("words", F.col("at") + o) for o in mask]))
             for n, mask in enumerate(MASKS)]
+    keys += [F.when(F.col("at") + n - 1 <= last, _run(F.slice("words", F.col("at") + 1, n))) for n in runs]
     return placed.withColumn("key", F.explode(F.array(*keys))).where("key is not null")
 
 
@@ -46,8 +59,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     There is one row per document text and item: the most equal words of a window
     and the word index of the first counted hit.
 
-    Texts of fewer than ``WINDOW`` words, null and empty ones included, never
-    match.  Repeated benchmark rows count once.  ``text_key`` (a hash of the text)
+    An item of fewer than ``WINDOW`` words counts where a document holds all of
+    them in a row; other items never match a document that short.  Null texts and
+    texts without words never match.  Repeated benchmark rows count once.  ``text_key`` (a hash of the text)
     tells apart rows that share an id.  The benchmark's seeds are broadcast in
     passes of a bounded size, so the document side is never shuffled.
     """
@@ -55,12 +69,15 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     items = (benchmark.select(benchmark[item_col].alias("item_id"), words_of(benchmark[item_text_col]).alias("words"))
              .distinct().withColumn("item_key", F.xxhash64("item_id", "words")))
     items = materialize(items, new_work_dir(spark, "benchmark"))
-    seeds = materialize(_seeds(items).select("key", "item_key", F.col("at").alias("item_at")),
+    short = items.where(F.size("words").between(1, WINDOW - 1))
+    runs = sorted(r["n"] for r in short.select(F.size("words").alias("n")).distinct().collect())
+    seeds = materialize(_seeds(items).select("key", "item_key", F.col("at").alias("item_at"))
+                        .unionByName(short.select(_run(F.col("words")).alias("key"), "item_key", F.lit(0).alias("item_at"))),
                         new_work_dir(spark, "benchmark"))
     passes = max(1, math.ceil(seeds.count() / seeds_per_pass))
 
     placed = _seeds(docs.select(docs[id_col].alias("doc_id"), F.xxhash64(docs[text_col]).alias("text_key"),
-                                words_of(docs[text_col]).alias("words")))
+                                words_of(docs[text_col]).alias("words")), runs)
     before = F.least("at", "item_at", F.lit(WINDOW - 1))
     hits = []
     for n in range(passes):
@@ -70,7 +87,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
             F.slice("words", F.col("at") - before + 1, before + WINDOW).alias("near")))
     found = reduce(DataFrame.unionByName, hits).join(items, "item_key")
     return (found.withColumn("equal_words", _most_equal(F.col("near"), F.slice("words", F.col("item_from") + 1, F.size("near"))))
-            .where(F.col("equal_words") >= MIN_EQUAL)
+            .where(F.col("equal_words") >= F.when(F.size("words") < WINDOW, F.size("words")).otherwise(MIN_EQUAL))
             .groupBy("doc_id", "text_key", "item_id")
             .agg(F.max("equal_words").alias("equal_words"), F.min("at").alias("first_word")))
 
