@@ -5,7 +5,8 @@ client per partition).  A scorer is called as
 ``scorer(system, user, attempt=k, context=c)`` and returns the reply text,
 or None for no reply.  A reply without the score marker is asked again,
 up to ``max_attempts`` times, and so is a call that raises an error, which
-never fails the job.  The last reply, the number of attempts and a status are
+never fails the job; after errors the scorer rests before the next attempt,
+each time twice as long, so that a short outage uses up few attempts.  The last reply, the number of attempts and a status are
 recorded: scored, exhausted, or failed if the last call raised.  The score is
 extracted afterwards by a Spark expression.
 
@@ -16,6 +17,7 @@ Requests travel to Python workers in Arrow batches through
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Callable, Sequence
 
 import pandas as pd
@@ -29,6 +31,9 @@ from surveyspark.functions.text import extract_score
 # Spark expression that extracts the score.
 _MARKER = re.compile(r"score:", re.IGNORECASE | re.ASCII)
 
+# Seconds that a scorer rests after a first failed attempt, and at most.
+FIRST_PAUSE, LONGEST_PAUSE = 0.5, 60.0
+
 ScorerFactory = Callable[[], Callable[..., "str | None"]]
 
 
@@ -38,7 +43,8 @@ def _has_marker(reply) -> bool:
 
 def score_rows(requests: DataFrame, scorer_factory: ScorerFactory, keys: Sequence[str],
                max_attempts: int = 10, context: str | None = None,
-               partitions: int | None = None, carry: Sequence[str] = ()) -> DataFrame:
+               partitions: int | None = None, carry: Sequence[str] = (),
+               pause: float = FIRST_PAUSE) -> DataFrame:
     """Ask the scorer once per request and again while the reply lacks a marker.
 
     ``requests`` holds the key columns, ``system`` and ``user`` (and the
@@ -46,6 +52,8 @@ def score_rows(requests: DataFrame, scorer_factory: ScorerFactory, keys: Sequenc
     sets how many scorers run at once (the session's parallelism if not
     given); requests are hash-partitioned on
     their keys, so the same request always lands in the same partition.
+    ``pause`` is the rest in seconds after the first attempt that raised
+    errors; it doubles with each further one, up to ``LONGEST_PAUSE``.
     Output: keys, the ``carry`` columns, ``reply``, ``attempts``,
     ``status`` and ``score``.
     """
@@ -68,12 +76,16 @@ def score_rows(requests: DataFrame, scorer_factory: ScorerFactory, keys: Sequenc
             replies: list = [None] * n
             attempts = [0] * n
             status = ["exhausted"] * n
+            rest = pause
             systems, users = pdf["system"].tolist(), pdf["user"].tolist()
             ctx = pdf[context].tolist() if context else [None] * n
             for attempt in range(1, max_attempts + 1):
                 pending = [i for i in range(n) if status[i] != "scored"]
                 if not pending:
                     break
+                if "failed" in status:
+                    time.sleep(min(rest, LONGEST_PAUSE))
+                    rest *= 2
                 for i in pending:
                     attempts[i] = attempt
                     try:

@@ -12,6 +12,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from surveyspark import presets
 from surveyspark.functions.casts import cast_coerce, null_sentinel
@@ -28,6 +29,7 @@ from surveyspark.operators.columns import (
     require_columns,
     select_required,
 )
+from surveyspark.operators.raking import rake
 from surveyspark.operators.weights import (
     WeightingError,
     audit_weights,
@@ -38,9 +40,11 @@ from surveyspark.operators.weights import (
     weight_column,
 )
 from surveyspark.session import new_work_dir
+from surveyspark.sources.csv import read_csv
 from surveyspark.sources.tables import materialize, read_table
 
 RESPONSES = "survey_responses"
+PROFILES = "survey_profiles"
 TARGETS = "population_targets"
 
 # Columns the regression survey must have, in the order they are projected.
@@ -216,16 +220,40 @@ def prepare_sample(responses: DataFrame, preset: SamplePreset = STUDY, columns:
     return sample.select(*SAMPLE_COLUMNS, *carry)
 
 
+def with_population_targets(targets: DataFrame, preset: SamplePreset = STUDY) -> SamplePreset:
+    """``preset`` with the race shares of a population targets table."""
+    return replace(preset, targets=declared_targets(target_shares(targets, "race"), preset.race_levels))
+
+
 def study_sample(spark: SparkSession, root: str, carry: Sequence[str] = (), preset: SamplePreset = STUDY,
                  targets_from_data: bool = True) -> DataFrame:
     """The analytic sample of a data folder's responses, weighted to its population targets."""
     if targets_from_data:
-        shares = target_shares(read_table(spark, root, TARGETS), "race")
-        preset = replace(preset, targets=declared_targets(shares, preset.race_levels))
+        preset = with_population_targets(read_table(spark, root, TARGETS), preset)
     responses = load_responses(spark, root)
     return prepare_sample(with_input_order(responses) if set(INPUT_ORDER) & set(carry) else responses, preset, carry=carry)
 
 
+# Types that the cleaning steps expect of each column; ratings and answers stay text.
+RESPONSE_TYPES = {"respondent_id": LongType(), "race": DoubleType(), "education": DoubleType()}
+
+
+def sample_from_csv(spark: SparkSession, path: str, headings: Mapping[str, str] | None = None,
+                    carry: Sequence[str] = (), preset: SamplePreset = STUDY, out_path: str | None = None) -> DataFrame:
+    """The analytic sample of a raw CSV export, written as a table.
+
+    ``headings`` maps the export's headings to the declared names and ``carry`` names
+    further columns to keep as text.  Columns are matched by heading in every file, so
+    their order and extra columns may differ between files.  Fails if a file lacks a
+    required column, if no row survives the filters or if a target level has no rows.
+    """
+    names = ["respondent_id", *REQUIRED_COLUMNS, *carry]
+    schema = StructType([StructField(c, RESPONSE_TYPES.get(c, StringType())) for c in names])
+    responses = read_csv(spark, path, schema, multi_line=True, headings=headings)
+    sample = prepare_sample(responses, preset, carry=carry)
+    return materialize(sample, out_path or new_work_dir(spark, "analytic_sample"))
+
+
 def build_sample(spark: SparkSession, root: str, preset: SamplePreset | None = None,
                  out_path: str | None = None, targets_from_data: bool = True) -> DataFrame:
     """``study_sample`` written as a table and read back."""
@@ -297,6 +325,22 @@ def poststratified_respondents(spark: SparkSession, root: str) -> DataFrame:
     return poststratify(df, "race", targets).select("respondent_id", "race", "weight")
 
 
+def raked_weights(spark: SparkSession, root: str) -> DataFrame:
+    """The analytic sample weighted to its race, gender and education targets at once.
+
+    Race shares are the population targets; gender and education shares are those of
+    the descriptive survey's respondents with an answer.
+    """
+    shares = target_shares(read_table(spark, root, TARGETS), "race")
+    targets = {"race": declared_targets(shares, STUDY.race_levels)}
+    people = read_table(spark, root, PROFILES).select(
+        recode_gender("gender").alias("gender"), recode_education("education").alias("education"))
+    counts = people.groupingSets([["gender"], ["education"]], "gender", "education").count().collect()
+    for column in ("gender", "education"):
+        targets[column] = {r[column]: float(r["count"]) for r in counts if r[column] is not None}
+    return rake(study_sample(spark, root), targets).select("respondent_id", "race", "gender", "education", "weight")
+
+
 def declared_levels(spark: SparkSession, root: str) -> DataFrame:
     """Respondents whose four recoded labels are all declared levels."""
     levels = {"race": STUDY.race_levels, "gender": STUDY.gender_levels,

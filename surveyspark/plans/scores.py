@@ -22,6 +22,7 @@ from surveyspark.operators.reshape import (
     pivot_first,
 )
 from surveyspark.operators.ordering import preview
+from surveyspark.operators.stats import correlation_aggs, correlation_columns
 from surveyspark.session import new_work_dir
 from surveyspark.sources.tables import materialize, read_table, write_table
 
@@ -59,18 +60,21 @@ def attach_task_scores(spark: SparkSession, root: str) -> DataFrame:
         "task_id", "occupation_code", "title", "task", *HORIZON_COLUMNS)
 
 
-def _scored_tasks(spark: SparkSession, root: str) -> DataFrame:
+def scored_tasks(tasks: DataFrame, log: DataFrame) -> DataFrame:
     """Task rows joined to their first cell scores, numeric where usable, one column per horizon.
 
     The first score of each cell is picked and pivoted per (task_id, task)
     in one aggregate (one shuffle), so the join is one-to-one on task_id
     and the exact task text; numbers are parsed after the pick.
     """
-    log = read_table(spark, root, TASK_LOG).select("task_id", "task", "horizon", "score", *LOG_ORDER)
+    log = log.select("task_id", "task", "horizon", "score", *LOG_ORDER)
     per_task = wide_scores(log, drop_empty=False).select(
         "task_id", "task", *[cast_coerce(c).alias(c) for c in HORIZON_COLUMNS])
-    tasks = read_table(spark, root, TASKS).select("task_id", "occupation_code", "title", "task")
-    return tasks.join(per_task, ["task_id", "task"], "left")
+    return tasks.select("task_id", "occupation_code", "title", "task").join(per_task, ["task_id", "task"], "left")
+
+
+def _scored_tasks(spark: SparkSession, root: str) -> DataFrame:
+    return scored_tasks(read_table(spark, root, TASKS), read_table(spark, root, TASK_LOG))
 
 
 def objective_scores(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -206,3 +210,38 @@ def occupation_familiarity_correlation(spark: SparkSession, root: str) -> DataFr
                        & ~F.isnan("familiarity") & ~F.isnan("objective"))
     return group_correlation(long, ["horizon_order", "horizon"], "familiarity", "objective").select(
         "horizon_order", "horizon", "n", "r", "se", "lower", "upper")
+
+
+def score_rerun_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How far each scoring run agrees with the scores in use, per horizon."""
+    return rerun_agreement(read_table(spark, root, TASK_LOG))
+
+
+def rerun_agreement(log: DataFrame) -> DataFrame:
+    """Per horizon and run: how the run's scores compare with the ones in use for the same cells.
+
+    A cell is a task id, its exact text and a horizon.  Its first logged score is in
+    use; every other run that logged the cell gives one pair, with that run's first
+    score.  Pairs of two numbers are compared: share of equal numbers, mean and mean
+    absolute difference (run minus in use) and Pearson's r.  The log is first reduced
+    to one row per cell and run, so a cell logged very often weighs no more than others.
+    """
+    cell = ["task_id", "task", "horizon"]
+    by_run = (log.where("task_id is not null").groupBy(*cell, "run_id")
+              .agg(F.min(F.struct(*LOG_ORDER, "score")).alias("first")))
+    per_cell = by_run.groupBy(*cell).agg(F.min(F.struct("first", "run_id")).alias("used"),
+                                         F.collect_set(F.struct("run_id", "first.score")).alias("runs"))
+    pairs = (per_cell.where(F.size("runs") > 1).select("horizon", "used", F.explode("runs").alias("run"))
+             .where(~F.col("run.run_id").eqNullSafe(F.col("used.run_id"))))
+    pairs = pairs.select("horizon", F.col("run.run_id").alias("run_id"), cast_coerce(F.col("used.first.score")).alias("used"),
+                         cast_coerce(F.col("run.score")).alias("rerun"))
+    both = F.col("used").isNotNull() & F.col("rerun").isNotNull()
+    gap = F.col("rerun") - F.col("used")
+    found = pairs.groupBy("horizon", "run_id").agg(
+        *correlation_aggs("used", "rerun", pairwise=True), F.avg(F.when(both, (gap == 0).cast("double"))).alias("agreement"),
+        F.avg(gap).alias("mean_difference"), F.avg(F.abs(gap)).alias("mean_abs_difference"),
+        F.min(F.when(both, F.col("used"))).alias("u0"), F.max(F.when(both, F.col("used"))).alias("u1"),
+        F.min(F.when(both, F.col("rerun"))).alias("r0"), F.max(F.when(both, F.col("rerun"))).alias("r1"))
+    r = F.when((F.col("u0") < F.col("u1")) & (F.col("r0") < F.col("r1")), correlation_columns(pairwise=True)["r"])
+    return found.select("horizon", "run_id", F.col("n").alias("pairs"), F.col("__pairs").alias("compared"),
+                        "agreement", "mean_difference", "mean_abs_difference", r.alias("r"))

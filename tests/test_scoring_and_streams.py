@@ -1,12 +1,16 @@
 """Scoring with stub scorers, resumes, score-cell merges and streaming ingest."""
 
 import datetime as dt
+import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from surveyspark.operators.scoring import score_rows
 from surveyspark.plans import cells
-from surveyspark.plans.scoring import score_tasks
+from surveyspark.plans.scores import rerun_agreement
+from surveyspark.plans.scoring import refresh_objective_scores, score_in_batches, score_tasks
 from surveyspark.streaming.correlation import run_race_correlation
 from surveyspark.streaming.ingest import ingest_responses, read_ingested
 
@@ -30,7 +34,7 @@ def second_try_factory():
 def test_resume_scores_only_missing_cells(spark, tmp_path):
     tasks = spark.createDataFrame([(i, f"task {i}") for i in range(1, 21)], "task_id long, task string")
     log = str(tmp_path / "log")
-    full = score_tasks(spark, tasks, second_try_factory, log, max_attempts=3, batches=2)
+    full = score_tasks(spark, tasks, second_try_factory, log, max_attempts=3, calls_per_commit=40)
     assert full.count() == 80 and full.filter("attempts = 2 AND status = 'scored'").count() == 80
 
     def refusing_factory():
@@ -38,7 +42,7 @@ def test_resume_scores_only_missing_cells(spark, tmp_path):
             return "Score: 9"  # a saved cell that is asked again would add a row
         return scorer
 
-    again = score_tasks(spark, tasks, refusing_factory, log, max_attempts=3, batches=2)
+    again = score_tasks(spark, tasks, refusing_factory, log, max_attempts=3, calls_per_commit=40)
     assert again.count() == 80
 
 
@@ -185,12 +189,101 @@ def test_client_errors_are_retried_and_left_for_the_next_run(spark, tmp_path):
     tasks = spark.createDataFrame([(i, f"task {i}") for i in (1, 2, 3)], "task_id long, task string")
     log = str(tmp_path / "log")
     got = {(r["task_id"], r["attempts"], r["status"], r["score"])
-           for r in score_tasks(spark, tasks, outage_factory, log, max_attempts=3, batches=2).collect()}
+           for r in score_tasks(spark, tasks, outage_factory, log, max_attempts=3, calls_per_commit=40).collect()}
     assert got == {(2, 2, "scored", "5"), (3, 3, "exhausted", None)}
-    again = score_tasks(spark, tasks, second_try_factory, log, max_attempts=3, batches=2)
+    again = score_tasks(spark, tasks, second_try_factory, log, max_attempts=3, calls_per_commit=40)
     assert again.filter("task_id = 1 AND status = 'scored'").count() == 4 and again.count() == 12
 
 
+def test_a_two_second_outage_loses_no_cell(spark, tmp_path):
+    import time
+    until = time.time() + 2.0
+
+    def factory():
+        # A made-up client that is down for two seconds.
+        def scorer(system, user, attempt, context=None):
+            if time.time() < until:
+                raise ConnectionError("down")
+            return "Score: 3"
+        return scorer
+
+    tasks = spark.createDataFrame([(i, f"task {i}") for i in range(5)], "task_id long, task string")
+    assert score_tasks(spark, tasks, factory, str(tmp_path / "log")).where("status = 'scored'").count() == 20
+
+
+def test_a_stopped_job_keeps_all_batches_but_one(spark):
+    req = spark.range(100).selectExpr("id AS k", "'s' AS system", "'u' AS user")
+    sizes = []
+
+    def save(scored):
+        if len(sizes) == 3:
+            raise KeyboardInterrupt  # stands for whatever stops the job
+        sizes.append(scored.count())
+
+    with pytest.raises(KeyboardInterrupt):
+        score_in_batches(req, ["k"], (), second_try_factory, save, calls_per_commit=10)
+    assert len(sizes) == 3 and max(sizes) < 30
+
+
+def test_refresh_asks_only_about_new_cells(spark, tmp_path):
+    # A made-up catalogue: task 1 is known for one horizon, task 2 was reworded, task 3 never gets a score.
+    t0 = dt.datetime(2026, 11, 22)
+    tasks = spark.createDataFrame([(1, "o1", "One", "sort mail"), (2, "o1", "One", "new text"), (3, "o2", "Two", "refuse")],
+                                  "task_id long, occupation_code string, title string, task string")
+    log = str(tmp_path / "log")
+    rows = [(5, 1, "sort mail", "1 year", "junk", 1, t0), (6, 2, "old text", "1 year", "7", 1, t0),
+            (7, None, "x", "1 year", "7", 1, t0)]
+    spark.createDataFrame(rows, "entry_id long, task_id long, task string, horizon string, score string, run_id int, "
+                                "logged_at timestamp").write.parquet(log)
+
+    def factory():
+        return lambda system, user, attempt, context=None: "no" if "refuse" in user else "Score: 4"
+
+    def refresh(name):
+        out = refresh_objective_scores(spark, tasks, log, factory, str(tmp_path / name), max_attempts=2, calls_per_commit=3)
+        return {r["occupation_code"]: (r["score_1_year"], r["score_5_years"], r["asked"], r["answered"]) for r in out.collect()}
+
+    assert refresh("first") == {"o1": (4.0, 4.0, 7, 7), "o2": (None, None, 4, 0)}
+    assert refresh("second") == {"o1": (4.0, 4.0, 0, 0), "o2": (None, None, 4, 0)}
+    extended = spark.read.parquet(log)
+    assert extended.count() == 10 and extended.select("entry_id").distinct().count() == 10
+    assert extended.where("run_id = 1").exceptAll(spark.createDataFrame(rows, extended.schema)).count() == 0
+    assert extended.where("run_id > 1").agg(F.min("entry_id")).first()[0] > 7
+
+
+def test_rerun_agreement_matches_brute_force(spark):
+    rng = random.Random(3)
+    t0 = dt.datetime(2026, 11, 22)
+    rows = [(n, rng.choice([None, 1, 2, 3, 4, 5, 6]), rng.choice(["a", "b"]), rng.choice(["1 year", "5 years"]),
+             rng.choice(["3", " 3.0 ", "4", "6", "9", "5/7", ""]), rng.choice([1, 2, 3]),
+             t0 + dt.timedelta(minutes=rng.randrange(40))) for n in range(200)]
+    log = spark.createDataFrame(rows, "entry_id long, task_id long, task string, horizon string, score string, "
+                                      "run_id int, logged_at timestamp")
+    first, runs = {}, {}
+    for entry, task_id, task, horizon, score, run, at in sorted(rows, key=lambda r: (r[6], r[0])):
+        if task_id is not None:
+            first.setdefault((task_id, task, horizon), (run, score))
+            runs.setdefault((task_id, task, horizon, run), score)
+    want = {}
+    for (*cell, run), score in runs.items():
+        used_run, used = first[tuple(cell)]
+        if run != used_run:
+            want.setdefault((cell[2], run), []).append((used, score))
+    got = {(r["horizon"], r["run_id"]): r for r in rerun_agreement(log).collect()}
+    assert set(got) == set(want)
+    for key, pairs in want.items():
+        numbers = [(float(a), float(b)) for a, b in pairs if a not in ("5/7", "") and b not in ("5/7", "")]
+        row, gaps = got[key], [b - a for a, b in numbers]
+        assert (row["pairs"], row["compared"]) == (len(pairs), len(numbers))
+        assert row["agreement"] == pytest.approx(gaps.count(0) / len(gaps))
+        assert row["mean_difference"] == pytest.approx(sum(gaps) / len(gaps))
+        assert row["mean_abs_difference"] == pytest.approx(sum(map(abs, gaps)) / len(gaps))
+        constant = any(len(set(side)) < 2 for side in zip(*numbers))
+        assert row["r"] == (None if constant else pytest.approx(np.corrcoef(*zip(*numbers))[0, 1]))
+    alone = rerun_agreement(log.where("entry_id < 2"))
+    assert alone.count() == 0
+
+
 def test_calls_are_spread_over_tasks(spark):
     from pyspark import TaskContext
     req = spark.range(200).selectExpr("id AS k", "'s' AS system", "'u' AS user").coalesce(1)

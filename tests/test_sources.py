@@ -6,6 +6,7 @@ import zipfile
 
 import pytest
 
+from surveyspark.operators.columns import MissingColumnsError
 from surveyspark.sources.csv import read_csv
 from surveyspark.sources.jsonl import append_jsonl, read_jsonl
 from surveyspark.sources.tables import read_csv_table, write_table
@@ -38,6 +39,18 @@ def test_csv_reader_finds_columns_by_heading(spark, tmp_path):
         read_csv(spark, str(tmp_path / "a.csv"), spark.createDataFrame([], "absent long").schema).collect()
 
 
+def test_csv_files_with_different_headers_are_read_together(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,"the\nnote",extra\n1,first,x\n')
+    (tmp_path / "b.csv").write_text('extra,id,"the\nnote"\n"a, b",2,"two\nlines"\n,3,\n')
+    (tmp_path / "empty.csv").write_text("")
+    schema = spark.createDataFrame([], "id long, note string").schema
+    got = read_csv(spark, str(tmp_path), schema, multi_line=True, headings={"the\nnote": "note", "unused": "id2"})
+    assert sorted(got.collect(), key=lambda r: r["id"]) == [(1, "first"), (2, "two\nlines"), (3, None)]
+    (tmp_path / "c.csv").write_text("id,other\n4,x\n")
+    with pytest.raises(MissingColumnsError, match=r"c.csv is missing required columns \['note'\]; available .*'other'"):
+        read_csv(spark, str(tmp_path), schema, headings={"the\nnote": "note"})
+
+
 def test_parquet_round_trip(spark, tmp_path):
     df = spark.createDataFrame(ROWS, SCHEMA)
     path = write_table(df, str(tmp_path / "p"), fmt="parquet")
