@@ -22,10 +22,11 @@ from __future__ import annotations
 import functools
 import itertools
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +37,8 @@ from surveyspark.functions.distributions import (
     omnibus,
 )
 from surveyspark.operators.design import Factor, ModelSpec, Term, intercept, interaction, numeric, treatment
+from surveyspark.session import new_work_dir
+from surveyspark.sources.tables import materialize
 
 # Relative size below which a singular value of the scaled design counts as zero.
 RCOND = 1e-10
@@ -120,7 +123,7 @@ class _Sums:
     (factor column, level) indicator.  The response is the last scaled column.
     """
 
-    data: DataFrame
+    data: DataFrame | None
     specs: list
     scales: list
     numerics: list
@@ -185,7 +188,8 @@ class _Solution:
     condition: float
 
 
-def _solve(parts: list[tuple[np.ndarray, np.ndarray]], target: np.ndarray, k: int) -> _Solution:
+def _solve(parts: list[tuple[np.ndarray, np.ndarray]], target: np.ndarray, k: int,
+           noise: Sequence[float] | None = None) -> _Solution:
     """Least squares from (selector, summed products of items and response) per cell.
 
     Each matrix of sums is M = F'F for a small factor F; stacking F times the
@@ -193,9 +197,9 @@ def _solve(parts: list[tuple[np.ndarray, np.ndarray]], target: np.ndarray, k: in
     model whose terms are collinear gets the coefficients of smallest norm.
     """
     rows, goal = [np.zeros((k, k))], [np.zeros(k)]
-    for sel, m in parts:
+    for (sel, m), least in zip(parts, noise or [NOISE] * len(parts)):
         size, axes = np.linalg.eigh(m)
-        some = size > NOISE * max(size[-1], 0.0)
+        some = size > least * max(size[-1], 0.0)
         f = np.sqrt(size[some])[:, None] * axes[:, some].T
         rows.append(f[:, :-1] @ sel.T)
         goal.append(f @ target)
@@ -257,57 +261,139 @@ def fit_models_by(df: DataFrame, specs: list[ModelSpec], weight: str, by: str |
                   scales: Mapping[str, tuple[float, float]] | None = None) -> dict:
     """The ``cells`` fits of every spec for each value of ``by`` apart: ``{value: {model: Fit}}``.
 
-    One aggregate serves all models and groups.  Every sum a fit needs is a
-    sum of w^p times a product of powers of the scaled columns: X'WX and X'Wy
-    need products of two items with w; HC1 needs w^2 e^2 m_a m_b, which
-    expands into products of four with w^2; the residual moments need
-    w^(p/2) e^p.  One row per group and combination of levels reaches the
-    Spark driver.  Without ``by`` there is one group, None.
+    For a few groups, whose fits the caller wants as objects: one row per group and
+    combination of levels reaches the Spark driver.  ``fit_groups`` solves any
+    number of groups on the executors.  Without ``by`` there is one group, None.
     """
     sums = _Sums.of(df, specs, weight, scales, True, by)
-    width = len(sums.scales)
-
-    def exponents(at: tuple) -> tuple:
-        return tuple(at.count(i) for i in range(width))
-
-    mono = [exponents(at) for at, _ in sums.items] + [exponents((width - 1,))]
-    needed = {0.5: _sums_of(mono, 1), 1.0: _sums_of(mono, 2), 1.5: _sums_of(mono, 3), 2.0: _sums_of(mono, 4)}
-    weights = {0.5: "sqrt(__w)", 1.0: "__w", 1.5: "__w * sqrt(__w)", 2.0: "__w * __w"}
-    names, aggs = {}, [F.expr("count(1)").alias("n"), F.expr("sum(ln(__w))").alias("slw")]
-    for power, wanted in needed.items():
-        for e in sorted(wanted):
-            names[(power, e)] = f"s{len(names)}"
-            product = " * ".join([weights[power], *[f"__z{i}" for i, times in enumerate(e) for _ in range(times)]])
-            aggs.append(F.expr(f"sum({product})").alias(names[(power, e)]))
+    needed = _CellSums.of(sums)
     groups: dict = {} if by else {None: []}
-    for r in sums.data.groupBy(*(["__by"] if by else []), *sums.keys).agg(*aggs).collect():
-        groups.setdefault(r["__by"] if by else None, []).append(r)
+    for r in needed.aggregate(sums.data, ["__by"] if by else []).collect():
+        groups.setdefault(r["__by"] if by else None, []).append(needed.cell(r))
+    return {value: needed.fits(cells) for value, cells in groups.items()}
 
-    out = {}
-    for value, rows in groups.items():
-        cells = [({k: r[k] for k in sums.keys}, {key: r[name] or 0.0 for key, name in names.items()}) for r in rows]
-        matrices = [np.array([[held[(1.0, _vec_add(a, b))] for b in mono] for a in mono]) for _, held in cells]
-        n, slw = sum(int(r["n"]) for r in rows), sum(float(r["slw"] or 0.0) for r in rows)
-        tss = _spread_of_response(matrices, sums.scales[-1][1])
-        out[value] = {}
-        for spec in specs:
-            selectors = [sums.selector(spec, cell) for cell, _ in cells]
-            solved = _solve(list(zip(selectors, matrices)), sums.target, len(spec.terms))
+
+def fit_groups(df: DataFrame, specs: list[ModelSpec], weight: str, by: str,
+               rows_of: Callable[[object, dict[int, Fit]], Iterable[tuple]], schema: str,
+               scales: Mapping[str, tuple[float, float]] | None = None, leave_out: bool = False) -> DataFrame:
+    """Fit every spec to each group's rows on the executors, for any number of groups.
+
+    ``rows_of(group, {model: fit})`` turns a group's fits into rows of ``schema``.
+    With ``leave_out`` each group is fitted to all rows but its own, from the sums of
+    all rows less the group's, and rows without a group belong to every fit.  What a
+    task holds of a group is one row of sums per combination of factor levels, however
+    many rows the group has.  Groups in which all rows lack a value have no fit.
+    """
+    sums = _Sums.of(df, specs, weight, scales, True, by)
+    needed = _CellSums.of(sums)
+    cells = needed.aggregate(sums.data, ["__by"])
+    everything: dict | None = None
+    if leave_out:
+        cells = materialize(cells, new_work_dir(df.sparkSession, "group_sums"))
+        merged = cells.groupBy(*sums.keys).agg(F.sum("n").alias("n"), F.sum("slw").alias("slw"), F.array(*[
+            F.sum(F.col("sums")[i]) for i in range(len(needed.names))]).alias("sums"))
+        everything = {c.key: c for c in map(needed.cell, merged.collect())}
+        cells = cells.where("__by IS NOT NULL")
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out: list[tuple] = []
+            for value, own in zip(batch["__by"], batch["cells"]):
+                group = [needed.cell(c) for c in own]
+                if everything is not None:
+                    group = _without(everything, group)
+                out += rows_of(value, needed.fits(group))
+            yield pd.DataFrame(out, columns=names)
+
+    names = df.sparkSession.createDataFrame([], schema).columns
+    grouped = cells.groupBy("__by").agg(F.collect_list(F.struct(*[c for c in cells.columns if c != "__by"])).alias("cells"))
+    return grouped.repartition(df.sparkSession.sparkContext.defaultParallelism).mapInPandas(solve, schema)
+
+
+@dataclass(frozen=True)
+class _Cell:
+    """Sums over the rows of one combination of factor levels."""
+
+    key: tuple
+    n: int
+    slw: float
+    sums: np.ndarray
+    noise: float = NOISE  # relative size of rounding noise in the sums
+
+
+def _without(everything: Mapping[tuple, _Cell], group: list[_Cell]) -> list[_Cell]:
+    """The cells of all rows less those of a group; noise grows where little is left."""
+    left = dict(everything)
+    for own in group:
+        whole = everything[own.key]
+        if whole.n == own.n:
+            del left[own.key]
+        else:
+            left[own.key] = _Cell(own.key, whole.n - own.n, whole.slw - own.slw, whole.sums - own.sums,
+                                  NOISE * whole.n / (whole.n - own.n))
+    return list(left.values())
+
+
+@dataclass(frozen=True)
+class _CellSums:
+    """The sums that fits need from each combination of factor levels, and the fits from them.
+
+    Every one is a sum of w^p times a product of powers of the scaled columns: X'WX
+    and X'Wy need products of two items with w; HC1 needs w^2 e^2 m_a m_b, which
+    expands into products of four with w^2; the residual moments need w^(p/2) e^p.
+    One aggregate serves all models and groups.
+    """
+
+    plan: _Sums  # without its data, so that it can travel to executors
+    mono: list
+    names: dict  # (power of w, exponents): position among the sums
+
+    @classmethod
+    def of(cls, sums: _Sums) -> _CellSums:
+        width = len(sums.scales)
+        mono = [tuple(at.count(i) for i in range(width)) for at, _ in [*sums.items, ((width - 1,), None)]]
+        wanted = [(count / 2, e) for count in (1, 2, 3, 4) for e in sorted(_sums_of(mono, count))]
+        return cls(replace(sums, data=None), mono, {key: i for i, key in enumerate(wanted)})
+
+    def aggregate(self, data: DataFrame, by: list[str]) -> DataFrame:
+        weights = {0.5: "sqrt(__w)", 1.0: "__w", 1.5: "__w * sqrt(__w)", 2.0: "__w * __w"}
+        aggs = []
+        for power, e in self.names:
+            factors = [weights[power], *[f"__z{i}" for i, times in enumerate(e) for _ in range(times)]]
+            aggs.append(f"sum({' * '.join(factors)})")
+        return data.groupBy(*by, *self.plan.keys).agg(
+            F.expr("count(1)").alias("n"), F.expr("sum(ln(__w))").alias("slw"), F.expr(f"array({', '.join(aggs)})").alias("sums"))
+
+    def cell(self, row: Mapping) -> _Cell:
+        """A cell from a row of ``aggregate``; sums without a value count as 0."""
+        return _Cell(tuple(row[k] for k in self.plan.keys), int(row["n"]), float(row["slw"] or 0.0),
+                     np.nan_to_num(np.array(row["sums"], dtype=float)))
+
+    def fits(self, cells: list[_Cell]) -> dict[int, Fit]:
+        plan, mono, names = self.plan, self.mono, self.names
+        second = np.array([[names[1.0, _vec_add(a, b)] for b in mono] for a in mono])
+        matrices = [c.sums[second] for c in cells]
+        n, slw = sum(c.n for c in cells), sum(c.slw for c in cells)
+        tss = _spread_of_response(matrices, plan.scales[-1][1])
+        out = {}
+        for spec in plan.specs:
+            selectors = [plan.selector(spec, dict(zip(plan.keys, c.key))) for c in cells]
+            solved = _solve(list(zip(selectors, matrices)), plan.target, len(spec.terms), [c.noise for c in cells])
             meat, moments = [], [0.0] * 4
-            for sel, (_, held) in zip(selectors, cells):
-                error = dict(zip(mono, sums.target - np.append(sel.T @ solved.beta, 0.0)))
+            for sel, c in zip(selectors, cells):
+                error = dict(zip(mono, plan.target - np.append(sel.T @ solved.beta, 0.0)))
                 powers = {1: error}
                 for p in (2, 3, 4):
                     powers[p] = _poly_mul(powers[p - 1], error)
                 for p in powers:
-                    moments[p - 1] += sum(c * held[(p / 2, e)] for e, c in powers[p].items())
-                h = np.zeros((len(sums.items),) * 2)
-                for a, b in itertools.combinations_with_replacement(range(len(sums.items)), 2):
+                    moments[p - 1] += sum(x * c.sums[names[p / 2, e]] for e, x in powers[p].items())
+                h = np.zeros((len(plan.items),) * 2)
+                for a, b in itertools.combinations_with_replacement(range(len(plan.items)), 2):
                     ab = _vec_add(mono[a], mono[b])
-                    h[a, b] = h[b, a] = sum(c * held[(2.0, _vec_add(e, ab))] for e, c in powers[2].items())
+                    h[a, b] = h[b, a] = sum(x * c.sums[names[2.0, _vec_add(e, ab)]] for e, x in powers[2].items())
                 meat.append((sel, h))
-            out[value][spec.model] = _finish(spec, solved, n, meat, moments, tss, slw)
-    return out
+            out[spec.model] = _finish(spec, solved, n, meat, moments, tss, slw)
+        return out
 
 
 def _fit_terms(sums: _Sums) -> dict[int, Fit]:

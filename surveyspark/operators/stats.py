@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from surveyspark.functions.casts import nan_to_null, sql_nan_to_null
 from surveyspark.functions.sqltext import ident
+from surveyspark.operators.quantiles import exact_quantiles
 
 
 def _v(c: str | Column) -> Column:
@@ -150,21 +151,23 @@ def stratified_share_above(df: DataFrame, stratum: str, levels: Sequence[str], k
                              column, threshold)
 
 
-def describe_column(df: DataFrame, column: str) -> DataFrame:
-    """count, mean, sample SD, min, quartiles (linear interpolation) and max.
+def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column: numbers, mean, sample SD, min, exact quartiles (linear interpolation) and max.
 
-    The exact ``percentile`` aggregate keeps a count per distinct value,
-    so its memory grows with the number of distinct values, not rows.
+    NULL and NaN are left out.  ``df`` is read a few times, whatever the number of
+    columns or different values.
     """
-    v = _v(column)
-    q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    out = df.agg(
-        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("sd"),
-        F.min(v).alias("min"), q.alias("__q"), F.max(v).alias("max"))
-    return out.select(
-        "count", "mean", "sd", "min",
-        F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
-        F.col("__q")[2].alias("q3"), "max")
+    quartiles = exact_quantiles(df, columns, (0.25, 0.5, 0.75))
+    row = df.agg(*[f(_v(F.col(ident(c)).cast("double"))).alias(f"{k}{i}") for i, c in enumerate(columns)
+                   for k, f in (("n", F.count), ("m", F.avg), ("s", F.stddev_samp), ("a", F.min), ("z", F.max))]).first()
+    return df.sparkSession.createDataFrame(
+        [(c, *[row[f"{k}{i}"] for k in "nmsa"], *quartiles[c], row[f"z{i}"]) for i, c in enumerate(columns)],
+        "column string, count long, mean double, sd double, min double, q1 double, median double, q3 double, max double")
+
+
+def describe_column(df: DataFrame, column: str) -> DataFrame:
+    """``describe_columns`` of one column, without its name."""
+    return describe_columns(df, [column]).drop("column")
 
 
 def approx_quartiles(df: DataFrame, keys: Sequence[str], column: str,

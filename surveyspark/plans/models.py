@@ -32,7 +32,8 @@ from surveyspark.operators.design import (
 )
 from surveyspark.operators.weights import poststratify, target_shares
 from surveyspark.plans.responses import INPUT_ORDER, TARGETS, study_sample
-from surveyspark.sources.tables import read_table
+from surveyspark.session import new_work_dir
+from surveyspark.sources.tables import materialize, read_table
 
 X, Y, AGE, WEIGHT = "objective_z", "subjective_z", "age_z", "weight"
 
@@ -195,16 +196,44 @@ def weighted_regression_by_panel(spark: SparkSession, root: str) -> DataFrame:
     Shows whether the awareness estimate depends on the channel.  A slope that
     a panel's rows do not determine is NULL.
     """
-    fits = R.fit_models_by(study_sample(spark, root, ("panel",)), MODELS, WEIGHT, "panel", STANDARD)
-    rows = []
-    for panel, models in fits.items():
-        for m, fit in models.items():
-            i = fit.index("x")
-            slope = fit.beta[i] if fit.determined[i] else math.nan
-            half = presets.COEF_Z * (se := fit.se()[i] if fit.determined[i] else math.nan)
-            rows.append((panel, m, fit.n, slope, se, slope - half, slope + half))
-    return spark.createDataFrame(_py(rows), "panel string, model int, n long, slope double, se double, "
-                                            "lower double, upper double")
+    def rows(panel: str, fits: dict[int, R.Fit]) -> list[tuple]:
+        out = []
+        for m, fit in fits.items():
+            slope, se = _determined(fit, "x")
+            half = presets.COEF_Z * se
+            out.append((panel, m, fit.n, slope, se, slope - half, slope + half))
+        return _py(out)
+
+    return R.fit_groups(study_sample(spark, root, ("panel",)), MODELS, WEIGHT, "panel", rows,
+                        "panel string, model int, n long, slope double, se double, lower double, upper double", STANDARD)
+
+
+def _determined(fit: R.Fit, *terms: str) -> tuple[float, float]:
+    """Sum of coefficients and its robust se; NaN if the rows do not determine one of them."""
+    if not all(fit.determined[fit.index(t)] for t in terms):
+        return math.nan, math.nan
+    return R.combine_terms(fit, *terms)
+
+
+def occupation_influence(spark: SparkSession, root: str) -> DataFrame:
+    """The adjusted slope of each race level without each occupation in turn, next to that of all rows.
+
+    Shows whether a group's awareness estimate hangs on one occupation.  Rows without
+    an occupation belong to every fit.  A slope that the rows do not determine is NULL.
+    """
+    adjusted = [m for m in MODELS if m.model == 5]
+    terms = {lv: ["x"] if lv == RACE.baseline else ["x", f"x*race:{lv}"] for lv in RACE.levels}
+    sample = materialize(study_sample(spark, root, ("occupation_code",)), new_work_dir(spark, "occupation_sample"))
+    whole = R.fit_models(sample, adjusted, WEIGHT, scales=STANDARD)[5]
+    slopes = {lv: _determined(whole, *t)[0] for lv, t in terms.items()}
+
+    def rows(code: str, fits: dict[int, R.Fit]) -> list[tuple]:
+        fit = fits[5]
+        return _py([(code, lv, whole.n - fit.n, _determined(fit, *t)[0], slopes[lv]) for lv, t in terms.items()])
+
+    return R.fit_groups(sample, adjusted, WEIGHT, "occupation_code", rows,
+                        "occupation_code string, race string, left_out long, slope double, slope_all double",
+                        STANDARD, leave_out=True)
 
 
 PARENTS = tuple(Factor(f"education_{p}", presets.EDUCATION_LEVELS, presets.EDUCATION_BASELINE, p)

@@ -7,13 +7,15 @@ sketches whose size does not grow with the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyspark import presets
 from surveyspark.functions.casts import cast_coerce, is_decimal_text, is_missing_token, null_sentinel
 from surveyspark.operators.dedup import latest_per_key
-from surveyspark.operators.stats import approx_quartiles
+from surveyspark.operators.stats import approx_quartiles, describe_columns
 from surveyspark.plans.responses import load_responses
 from surveyspark.session import new_work_dir
 from surveyspark.sources.tables import materialize
@@ -84,3 +86,37 @@ def survey_quarantine(spark: SparkSession, root: str, out_path: str | None = Non
     df = load_responses(spark, root).select("respondent_id", *QUARANTINE_COLUMNS)
     path = out_path or new_work_dir(spark, "survey_quarantine")
     return materialize(quarantine(df), path)
+
+
+def survey_export_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Missing and distinct values of every column of the raw survey, and the spread of its numbers.
+
+    The ratings and age count as numbers where their text reads as one; the delay
+    between submission and receipt is profiled as a further column.
+    """
+    df = load_responses(spark, root)
+    delay = (F.unix_micros("received_at") - F.unix_micros("submitted_at")) / F.lit(MICROS_PER_HOUR)
+    numbers = {**{c: cast_coerce(c) for c in ("objective", "subjective", "age")},
+               **{c: F.col(c) for c in ("race", "education")}, "delay_hours": F.col("delay_hours")}
+    return profile_columns(df.withColumn("delay_hours", delay.cast("double")), numbers)
+
+
+def profile_columns(df: DataFrame, numbers: Mapping[str, Column]) -> DataFrame:
+    """One row per column: missing and distinct values, and what ``numbers`` makes of some of them.
+
+    NaN counts as missing; text is compared exactly.  ``numbers`` maps columns to the
+    expression that reads them as numbers.  Distinct values are counted after each
+    column's values have been made distinct, so a value that most rows share is one row
+    per task.
+    """
+    spark = df.sparkSession
+    doubles = {f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
+    clean = df.select(*[F.nanvl(c, F.lit(None).cast("double")).alias(c) if c in doubles else F.col(c) for c in df.columns])
+    counts = clean.agg(*[a for i, c in enumerate(df.columns) for a in (
+        F.count_if(F.col(c).isNull()).alias(f"m{i}"), F.count_distinct(c).alias(f"d{i}"))]).first()
+    read = materialize(df.select(*[e.cast("double").alias(c) for c, e in numbers.items()]), new_work_dir(spark, "numbers"))
+    described = {r["column"]: r[1:] for r in describe_columns(read, list(numbers)).collect()}
+    return spark.createDataFrame(
+        [(c, counts[f"m{i}"], counts[f"d{i}"], *described.get(c, (0, *[None] * 7))) for i, c in enumerate(df.columns)],
+        "column string, missing long, distinct_values long, numbers long, mean double, sd double, min double, "
+        "q1 double, median double, q3 double, max double")

@@ -121,6 +121,46 @@ def test_groups_are_fitted_apart_and_undetermined_slopes_are_marked(spark):
     assert fits["u"][1].determined.all() and fits["v"][1].rank == 1 and not fits["v"][1].determined[1]
 
 
+def slopes(group, fits):
+    return [(group, m, fit.n, float(fit.beta[fit.index("x")]), float(fit.se()[fit.index("x")]),
+             bool(fit.determined[fit.index("x")])) for m, fit in fits.items()]
+
+
+SLOPES = "group string, model int, n long, slope double, se double, determined boolean"
+
+
+def test_group_fits_on_executors_match_fits_of_their_rows(spark):
+    frame, rows = random_frame(spark)
+    named = spark.createDataFrame([(*r, None if n % 9 == 0 else f"o{n % 4}") for n, r in enumerate(rows)],
+                                  "g string, h string, x double, age double, y double, w double, o string")
+    for leave_out in (False, True):
+        got = R.fit_groups(named, SPECS, "w", "o", slopes, SLOPES, leave_out=leave_out).collect()
+        assert {r["group"] for r in got} == {"o0", "o1", "o2", "o3"} | (set() if leave_out else {None})
+        for r in got:
+            own = named["o"].eqNullSafe(r["group"])
+            want = R.fit_models(named.where(~own if leave_out else own), SPECS, "w")[r["model"]]
+            i = want.index("x")
+            assert r["n"] == want.n and r["determined"]
+            assert math.isclose(r["slope"], want.beta[i], rel_tol=1e-9) and math.isclose(r["se"], want.se()[i], rel_tol=1e-9)
+
+
+def test_leaving_out_the_only_varying_group_leaves_no_slope(spark):
+    rows = [("a", float(n), 2.0 * n, 1.0) for n in range(50)] + [("b", 3.0, 1.0, 1.0), ("b", 3.0, 2.0, 1.0)]
+    df = spark.createDataFrame(rows, "o string, x double, y double, w double")
+    spec = ModelSpec(1, "y", (intercept(), numeric("x")))
+    got = {r["group"]: r for r in R.fit_groups(df, [spec], "w", "o", slopes, SLOPES, leave_out=True).collect()}
+    assert not got["a"]["determined"] and math.isclose(got["b"]["slope"], 2.0, rel_tol=1e-9)
+
+
+def test_a_hundred_thousand_groups(spark):
+    df = spark.range(400_000).selectExpr("id % 100000 AS o", "CAST(id DIV 100000 AS DOUBLE) AS x", "1D AS w").selectExpr(
+        "CAST(o AS STRING) AS o", "x", "w", "x * o + 1 AS y")
+    spec = ModelSpec(1, "y", (intercept(), numeric("x")))
+    got = R.fit_groups(df, [spec], "w", "o", slopes, SLOPES)
+    n, worst = got.selectExpr("count(*)", "max(abs(slope - CAST(group AS DOUBLE)))").first()
+    assert n == 100_000 and worst < 1e-4
+
+
 def test_adjustment_comparison_matches_dense_algebra(spark):
     df, rows = random_frame(spark)
     got = {r[:3]: r[3:] for r in R.compare_adjustment(df, "y", "x", [G], [numeric("age"), *treatment(H)], "w")}
