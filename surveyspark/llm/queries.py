@@ -8,15 +8,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from surveyspark.llm.contamination import benchmark_overlaps
+from surveyspark.llm.importance import LEAST_WORDS, gumbel_score, importance_weights, rank_highest
 from surveyspark.llm.language import predict_language, train_language_model
 from surveyspark.llm.mixing import mix
 from surveyspark.llm.neighbours import near_duplicate_vectors
+from surveyspark.llm.packing import pack, token_pieces
 from surveyspark.llm.quality import pool, score_quality, train_quality, train_vectors
 from surveyspark.llm.secrets import secret_report
 from surveyspark.llm.sharding import even_tree, place, shard_of
 from surveyspark.llm.simhash import simhash_groups
 from surveyspark.llm.tokens import read_pieces, token_counts
 from surveyspark.llm.toxicity import score_toxicity, train_toxicity
+from surveyspark.llm.whitening import fit_whitening, on_grid, whiten
 from surveyspark.session import new_work_dir
 from surveyspark.sources.tables import materialize, read_table
 
@@ -95,3 +98,35 @@ def document_tokens(spark: SparkSession, root: str, vocabulary: str | None = Non
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Links between near-equal embeddings of one label, and which vector of each group to keep."""
     return near_duplicate_vectors(read_table(spark, root, "embeddings"))
+
+
+def resampled_documents(spark: SparkSession, root: str, percent: int = 10, seed: int = 2024) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is among the tenth drawn by it."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    weighed = importance_weights(docs, read_table(spark, root, "benchmark")).drop("text")
+    scored = materialize(weighed.withColumn("score", gumbel_score(F.col("weight"), F.col("doc_id"), seed)), new_work_dir(spark, "scored"))
+    eligible = F.col("n_words") >= LEAST_WORDS
+    drawn = rank_highest(scored, scored.where(eligible).count() * percent // 100, eligible)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def packed_documents(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Where each document's tokens lie in the training sequences, by a byte-level BPE vocabulary file.
+
+    Without a path it takes ``byte_bpe_50k.json`` in the folder that the environment
+    variable ``TOKENIZER_DIR`` names.
+    """
+    with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        pieces = token_pieces(read_table(spark, root, "documents"), file.read())
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return pack(digests).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's leading whitened components, with the share of the variance each explains."""
+    x = on_grid(read_table(spark, root, "embeddings"))
+    model, error = fit_whitening(x)
+    explained = F.array(*[F.lit(float(v / model.total)) for v in model.variances]).cast("array<double>")
+    parts = whiten(x, model).select("id", "deviation", F.posexplode("white").alias("at", "whitened"))
+    return parts.select(F.col("id").alias("vec_id"), (F.col("at") + 1).cast("int").alias("component"), F.lit(model.n).cast("long").alias("n"),
+                        "deviation", "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
