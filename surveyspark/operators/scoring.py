@@ -5,8 +5,9 @@ client per partition).  A scorer is called as
 ``scorer(system, user, attempt=k, context=c)`` and returns the reply text,
 or None for no reply.  A reply without the score marker is asked again,
 up to ``max_attempts`` times, and so is a call that raises an error, which
-never fails the job; after errors the scorer rests before the next attempt,
-each time twice as long, so that a short outage uses up few attempts.  The last reply, the number of attempts and a status are
+never fails the job; after errors the scorer rests before it asks again, each
+time twice as long.  With some ``patience``, calls that raise during an outage
+use up no attempts.  The last reply, the number of attempts and a status are
 recorded: scored, exhausted, or failed if the last call raised.  The score is
 extracted afterwards by a Spark expression.
 
@@ -44,7 +45,7 @@ def _has_marker(reply) -> bool:
 def score_rows(requests: DataFrame, scorer_factory: ScorerFactory, keys: Sequence[str],
                max_attempts: int = 10, context: str | None = None,
                partitions: int | None = None, carry: Sequence[str] = (),
-               pause: float = FIRST_PAUSE) -> DataFrame:
+               pause: float = FIRST_PAUSE, patience: float = 0.0) -> DataFrame:
     """Ask the scorer once per request and again while the reply lacks a marker.
 
     ``requests`` holds the key columns, ``system`` and ``user`` (and the
@@ -54,6 +55,8 @@ def score_rows(requests: DataFrame, scorer_factory: ScorerFactory, keys: Sequenc
     their keys, so the same request always lands in the same partition.
     ``pause`` is the rest in seconds after the first attempt that raised
     errors; it doubles with each further one, up to ``LONGEST_PAUSE``.
+    ``patience`` is how many seconds of such rests each batch of requests has
+    before calls that raise count as attempts.
     Output: keys, the ``carry`` columns, ``reply``, ``attempts``,
     ``status`` and ``score``.
     """
@@ -79,21 +82,27 @@ def score_rows(requests: DataFrame, scorer_factory: ScorerFactory, keys: Sequenc
             rest = pause
             systems, users = pdf["system"].tolist(), pdf["user"].tolist()
             ctx = pdf[context].tolist() if context else [None] * n
-            for attempt in range(1, max_attempts + 1):
-                pending = [i for i in range(n) if status[i] != "scored"]
-                if not pending:
-                    break
-                if "failed" in status:
-                    time.sleep(min(rest, LONGEST_PAUSE))
-                    rest *= 2
+            patient = patience
+            attempt = 1
+            while attempt <= max_attempts and (pending := [i for i in range(n) if status[i] != "scored" and attempts[i] < attempt]):
                 for i in pending:
-                    attempts[i] = attempt
                     try:
                         replies[i] = scorer(systems[i], users[i], attempt=attempt, context=ctx[i])
                     except Exception:  # whatever a client raises: an outage must not lose the other replies
                         status[i] = "failed"
                         continue
                     status[i] = "scored" if _has_marker(replies[i]) else "exhausted"
+                    attempts[i] = attempt
+                down = [i for i in pending if status[i] == "failed"]
+                if down and (patient > 0 or attempt < max_attempts):
+                    time.sleep(wait := min(rest, LONGEST_PAUSE))
+                    rest *= 2
+                    if patient > 0:
+                        patient -= wait
+                        continue
+                for i in down:
+                    attempts[i] = attempt
+                attempt += 1
             out = pdf[passed].copy()
             out["reply"] = replies
             out["attempts"] = pd.array(attempts, dtype="int32")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyspark import presets
+from surveyspark.functions.distributions import normal_two_sided_p
 from surveyspark.functions.recode import recode_education, recode_gender, recode_race_collapsed
 from surveyspark.functions.text import format_test
 from surveyspark.operators import regression as R
@@ -30,6 +31,7 @@ from surveyspark.operators.design import (
     product,
     treatment,
 )
+from surveyspark.operators.ordinal import fit_ordered
 from surveyspark.operators.weights import poststratify, target_shares
 from surveyspark.plans.responses import INPUT_ORDER, TARGETS, study_sample
 from surveyspark.session import new_work_dir
@@ -236,6 +238,48 @@ def occupation_influence(spark: SparkSession, root: str) -> DataFrame:
                         STANDARD, leave_out=True)
 
 
+#: Parts of the gap in perceived risk, by the terms that make them up.
+GAP_PARTS = {"objective": _X, "age": [numeric(AGE)], "immigration": treatment(IMMIGRATION), "gender": treatment(GENDER),
+             "education": treatment(EDUCATION)}
+
+
+def perception_gap_decomposition(spark: SparkSession, root: str) -> DataFrame:
+    """How far each race group's perceived risk differs from that of White respondents, and why.
+
+    Each part is the difference in mean characteristics, valued by the coefficients of
+    the White respondents; the rest of the gap is unexplained.  The parts are NULL if
+    those respondents do not determine every coefficient.
+    """
+    sample = materialize(study_sample(spark, root), new_work_dir(spark, "gap_sample"))
+    terms = [t for part in GAP_PARTS.values() for t in part]
+    spec = ModelSpec(1, Y, (*_I, *terms))
+    fit = R.fit_models(sample.where(F.col("race") == RACE.baseline), [spec], WEIGHT, scales=STANDARD)[1]
+    means = {r["race"]: r for r in sample.groupBy("race").agg(
+        F.avg(Y).alias("y"), *[F.avg(t.expr()).alias(t.name) for t in terms]).collect()}
+    white, rows = means[RACE.baseline], []
+    for level in RACE.contrasts():
+        own = means[level]
+        gap = own["y"] - white["y"]
+        parts = {name: sum(fit.beta[fit.index(t.name)] * (own[t.name] - white[t.name]) for t in part)
+                 for name, part in GAP_PARTS.items()}
+        parts["unexplained"] = gap - sum(parts.values())
+        rows += [(level, name, gap, value if fit.determined.all() else None) for name, value in parts.items()]
+    return spark.createDataFrame(_py(rows), "race string, factor string, gap double, contribution double")
+
+
+def ordered_rating_model(spark: SparkSession, root: str) -> DataFrame:
+    """The adjusted race model with perceived risk as an ordered answer from 1 to 7.
+
+    Shows whether differences in awareness rest on treating the scale's steps as equal.
+    """
+    terms = [t for m in MODELS if m.model == 5 for t in m.terms if t.name != "intercept"]
+    sample = study_sample(spark, root, ("subjective",)).where("subjective BETWEEN 1 AND 7 AND subjective = floor(subjective)")
+    rows = materialize(sample.select("subjective", WEIGHT, *[t.expr().alias(t.name) for t in terms]), new_work_dir(spark, "ordered"))
+    fit = fit_ordered(rows, "subjective", [t.name for t in terms], WEIGHT)
+    out = [(name, b, se, b / se, normal_two_sided_p(b / se)) for name, b, se in zip(fit.names, fit.estimate, fit.se())]
+    return spark.createDataFrame(_py(out), "term string, estimate double, se double, z double, p double")
+
+
 PARENTS = tuple(Factor(f"education_{p}", presets.EDUCATION_LEVELS, presets.EDUCATION_BASELINE, p)
                 for p in ("mother", "father"))
 

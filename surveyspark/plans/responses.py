@@ -116,7 +116,8 @@ def cleaned(df: DataFrame, preset: SamplePreset = STUDY, carry: Sequence[str] =
     where they reach the Parquet scan instead of re-running the parsing.
     """
     require_columns(df.columns, ["respondent_id", *REQUIRED_COLUMNS, *carry], RESPONSES)
-    return recoded(coerced(df.select("respondent_id", *REQUIRED_COLUMNS, *carry), preset.age_zero_missing))
+    names = dict.fromkeys(["respondent_id", *REQUIRED_COLUMNS, *carry])
+    return recoded(coerced(df.select(*names), preset.age_zero_missing))
 
 
 def level_filters(preset: SamplePreset = STUDY) -> list[tuple[str, F.Column]]:
@@ -203,7 +204,8 @@ def prepare_sample(responses: DataFrame, preset: SamplePreset = STUDY, columns:
     """The analytic sample of any table of raw responses.
 
     ``columns`` maps the table's headings to the declared names and ``carry``
-    names further columns to keep; others are ignored.  Steps: check the
+    names further columns to keep (a rating or age as the number it was read as);
+    others are ignored.  Steps: check the
     required columns, coerce, null age 0, recode, keep declared levels, drop
     incomplete rows, fail if none remain, standardize, weight by race, audit
     the weights.  The raw responses are parsed once, into a cleaned table at
@@ -211,8 +213,8 @@ def prepare_sample(responses: DataFrame, preset: SamplePreset = STUDY, columns:
     reach the Parquet scan.
     """
     spark = responses.sparkSession
-    parsed = cleaned(rename_columns(responses, columns or {}), preset, carry).select(
-        "respondent_id", "race", "gender", "education", "immigration", *STANDARDIZED, *carry)
+    parsed = cleaned(rename_columns(responses, columns or {}), preset, carry).select(*dict.fromkeys(
+        ["respondent_id", "race", "gender", "education", "immigration", *STANDARDIZED, *carry]))
     complete = complete_case(materialize(parsed, path or new_work_dir(spark, "cleaned_responses")), preset)
     summary = summarize(complete)
     sample = weighted_sample(complete, summary, preset)

@@ -12,12 +12,14 @@ again.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyspark import presets
+from surveyspark.functions.casts import cast_coerce
 from surveyspark.functions.text import familiarity_prompt, task_prompt
 from surveyspark.operators.reshape import expand_horizons
 from surveyspark.operators.scoring import FIRST_PAUSE, ScorerFactory, score_rows
@@ -50,7 +52,7 @@ def familiarity_requests(occupations: DataFrame) -> DataFrame:
 
 def score_in_batches(requests: DataFrame, keys: Sequence[str], carry: Sequence[str], scorer_factory: ScorerFactory,
                      save: Callable[[DataFrame], None], max_attempts: int = 10, calls_per_commit: int = CALLS_PER_COMMIT,
-                     context: str | None = None, partitions: int | None = None, pause: float = FIRST_PAUSE) -> None:
+                     context: str | None = None, partitions: int | None = None, pause: float = FIRST_PAUSE, patience: float = 0.0) -> None:
     """Ask about every request and hand the scored rows to ``save``, about ``calls_per_commit`` at a time.
 
     ``save`` must write each batch exactly once: reading it twice would ask twice.
@@ -66,13 +68,13 @@ def score_in_batches(requests: DataFrame, keys: Sequence[str], carry: Sequence[s
         pending = spark.read.parquet(path)
     for b in range(batches):
         part = pending.where(F.col("__batch") == b).drop("__batch") if batches > 1 else pending
-        save(score_rows(part, scorer_factory, keys, max_attempts, context, partitions, carry, pause))
+        save(score_rows(part, scorer_factory, keys, max_attempts, context, partitions, carry, pause, patience))
 
 
 def run_scoring(spark: SparkSession, requests: DataFrame, keys: Sequence[str],
                 carry: Sequence[str], scorer_factory: ScorerFactory, log_path: str,
                 log_schema: str, max_attempts: int = 10, calls_per_commit: int = CALLS_PER_COMMIT,
-                context: str | None = None, partitions: int | None = None, pause: float = FIRST_PAUSE) -> DataFrame:
+                context: str | None = None, partitions: int | None = None, pause: float = FIRST_PAUSE, patience: float = 0.0) -> DataFrame:
     """Score the requests missing from the log, appending one batch at a time.
 
     A cell whose last call raised an error stays out of the log, and the next
@@ -90,29 +92,29 @@ def run_scoring(spark: SparkSession, requests: DataFrame, keys: Sequence[str],
     def save(scored: DataFrame) -> None:
         append_jsonl(scored.filter("status <> 'failed'").select(*names), log_path)
 
-    score_in_batches(todo, keys, carry, scorer_factory, save, max_attempts, calls_per_commit, context, partitions, pause)
+    score_in_batches(todo, keys, carry, scorer_factory, save, max_attempts, calls_per_commit, context, partitions, pause, patience)
     return read_jsonl(spark, log_path, log_schema)
 
 
 def score_tasks(spark: SparkSession, tasks: DataFrame, scorer_factory: ScorerFactory,
                 log_path: str, max_attempts: int = 10, calls_per_commit: int = CALLS_PER_COMMIT,
                 requests: DataFrame | None = None, context: str | None = None,
-                partitions: int | None = None, pause: float = FIRST_PAUSE) -> DataFrame:
+                partitions: int | None = None, pause: float = FIRST_PAUSE, patience: float = 0.0) -> DataFrame:
     """Score every task at each horizon into the task score log and return the log."""
     req = requests if requests is not None else task_requests(tasks)
     return run_scoring(spark, req, ["task_id", "horizon"], ["task"], scorer_factory, log_path,
-                       TASK_LOG_SCHEMA, max_attempts, calls_per_commit, context, partitions, pause)
+                       TASK_LOG_SCHEMA, max_attempts, calls_per_commit, context, partitions, pause, patience)
 
 
 def score_familiarity(spark: SparkSession, occupations: DataFrame, scorer_factory: ScorerFactory,
                       log_path: str, table_path: str | None = None, max_attempts: int = 10,
                       calls_per_commit: int = CALLS_PER_COMMIT, requests: DataFrame | None = None,
                       context: str | None = None, partitions: int | None = None,
-                      pause: float = FIRST_PAUSE) -> DataFrame:
+                      pause: float = FIRST_PAUSE, patience: float = 0.0) -> DataFrame:
     """Score every occupation's familiarity with AI; optionally save a headered table."""
     req = requests if requests is not None else familiarity_requests(occupations)
     log = run_scoring(spark, req, ["occupation_code"], ["title"], scorer_factory, log_path,
-                      FAMILIARITY_LOG_SCHEMA, max_attempts, calls_per_commit, context, partitions, pause)
+                      FAMILIARITY_LOG_SCHEMA, max_attempts, calls_per_commit, context, partitions, pause, patience)
     if table_path:
         write_table(log, table_path, fmt="csv")
     return log
@@ -121,7 +123,7 @@ def score_familiarity(spark: SparkSession, occupations: DataFrame, scorer_factor
 def refresh_objective_scores(spark: SparkSession, tasks: DataFrame, log_path: str, scorer_factory: ScorerFactory,
                              table_path: str, requests: DataFrame | None = None, max_attempts: int = 10,
                              calls_per_commit: int = CALLS_PER_COMMIT, context: str | None = None,
-                             partitions: int | None = None, pause: float = FIRST_PAUSE) -> DataFrame:
+                             partitions: int | None = None, pause: float = FIRST_PAUSE, patience: float = 0.0) -> DataFrame:
     """Bring the occupation scores up to date after ``tasks`` changed, asking only about what is new.
 
     ``log_path`` holds the score log as Parquet (``entry_id``, ``task_id``, ``task``,
@@ -151,7 +153,7 @@ def refresh_objective_scores(spark: SparkSession, tasks: DataFrame, log_path: st
         rows.select(*[F.col(f.name).cast(f.dataType) for f in schema if f.name in rows.columns]).write.mode("append").parquet(log_path)
         entry = spark.read.schema(schema).parquet(log_path).agg(F.max("entry_id")).first()[0] or 0
 
-    score_in_batches(todo, cell, (), scorer_factory, save, max_attempts, calls_per_commit, context, partitions, pause)
+    score_in_batches(todo, cell, (), scorer_factory, save, max_attempts, calls_per_commit, context, partitions, pause, patience)
     log = spark.read.schema(schema).parquet(log_path)
     got = log.where(F.col("run_id") == run).select(*cell, F.lit(1).alias("got"))
     asked = (todo.select(*cell).join(got, cell, "left").groupBy("task_id", "task")
@@ -163,3 +165,34 @@ def refresh_objective_scores(spark: SparkSession, tasks: DataFrame, log_path: st
     out = materialize(out, new_work_dir(spark, "occupation_scores"))
     write_table(out, table_path, fmt="csv")
     return out
+
+
+def score_catalogue(spark: SparkSession, occupations: DataFrame, tasks: DataFrame, scorer_factory: ScorerFactory, folder: str,
+                    familiarity: DataFrame | None = None, replacement: DataFrame | None = None, patience: float = 600.0,
+                    **options) -> DataFrame:
+    """Score every occupation's familiarity with AI and every task's replacement risk into one occupation table.
+
+    ``folder`` holds the two score logs; a run that stopped goes on where its logs end.
+    ``familiarity`` and ``replacement`` replace the requests made from the two tables, and
+    ``options`` go to ``run_scoring``.  Per occupation: the familiarity score, the mean task
+    score per horizon, and how many of its questions are ``unanswered``.  Answers that are
+    no numbers count as answered but in no score.  The table is also saved in a new folder
+    under ``folder``, with a header.
+    """
+    known = score_familiarity(spark, occupations, scorer_factory, f"{folder}/familiarity_log", requests=familiarity,
+                              patience=patience, **options)
+    scored = score_tasks(spark, tasks, scorer_factory, f"{folder}/task_log", requests=replacement, patience=patience, **options)
+    answered = F.count_if(F.col("status") == "scored")
+    by_task = scored.groupBy("task_id").agg(answered.alias("answered"), *[
+        F.max(F.when(F.col("horizon") == h, cast_coerce("score"))).alias(c) for h, c in zip(presets.HORIZONS, HORIZON_COLUMNS)])
+    by_occupation = tasks.select("task_id", "occupation_code").join(by_task, "task_id", "left").groupBy("occupation_code").agg(
+        *[F.avg(c).alias(c) for c in HORIZON_COLUMNS],
+        (F.count("*") * len(presets.HORIZONS) - F.coalesce(F.sum("answered"), F.lit(0))).alias("open"))
+    own = known.groupBy("occupation_code").agg(F.max(cast_coerce("score")).alias("familiarity"), answered.alias("answered"))
+    out = (occupations.select("occupation_code", "title").join(own, "occupation_code", "left").join(by_occupation, "occupation_code", "left")
+           .select("occupation_code", "title", "familiarity", *HORIZON_COLUMNS,
+                   (F.coalesce("open", F.lit(0)) + 1 - F.coalesce("answered", F.lit(0))).cast("long").alias("unanswered")))
+    name = f"occupations-{uuid.uuid4().hex[:12]}"
+    out = materialize(out, f"{folder}/{name}/table")
+    write_table(out, f"{folder}/{name}/csv", fmt="csv")
+    return out

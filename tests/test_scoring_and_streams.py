@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from surveyspark.operators.scoring import score_rows
 from surveyspark.plans import cells
 from surveyspark.plans.scores import rerun_agreement
-from surveyspark.plans.scoring import refresh_objective_scores, score_in_batches, score_tasks
+from surveyspark.plans.scoring import refresh_objective_scores, score_catalogue, score_in_batches, score_tasks
 from surveyspark.streaming.correlation import run_race_correlation
 from surveyspark.streaming.ingest import ingest_responses, read_ingested
 
@@ -211,6 +211,33 @@ def test_a_two_second_outage_loses_no_cell(spark, tmp_path):
     assert score_tasks(spark, tasks, factory, str(tmp_path / "log")).where("status = 'scored'").count() == 20
 
 
+def test_a_catalogue_is_scored_through_outages_and_resumed(spark, tmp_path):
+    import time
+
+    def factory():
+        # A made-up client that is down for its first second; it refuses one task and one occupation.
+        up = []
+
+        def scorer(system, user, attempt, context=None):
+            up.append(time.time())
+            if up[-1] - up[0] < 1:
+                raise ConnectionError("down")
+            return "no" if "refuse" in user else "Score: six" if "vague" in user else f"Score: {attempt + 3}"
+        return scorer
+
+    occupations = spark.createDataFrame([("a", "One", None), ("b", "refuse", "x"), ("c", "Three", "x")],
+                                        "occupation_code string, title string, description string")
+    tasks = spark.createDataFrame([(1, "a", "sort"), (2, "a", "vague"), (3, "b", "refuse")], "task_id long, occupation_code string, task string")
+
+    def run(made):
+        out = score_catalogue(spark, occupations, tasks, made, str(tmp_path / "run"), max_attempts=1, calls_per_commit=5)
+        return {r["occupation_code"]: (r["familiarity"], r["score_1_year"], r["score_20_years"], r["unanswered"]) for r in out.collect()}
+
+    want = {"a": (4.0, 4.0, 4.0, 0), "b": (None, None, None, 5), "c": (4.0, None, None, 0)}
+    assert run(factory) == want
+    assert run(lambda: lambda *a, **k: "Score: 1") == want  # nothing is asked again
+
+
 def test_a_stopped_job_keeps_all_batches_but_one(spark):
     req = spark.range(100).selectExpr("id AS k", "'s' AS system", "'u' AS user")
     sizes = []
@@ -291,3 +318,13 @@ def test_calls_are_spread_over_tasks(spark):
     def where():
         return lambda *a, **k: f"Score: {TaskContext.get().partitionId()}"
     assert score_rows(req, where, ["k"], partitions=4).select("score").distinct().count() > 1
+
+
+def test_prompts_name_the_task_the_horizon_and_the_occupation(spark):
+    from surveyspark.plans.scoring import familiarity_requests, task_requests
+    first = task_requests(spark.createDataFrame([(1, "Sort mail.")], "task_id long, task string")).orderBy("horizon_order").first()
+    assert first["user"] == ("Task: Sort mail.\nTime horizon: 1 year\n"
+                             "How likely is it that AI replaces this task within the time horizon?")
+    assert "1 (very unlikely) to 7 (very likely)" in first["system"] and "Score:" in first["system"]
+    row = familiarity_requests(spark.createDataFrame([("a", "Clerk", None)], "occupation_code string, title string, description string")).first()
+    assert row["user"].startswith("Occupation: Clerk\nDescription: \n") and "Score:" in row["system"]

@@ -6,7 +6,7 @@ import zipfile
 
 import pytest
 
-from surveyspark.operators.columns import MissingColumnsError
+from surveyspark.operators.columns import MissingColumnsError, rename_columns
 from surveyspark.sources.csv import read_csv
 from surveyspark.sources.jsonl import append_jsonl, read_jsonl
 from surveyspark.sources.tables import read_csv_table, write_table
@@ -118,3 +118,10 @@ def test_workbooks(spark, tmp_path):
     (tmp_path / "bad" / "c.xlsx").write_bytes(_xlsx(["task"], [["x"]]))
     with pytest.raises(Exception, match="task_id"):
         read_workbooks(spark, str(tmp_path / "bad" / "*.xlsx"), got.schema).collect()
+
+
+def test_mapped_columns_are_renamed_and_the_rest_kept(spark):
+    df = spark.createDataFrame([(1, "x", 2.0)], "a long, `b.c` string, d double")
+    out = rename_columns(df, {"a": "id", "b.c": "note", "absent": "z"})
+    assert out.columns == ["id", "note", "d"] and out.collect() == [(1, "x", 2.0)]
+    assert rename_columns(df, {}).columns == df.columns
