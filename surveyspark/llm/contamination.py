@@ -15,6 +15,7 @@ from surveyspark.sources.tables import materialize
 #: which two are substituted still hold one of the seeds intact.
 MASKS = ((0, 1, 2, 3, 5, 9), (0, 2, 5, 6, 7, 8))
 WINDOW = 13
+LEAST_WORDS = 5  #: words of the shortest item whose passages remove documents
 MIN_EQUAL = 11
 #: Benchmark seeds broadcast at once (about 100 MB); more seeds take more passes over the documents.
 SEEDS_PER_PASS = 1_000_000
@@ -99,10 +100,15 @@ def _most_equal(a: Column, b: Column) -> Column:
     return F.array_max(F.transform(starts, lambda s: F.aggregate(F.slice(same, s, WINDOW), F.lit(0), lambda n, x: n + x)))
 
 
-def without_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark passage, with their columns unchanged."""
-    leaks = benchmark_overlaps(docs, benchmark, id_col, text_col).select(
-        F.col("doc_id").alias("_leak_id"), F.col("text_key").alias("_leak_key")).distinct()
+def without_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     least_words: int = LEAST_WORDS) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark passage, with their columns unchanged.
+
+    Items of fewer than ``least_words`` words remove nothing, as their words also stand in
+    documents that never saw the benchmark; ``benchmark_overlaps`` still reports them.
+    """
+    benchmark = benchmark.where(F.size(words_of(benchmark["text"])) >= least_words)
+    leaks = benchmark_overlaps(docs, benchmark, id_col, text_col).select("doc_id", "text_key").distinct()
     leaks = materialize(leaks, new_work_dir(docs.sparkSession, "leaks"))
-    same = docs[id_col].eqNullSafe(leaks["_leak_id"]) & (F.xxhash64(docs[text_col]) == leaks["_leak_key"])
+    same = docs[id_col].eqNullSafe(leaks["doc_id"]) & (F.xxhash64(docs[text_col]) == leaks["text_key"])
     return docs.join(leaks, same, "left_anti")

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from surveyspark.llm.sampling import about
 from surveyspark.llm.words import LETTERS, Words, fold, slices
@@ -220,4 +221,5 @@ def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_i
                 [batch.column(0), pa.array(names[np.where(known, best, k)], pa.string()), pa.array(np.clip(score, 0, 1))],
                 names=["doc_id", "lang_pred", "score"])
 
-    return source.mapInArrow(run, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double")
+    return source.mapInArrow(run, StructType([source.schema["doc_id"], StructField("lang_pred", StringType()),
+                                              StructField("score", DoubleType())]))

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from surveyspark.functions.sqltext import ident
 from surveyspark.session import new_work_dir
 from surveyspark.sources.tables import materialize
 
@@ -77,8 +78,9 @@ def mix(docs: DataFrame, max_repeats: float | None = 2.0, min_entropy: float | N
     stay or go together.  Columns named like the new ones are replaced.
     """
     spark = docs.sparkSession
-    place = F.xxhash64(F.lit(seed), docs[id_col])
-    sized = docs.select(docs[source_col].alias("source"), word_count(docs[text_col]).alias("tokens"), place.alias("place"))
+    source, text = F.col(ident(source_col)), F.col(ident(text_col))
+    place = F.xxhash64(F.lit(seed), F.col(ident(id_col)))
+    sized = docs.select(source.alias("source"), word_count(text).alias("tokens"), place.alias("place"))
     blocks = (sized.groupBy("source", F.shiftright("place", 64 - BLOCK_BITS).alias("block"))
               .agg(F.sum("tokens").alias("tokens")))
     blocks = materialize(blocks, new_work_dir(spark, "mix"))
@@ -87,14 +89,14 @@ def mix(docs: DataFrame, max_repeats: float | None = 2.0, min_entropy: float | N
     plan = materialize(_cut(sized, blocks, plan), new_work_dir(spark, "mix")).withColumnRenamed("source", "_source")
 
     new = ("mix_pass", "mix_order", "mix_weight")
-    kept = [docs[c] for c in docs.columns if c not in new]
-    reads = F.col("_passes") + F.when(place < F.col("_cut"), 1).otherwise(0)
-    return (docs.join(plan, docs[source_col].eqNullSafe(plan["_source"]))
-            .select(*kept, place.alias("_place"), F.col("_weight").alias("mix_weight"),
-                    F.explode(F.sequence(F.lit(0), F.greatest(reads, F.lit(1)) - 1)).alias("mix_pass"), reads.alias("_reads"))
-            .where("_reads > 0")
-            .withColumn("mix_order", F.xxhash64("mix_pass", F.shiftright("_place", 64 - BLOCK_BITS)))
-            .drop("_place", "_reads"))
+    rows = docs.select(F.struct(*[F.col(ident(c)) for c in docs.columns if c not in new]).alias("row"),
+                       source.alias("source"), place.alias("place"))
+    reads = F.col("_passes") + F.when(F.col("place") < F.col("_cut"), 1).otherwise(0)
+    return (rows.join(plan, rows["source"].eqNullSafe(plan["_source"]))
+            .select("row", "place", F.col("_weight").alias("mix_weight"), reads.alias("reads"),
+                    F.explode(F.sequence(F.lit(0), F.greatest(reads, F.lit(1)) - 1)).alias("mix_pass"))
+            .where("reads > 0")
+            .select("row.*", "mix_weight", "mix_pass", F.xxhash64("mix_pass", F.shiftright("place", 64 - BLOCK_BITS)).alias("mix_order")))
 
 
 def _budgets(totals: DataFrame, exponent: float, budget: int | None) -> DataFrame:

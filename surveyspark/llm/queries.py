@@ -15,7 +15,7 @@ from surveyspark.llm.neighbours import near_duplicate_vectors
 from surveyspark.llm.packing import pack, token_pieces
 from surveyspark.llm.quality import pool, score_quality, train_quality, train_vectors
 from surveyspark.llm.secrets import secret_report
-from surveyspark.llm.sharding import even_tree, place, shard_of
+from surveyspark.llm.sharding import even_tree, place, shard_of, with_one_more
 from surveyspark.llm.simhash import simhash_groups
 from surveyspark.llm.tokens import read_pieces, token_counts
 from surveyspark.llm.toxicity import score_toxicity, train_toxicity
@@ -43,7 +43,7 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """The training stream's reads of each document, with sources evened out by temperature."""
-    return mix(read_table(spark, root, "documents")).select("doc_id", "source", "mix_pass", "mix_order", "mix_weight")
+    return mix(read_table(spark, root, "documents").select("doc_id", "source", "text")).select("doc_id", "source", "mix_pass", "mix_order", "mix_weight")
 
 
 def document_shards(spark: SparkSession, root: str, shards: int = 40) -> DataFrame:
@@ -52,7 +52,7 @@ def document_shards(spark: SparkSession, root: str, shards: int = 40) -> DataFra
     docs = read_table(spark, root, "documents").select(
         "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law"))
-    docs = docs.withColumn("grown_shard", shard_of(docs["doc_id"], even_tree(shards + 1)))
+    docs = docs.withColumn("grown_shard", shard_of(docs["doc_id"], with_one_more(even_tree(shards), shards)))
     return place(docs, even_tree(shards)).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 

@@ -58,9 +58,7 @@ def train_markov(samples: DataFrame, text_col: str = "text", secret_col: str = "
     whatever the size of the samples.  Without samples of both kinds every ratio is 0.
     """
     pairs = (samples.where(samples[text_col].isNotNull() & samples[secret_col].isNotNull())
-             .select(samples[secret_col].alias("y"), samples[text_col].alias("t"))
-             .withColumn("i", F.explode(F.sequence(F.lit(1), F.greatest(F.char_length("t") - 1, F.lit(1)))))
-             .select("y", _pair(F.col("t"), F.col("i")).alias("pair")).where("pair is not null"))
+             .select(samples[secret_col].alias("y"), F.explode(_pairs(samples[text_col])).alias("pair")).where("pair is not null"))
     counts = ([1.0] * SYMBOLS ** 2, [1.0] * SYMBOLS ** 2)
     for row in pairs.groupBy("y", "pair").count().collect():  # at most 2 * SYMBOLS ** 2 rows
         counts[int(row["y"])][row["pair"]] += row["count"]
@@ -73,17 +71,18 @@ def train_markov(samples: DataFrame, text_col: str = "text", secret_col: str = "
     return out
 
 
-def _pair(text: Column, i: Column) -> Column:
-    """Index of the character pair at ``i`` (from 1); null beyond the text or outside the alphabet."""
-    a, b = (F.ascii(F.substring(text, i + n, F.lit(1))) - FIRST for n in (0, 1))
-    return F.when(a.between(0, SYMBOLS - 1) & b.between(0, SYMBOLS - 1), a * SYMBOLS + b)
+def _pairs(text: Column) -> Column:
+    """Index of each character and the next one as a pair; null outside the alphabet and after the last character."""
+    codes = F.transform(F.split(text, ""), lambda c: F.ascii(c) - FIRST)
+    known = lambda c: c.between(0, SYMBOLS - 1)
+    return F.zip_with(codes, F.slice(codes, 2, F.greatest(F.char_length(text) - 1, F.lit(0))),
+                      lambda a, b: F.when(known(a) & known(b), a * SYMBOLS + b))
 
 
 def markov_score(text: Column, ratios: list[float]) -> Column:
-    """Summed log-likelihood ratio of a string's character pairs."""
+    """Summed log-likelihood ratio of a string's character pairs, in time proportional to its length."""
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
-    places = F.sequence(F.lit(1), F.greatest(F.char_length(text) - 1, F.lit(1)))
-    return F.aggregate(places, F.lit(0.0), lambda s, i: s + F.coalesce(F.get(table, _pair(text, i)), F.lit(0.0)))
+    return F.aggregate(_pairs(text), F.lit(0.0), lambda s, pair: s + F.coalesce(F.get(table, pair), F.lit(0.0)))
 
 
 def labelled_samples(docs: DataFrame, text_col: str = "text") -> DataFrame:

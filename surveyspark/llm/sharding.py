@@ -8,6 +8,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from surveyspark.functions.sqltext import ident
+
 #: A tree of shards: a leaf is ``(shard number, weight)``, an inner node maps names to subtrees.
 Tree = Mapping[str, "Tree | tuple[int, float]"]
 ROWS_PER_BLOCK = 20_000
@@ -30,6 +32,15 @@ def even_tree(shards: int, racks: int = 2, per_rack: int = 5) -> dict:
     return tree
 
 
+def with_one_more(tree: Tree, shard: int, weight: float = 1.0) -> dict:
+    """``tree`` with a new shard in a region of its own.
+
+    No other subtree changes, so keys only move into the new shard, whatever the
+    tree's size.  ``even_tree`` of a larger number may group shards anew instead.
+    """
+    return {**tree, f"single{shard}": {"rack0": {f"shard{shard}": (shard, weight)}}}
+
+
 def weight_of(node: Tree | tuple[int, float]) -> float:
     return float(node[1]) if isinstance(node, tuple) else sum(map(weight_of, node.values()))
 
@@ -86,19 +97,18 @@ def place(docs: DataFrame, tree: Tree, id_col: str = "doc_id", shard_col: str =
     and shifted by the number of rows in the blocks before it.  Columns of ``docs``
     named like the new ones are replaced.
     """
-    key = docs[id_col]
-    rows = docs.withColumns({"_shard": shard_of(key, tree), "_order": F.xxhash64(key, F.lit("slot"))})
+    key, kept = F.col(ident(id_col)), [F.col(ident(c)) for c in docs.columns if c not in (shard_col, slot_col)]
+    rows = docs.select(F.struct(*kept).alias("row"), key.alias("key"), shard_of(key, tree).alias("shard"),
+                       F.xxhash64(key, F.lit("slot")).alias("order"))
     shards = len(_leaves(tree))
     blocks = max(1, math.ceil(docs.count() / (shards * rows_per_block)))
-    rows = rows.withColumn("_block", F.pmod("_order", F.lit(blocks)).cast("int"))
-    sizes = rows.groupBy("_shard", "_block").count()
-    earlier = Window.partitionBy("_shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_shard", "_block", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
-    within = F.row_number().over(Window.partitionBy("_shard", "_block").orderBy("_order", key))
-    placed = rows.withColumn("_within", within).join(offsets, ["_shard", "_block"])
-    kept = [docs[c] for c in docs.columns if c not in (shard_col, slot_col)]
-    return placed.select(*kept, F.col("_shard").alias(shard_col),
-                         (F.col("_offset") + F.col("_within") - 1).cast("long").alias(slot_col))
+    rows = rows.withColumn("block", F.pmod("order", F.lit(blocks)).cast("int"))
+    sizes = rows.groupBy("shard", "block").count()
+    earlier = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("shard", "block", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("offset"))
+    within = F.row_number().over(Window.partitionBy("shard", "block").orderBy("order", "key"))
+    placed = rows.withColumn("within", within).join(offsets, ["shard", "block"])
+    return placed.select("row.*", F.col("shard").alias(shard_col), (F.col("offset") + F.col("within") - 1).cast("long").alias(slot_col))
 
 
 def _leaves(node: Tree | tuple[int, float]) -> list[int]:

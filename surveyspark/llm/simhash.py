@@ -9,6 +9,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
+from surveyspark.functions.sqltext import ident
 from surveyspark.llm.components import connected_components
 from surveyspark.session import new_work_dir
 from surveyspark.sources.tables import materialize
@@ -165,7 +166,7 @@ def without_near_copies(docs: DataFrame, text_col: str = "text", words: int = 3,
     first row of a group stays.
     """
     spark = docs.sparkSession
-    named = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), F.monotonically_increasing_id().alias("row"))
+    named = docs.select(F.struct(*[F.col(ident(c)) for c in docs.columns]).alias("doc"), F.monotonically_increasing_id().alias("row"))
     named = materialize(named, new_work_dir(spark, "numbered"))
     groups = simhash_groups(named.select("row", F.col("doc").getField(text_col).alias("text")), "row", "text", words, max_bits)
     copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row"))
