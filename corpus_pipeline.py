@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from surveyspark.functions.sqltext import ident
 from surveyspark.llm.contamination import without_overlaps
 from surveyspark.llm.language import UNDETERMINED, predict_language, train_language_model
 from surveyspark.llm.mixing import mix
@@ -20,7 +21,7 @@ MOST_REPEATS = 2.0  #: how often the scarcest source is read while the largest i
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents mostly in one known language; texts without a letter and even mixtures go."""
     model = train_language_model(docs)
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["text"])
+    rows = docs.select(F.struct(*[F.col(ident(c)) for c in docs.columns]).alias("row"), docs["text"])
     named = predict_language(rows, model, id_col="row")
     return named.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_CERTAINTY)).select("doc_id.*")
 
@@ -37,7 +38,8 @@ def no_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def even_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document, those of small sources repeated until the sources have their weights."""
-    return mix(docs, max_repeats=MOST_REPEATS).select(*[F.col(f"`{c}`") for c in docs.columns])
+    row = F.struct(*[F.col(ident(c)) for c in docs.columns]).alias("row")  # keeps columns that are named like those of the mix
+    return mix(docs.select("doc_id", "source", "text", row), max_repeats=MOST_REPEATS).select("row.*")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
