@@ -14,8 +14,7 @@ from surveyspark.llm.sampling import about
 from surveyspark.llm.words import LETTERS, Words, fold, slices
 
 BITS = 16  #: buckets of each feature table
-SAMPLE_ROWS = 4000  #: labelled documents that the model is fitted on
-SAMPLE_CHARS = 800  #: characters taken from each of them, at a hashed place
+SAMPLE_ROWS = 2000  #: labelled texts that the model is fitted on
 CHAIN = 48  #: words of a training chain
 UNDETERMINED = "und"
 
@@ -31,9 +30,9 @@ class LanguageModel:
     moves: np.ndarray
 
 
-def _features(words: Words) -> Iterator[tuple[np.ndarray | slice, np.ndarray]]:
-    """Groups of (words, feature number): affixes of one to three bytes, then every three-byte run inside."""
-    data, start, length = words.data, words.start, words.length
+def _features(words: Words, chosen: np.ndarray | slice = slice(None)) -> Iterator[tuple[np.ndarray | slice, np.ndarray]]:
+    """Groups of (places in ``chosen``, feature number): affixes of one to three bytes, then every three-byte run inside."""
+    data, start, length = words.data, words.start[chosen], words.length[chosen]
     everything = slice(None)
     front, back = np.zeros(start.size, np.uint64), np.zeros(start.size, np.uint64)
     for n in range(3):
@@ -116,9 +115,9 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     """Fits the field on rows with a language; rows without one or without text are skipped.
 
     The lexicon counts the words of all rows in Spark.  Affix and n-gram weights
-    and transitions are learned from a stretch of about ``sample_rows`` distinct texts,
-    chosen by a hash, however often each occurs.  Stretches of different languages are joined into chains,
-    so the transitions have seen texts that switch.
+    and transitions are learned from about ``sample_rows`` distinct whole texts, chosen
+    by a hash, however often each occurs.  Pieces of different languages are joined into
+    chains, so the transitions have seen texts that switch.
     """
     rows = labelled.select(labelled[lang_col].alias("lang"), labelled[text_col].alias("text")).where(
         "lang is not null and text is not null")
@@ -127,11 +126,10 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     model = LanguageModel(languages, lexicon, 1.0, np.zeros((1 << BITS, k), np.float32), np.zeros((k, k)))
     if k < 2:
         return model
-    place = F.xxhash64("text", F.lit(seed))
-    stretches = rows.select("lang", place.alias("h"), F.substring(
-        "text", (F.pmod(place, F.greatest(F.char_length("text") - SAMPLE_CHARS, F.lit(1))) + 1).cast("int"),
-        F.lit(SAMPLE_CHARS)).alias("text")).groupBy("lang", "h").agg(F.min("text").alias("text"))
-    sample = about(stretches, F.col("h"), sample_rows).toPandas().sort_values(["h", "lang"])
+    keyed = rows.withColumn("h", F.xxhash64("text", F.lit(seed)))
+    texts = keyed.select("lang", "h").distinct().count()
+    sample = (about(keyed, F.col("h"), sample_rows, texts).groupBy("lang", "h").agg(F.min("text").alias("text"))
+              .toPandas().sort_values(["h", "lang"]))
 
     words = Words([t.lower().encode("utf-8", "replace") for t in sample["text"]], LETTERS)
     label = sample["lang"].map({l: n for n, l in enumerate(languages)}).to_numpy()[words.row]
@@ -142,37 +140,35 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     order = np.concatenate(pieces)
     order = order[:order.size // CHAIN * CHAIN] if order.size >= CHAIN else order
     width = min(CHAIN, order.size)
-    groups = [(np.arange(label.size) if isinstance(i, slice) else i, f) for i, f in _features(words)]
     lex = lexicon[fold(words.hashes()[0], BITS)]
     speed, moved = np.full((1 << BITS, k), 1e-6), np.full((k, k), 1e-6)
     chains = order.reshape(-1, width)
     for part in [p for _ in range(epochs) for p in np.array_split(rng.permutation(len(chains)), min(8, len(chains)))]:
         used = chains[part].ravel()
-        scores = lex * model.lexicon_weight
+        own, groups, y = lex[used], list(_features(words, used)), label[used]
+        scores = own * model.lexicon_weight
         for index, feature in groups:
             scores[index] += model.weights[feature]
-        first = np.arange(len(part)) * width
-        error = marginals(scores[used], model.moves, first, np.full(len(part), width))
-        pairs = _pair_marginals(scores[used], model.moves, error, first, width)
-        y = label[used]
-        error[np.arange(y.size), y] -= 1.0
+        error = marginals(scores, model.moves, np.arange(len(part)) * width, np.full(len(part), width))
+        pairs = _pair_marginals(scores, model.moves, error, width)
         inner = np.arange(y.size) % width > 0
         np.subtract.at(pairs, (y[np.flatnonzero(inner) - 1], y[inner]), 1.0)
-        spread = np.zeros((label.size, k))
-        spread[used] = error / y.size
+        error[np.arange(y.size), y] -= 1.0
+        error /= y.size
         gradient = np.zeros((1 << BITS, k))
         for index, feature in groups:
-            np.add.at(gradient, feature, spread[index])
+            for n in range(k):
+                gradient[:, n] += np.bincount(feature, error[index, n], 1 << BITS)
         speed += gradient ** 2
         model.weights -= (0.1 * gradient / np.sqrt(speed)).astype(np.float32)
         pairs /= y.size
         moved += pairs ** 2
         model.moves -= 0.1 * pairs / np.sqrt(moved)
-        model.lexicon_weight -= 0.1 * float((spread * lex).sum())
+        model.lexicon_weight -= 0.1 * float((error * own).sum())
     return model
 
 
-def _pair_marginals(scores: np.ndarray, moves: np.ndarray, single: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
+def _pair_marginals(scores: np.ndarray, moves: np.ndarray, single: np.ndarray, width: int) -> np.ndarray:
     """Expected number of each transition over chains of equal length."""
     k = scores.shape[1]
     local = np.exp(scores - scores.max(axis=1, keepdims=True)).reshape(-1, width, k)

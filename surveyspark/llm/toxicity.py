@@ -14,13 +14,10 @@ from surveyspark.llm.words import LETTERS, Words, slices
 from surveyspark.session import new_work_dir
 from surveyspark.sources.tables import materialize
 
-EXAMPLES = 8000  #: labelled documents of each class that serve as examples
+EXAMPLES = 2000  #: labelled documents of each class that serve as examples
 NEIGHBOURS = 15
 BLOCK = 64  #: examples per block of the index
 FIRST_BLOCKS = 8  #: blocks opened to find the bar for the others
-STEMS = (4, 5, 6)  #: bytes of word beginnings that are terms beside whole words
-MIN_EXAMPLES = 5  #: examples of label 1 that a term must occur in
-MIN_RATIO = 4.0  #: how much commoner a term must be under label 1
 
 
 def _bar(score: np.ndarray) -> float:
@@ -28,47 +25,26 @@ def _bar(score: np.ndarray) -> float:
     return float(np.partition(score, -NEIGHBOURS)[-NEIGHBOURS]) - 2e-9 if score.size > NEIGHBOURS else 0.0
 
 
+def _places(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges of ``size`` that start at ``begin``, one range after the other."""
+    return np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
 def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Row and hash of every word and word beginning."""
+    """Row and hash of every word, in lower case."""
     words = Words([t.decode("utf-8").lower().encode("utf-8", "replace") for t in texts], LETTERS)
-    whole, stems = words.hashes(STEMS)
-    rows, terms = [words.row], [whole]
-    for n in STEMS:
-        longer = words.length > n
-        rows.append(words.row[longer])
-        terms.append(stems[n][longer] + np.uint64(n))
-    return np.concatenate(rows), np.concatenate(terms).view(np.int64)
+    return words.row, words.hashes()[0].view(np.int64)
 
 
-def choose_terms(examples: DataFrame) -> np.ndarray:
-    """Sorted hashes of the terms that speak for label 1, from ``(text, y)`` examples.
-
-    A term counts once per document, in Spark.  It is kept if at least
-    ``MIN_EXAMPLES`` documents of label 1 have it and it is ``MIN_RATIO`` times as
-    common there as under label 0.
-    """
+def vocabulary(texts: DataFrame) -> np.ndarray:
+    """Sorted hashes of all words of a table with one column of texts."""
 
     def once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            label = np.asarray(batch.column(1).to_numpy(zero_copy_only=False), dtype=np.int64)
-            for first, texts in slices(batch.column(0)):
-                rows, terms = _terms(texts)
-                order = np.lexsort((rows, terms))
-                rows, terms = rows[order], terms[order]
-                new = np.ones(terms.size, bool)
-                new[1:] = (terms[1:] != terms[:-1]) | (rows[1:] != rows[:-1])
-                found, place = np.unique(terms[new], return_inverse=True)
-                of = label[first + rows[new]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found), *[pa.array(np.bincount(place[of == y], minlength=found.size)) for y in (1, 0)]],
-                    names=["term", "yes", "no"])
-
-    size = {r["y"]: r["count"] for r in examples.groupBy("y").count().collect()}
-    ratio = (F.col("yes") / F.lit(float(size.get(1, 1)))) / ((F.col("no") + 0.5) / F.lit(size.get(0, 0) + 1.0))
-    kept = (examples.select("text", F.col("y").cast("long")).mapInArrow(once, "term long, yes long, no long")
-            .groupBy("term").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
-            .where((F.col("yes") >= MIN_EXAMPLES) & (ratio >= MIN_RATIO)).select("term").toPandas())
-    return np.sort(kept["term"].to_numpy(dtype=np.int64))
+            for _, part in slices(batch.column(0)):
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(_terms(part)[1]))], names=["term"])
+
+    return np.sort(texts.mapInArrow(once, "term long").distinct().toPandas()["term"].to_numpy(dtype=np.int64))
 
 
 def count_terms(docs: DataFrame, terms: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -94,49 +70,68 @@ def count_terms(docs: DataFrame, terms: np.ndarray, id_col: str = "doc_id", text
     return source.mapInArrow(run, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, term array<int>, times array<int>")
 
 
+def _document_frequency(counted: DataFrame, size: int) -> np.ndarray:
+    """In how many rows of ``counted`` each of ``size`` terms occurs; every task adds up its own rows."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
+        for batch in batches:
+            total += np.bincount(batch.column(0).flatten().to_numpy(), minlength=size)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(total[seen])], names=["term", "n"])
+
+    sums = counted.select("term").mapInArrow(add, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    frequency = np.zeros(size)
+    frequency[sums["term"]] = sums["n"]
+    return frequency
+
+
 @dataclass
 class ExampleIndex:
     """Inverted lists of labelled examples, cut into blocks of ``BLOCK`` examples.
 
-    The entries of term t in block b are ``cuts[t, b]`` to ``cuts[t, b + 1]`` of
-    ``example`` and ``weight``, and ``most[t, b]`` is the largest of their weights.
+    Term t has the cells ``cells[t]`` to ``cells[t + 1]``, one for each block it
+    occurs in.  Cell c belongs to ``block[c]``, ``most[c]`` is its largest weight and
+    its entries are ``cuts[c]`` to ``cuts[c + 1]`` of ``example`` and ``weight``.
     """
 
-    idf: np.ndarray
+    factor: np.ndarray  #: weight of one occurrence of each term
     label: np.ndarray
     example_id: np.ndarray
+    cells: np.ndarray
+    block: np.ndarray
+    most: np.ndarray
     cuts: np.ndarray
     example: np.ndarray
     weight: np.ndarray
-    most: np.ndarray
     base: float = 0.5  #: score of a text without terms
     slope: float = 1.0
     shift: float = 0.0
 
     @classmethod
-    def build(cls, idf: np.ndarray, label: np.ndarray, example_id: np.ndarray, term: list, times: list) -> ExampleIndex:
+    def build(cls, factor: np.ndarray, label: np.ndarray, example_id: np.ndarray, term: list, times: list) -> ExampleIndex:
         size = np.array([len(t) for t in term], dtype=np.int64)
         of = np.repeat(np.arange(size.size), size)
         terms = np.concatenate([np.zeros(0, np.int64), *term]).astype(np.int64)
-        weight = (1 + np.log(np.concatenate([np.ones(0), *times]))) * idf[terms]
+        weight = (1 + np.log(np.concatenate([np.zeros(0), *times]))) * factor[terms]
         weight /= np.sqrt(np.bincount(of, weight ** 2, minlength=size.size))[of]
-        blocks = max(1, -(-size.size // BLOCK))
         order = np.lexsort((of, terms))
         terms, of, weight = terms[order], of[order], weight[order]
-        cell = terms * blocks + of // BLOCK
-        ends = np.searchsorted(cell, np.arange(idf.size * blocks + 1))
-        most = np.zeros(idf.size * blocks)
-        np.maximum.at(most, cell, weight)
-        cuts = np.column_stack([ends[:-1].reshape(idf.size, blocks), ends[blocks::blocks]])
-        return cls(idf, label, example_id, cuts, of, weight, most.reshape(idf.size, blocks))
-
-    def cosines(self, term: np.ndarray, query: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """Cosine of a query to every example, with 0 for examples outside ``blocks``."""
-        begin = self.cuts[term[:, None], blocks].ravel()
-        size = self.cuts[term[:, None], blocks + 1].ravel() - begin
-        at = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
-        return np.bincount(self.example[at], self.weight[at] * np.repeat(np.repeat(query, blocks.size), size),
-                           minlength=self.label.size)
+        blocks = max(1, -(-size.size // BLOCK))
+        cell, begin = np.unique(terms * blocks + of // BLOCK, return_index=True)
+        most = np.maximum.reduceat(weight, begin) if begin.size else weight
+        return cls(factor, label, example_id, np.searchsorted(cell, np.arange(factor.size + 1) * blocks), cell % blocks, most,
+                   np.append(begin, weight.size), of, weight)
+
+    def cosines(self, cells: np.ndarray, query: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """Cosine of a query, given by its weight in each cell, to every example; 0 outside ``blocks``."""
+        wanted = np.zeros(-(-self.label.size // BLOCK), bool)
+        wanted[blocks] = True
+        opened = wanted[self.block[cells]]
+        begin = self.cuts[cells[opened]]
+        size = self.cuts[cells[opened] + 1] - begin
+        at = _places(begin, size)
+        return np.bincount(self.example[at], self.weight[at] * np.repeat(query[opened], size), minlength=self.label.size)
 
     def nearest(self, term: np.ndarray, times: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The ``NEIGHBOURS`` examples of highest cosine and their cosines; exact, ties to the first example.
@@ -146,17 +141,18 @@ class ExampleIndex:
         together.  ``skip`` leaves one example out.
         """
         term = np.asarray(term)
-        query = (1 + np.log(times)) * self.idf[term]
-        query /= np.linalg.norm(query)
-        reach = query @ self.most[term]
+        query = (1 + np.log(times)) * self.factor[term]
+        size = self.cells[term + 1] - self.cells[term]
+        cells, query = _places(self.cells[term], size), np.repeat(query / np.linalg.norm(query), size)
+        reach = np.bincount(self.block[cells], query * self.most[cells], minlength=-(-self.label.size // BLOCK))
         order = np.argsort(-reach, kind="stable")
         first, others = order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]
-        score = self.cosines(term, query, first)
+        score = self.cosines(cells, query, first)
         if skip >= 0:
             score[skip] = 0
         others = others[reach[others] >= max(_bar(score), 1e-300)]
         if others.size:
-            score += self.cosines(term, query, others)
+            score += self.cosines(cells, query, others)
             if skip >= 0:
                 score[skip] = 0
         best = np.flatnonzero((score > 0) & (score >= _bar(score)))
@@ -176,39 +172,49 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label_col: str, id_col: s
     """The index of labelled examples, and the terms of every row of ``docs`` to score.
 
     About ``examples`` documents of each label, chosen by a hash of their id, are
-    the examples; null labels are skipped.  Terms are chosen on them, while inverse
-    document frequencies count all of ``docs``.  Votes are calibrated on the
-    examples themselves, each scored without itself and weighted by how many
-    documents of its label it stands for.
+    the examples; null labels are skipped.  Every word of theirs is a term, and a
+    word that no example has cannot bring a text closer to any.  A term weighs its
+    inverse document frequency over all of ``docs`` times its relevance, the
+    logarithm of how much commoner it is under label 1, so that a telling word
+    outweighs a shared topic.  Votes are calibrated on the examples themselves, each
+    scored without itself and weighted by how many documents of its label it stands
+    for.
     """
     spark = docs.sparkSession
     known = labels.select(labels[id_col].alias("id"), labels[label_col].cast("int").alias("y")).where("y is not null and id is not null")
     total = {r["y"]: r["count"] for r in known.groupBy("y").count().collect()}
     chosen = about(known.where("y = 1"), F.col("id"), examples).union(about(known.where("y = 0"), F.col("id"), examples))
     chosen = materialize(chosen, new_work_dir(spark, "examples"))
-    text = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).join(F.broadcast(chosen), "id")
-    terms = choose_terms(text.select("text", "y"))
+    terms = vocabulary(docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).join(F.broadcast(chosen), "id").select("text"))
 
     counted = materialize(count_terms(docs, terms, id_col, text_col), new_work_dir(spark, "terms"))
-    seen = counted.select(F.explode("term").alias("t")).groupBy("t").count().toPandas()
-    frequency = np.zeros(terms.size)
-    frequency[seen["t"]] = seen["count"]
-    idf = np.log((counted.count() + 1) / (frequency + 1)) + 1
+    idf = np.log((counted.count() + 1) / (_document_frequency(counted, terms.size) + 1)) + 1
 
     rows = counted.join(F.broadcast(chosen), counted["doc_id"] == chosen["id"]).select("id", "y", "term", "times").toPandas()
     filled = rows["term"].map(len) > 0
     rate = {y: total[y] / max(1, int((rows["y"] == y).sum())) for y in total}
     empty = rows[~filled]["y"].map(rate).groupby(rows["y"]).sum()
-    rows = rows[filled].assign(lead=lambda r: r["term"].map(lambda t: int(t[np.argmin(frequency[t])])))
-    rows = rows.sort_values(["lead", "id"], kind="stable")  # like examples share blocks
+    rows = rows[filled]
+    factor = idf * _relevance(rows["y"].to_numpy(), list(rows["term"]), terms.size)
+    lead = [int(t[np.argmax(factor[t] * (1 + np.log(n)))]) for t, n in zip(rows["term"], rows["times"])]
+    rows = rows.assign(lead=lead).sort_values(["y", "lead", "id"], kind="stable")  # like examples share blocks
     y = rows["y"].to_numpy(dtype=np.float64)
-    index = ExampleIndex.build(idf, y, rows["id"].to_numpy(), list(rows["term"]), list(rows["times"]))
+    index = ExampleIndex.build(factor, y, rows["id"].to_numpy(), list(rows["term"]), list(rows["times"]))
     index.base = float((empty.get(1, 0.0) + total.get(1, 0) / (sum(total.values()) + 1)) / (empty.sum() + 1)) if total else 0.5
     votes = np.array([index.vote(*index.nearest(t, n, skip)) for skip, (t, n) in enumerate(zip(rows["term"], rows["times"]))])
     index.slope, index.shift = _calibrate(votes, y, rows["y"].map(rate).to_numpy(dtype=np.float64))
     return index, counted
 
 
+def _relevance(y: np.ndarray, term: list, size: int) -> np.ndarray:
+    """log2(1 + r) of each term, r being how many times commoner it is in examples of label 1 than in the others."""
+    share = []
+    for label in (1, 0):
+        own = [t for t, of in zip(term, y) if of == label]
+        share.append((np.bincount(np.concatenate([np.zeros(0, np.int64), *own]).astype(np.int64), minlength=size) + 0.5) / (len(own) + 1))
+    return np.log2(1 + share[0] / share[1])
+
+
 def _calibrate(votes: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
     """Slope and shift of a logistic curve over votes, by Newton steps with a weak pull to slope 6."""
     x = np.column_stack([votes - 0.5, np.ones(votes.size)])
@@ -224,7 +230,7 @@ def _calibrate(votes: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[fl
 def score_toxicity(counted: DataFrame, index: ExampleIndex) -> DataFrame:
     """``(doc_id, score, evidence)``: the chance of label 1, and the ids of the nearest examples.
 
-    A text without any chosen term, null and empty ones included, has no
+    A text without any word of the examples, null and empty ones included, has no
     neighbours and gets the share of label 1 among examples like it.
     """
     kind = counted.schema["doc_id"].dataType.simpleString()
