@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import warnings
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +14,16 @@ from surveyspark.session import new_work_dir
 from surveyspark.sources.tables import materialize
 
 LIST = 12  #: neighbours kept per vector inside its group, and as many outside, while the graph is refined
+LINKS = 24  #: neighbours kept instead in a list that is full of links
 FLOOR = 0.7  #: weaker neighbours lead to no link and are dropped
 ORDERS = 6  #: random orders that the first graph is read from
 NEAR = 128  #: vectors on each side that are compared in an order
 CODE_BITS = 24
 AUDITED = 512  #: vectors whose links are searched among all others to measure recall
-CHUNK = 2048  #: vectors compared with each other at once when links are counted
+SHARED = 2048  #: vectors of small groups that share a task when whole groups are compared
+CHUNK = 16384  #: vectors in a block of a very large group
+SPLIT = 8  #: blocks that a group is cut into before they grow beyond ``SHARED``
+STEP = 512  #: vectors of a block that are compared with the other block at once
 PAIRS = "a long, b long, cosine double, own boolean"  #: close vectors, and whether they are in one group already
 
 
@@ -52,7 +55,7 @@ def _pairs(a: np.ndarray, b: np.ndarray, cosine: np.ndarray, own: np.ndarray) ->
                                       names=["a", "b", "cosine", "own"])
 
 
-def _first_graph(points: DataFrame, seed: int) -> DataFrame:
+def _first_graph(points: DataFrame, seed: int, threshold: float) -> DataFrame:
     """Close pairs ``(a, b, cosine, own)`` among vectors that stand near each other in random orders.
 
     An order sorts the vectors of a space by the sides they take of random planes.
@@ -86,7 +89,7 @@ def _first_graph(points: DataFrame, seed: int) -> DataFrame:
                 for start in range(0, len(own), NEAR):
                     stop = min(start + 2 * NEAR, len(own))
                     if stop > skip:
-                        yield _closest(own[start:stop], group[start:stop], x[start:stop])
+                        yield _closest(own[start:stop], group[start:stop], x[start:stop], threshold)
                 held = key[part[0]], own[-NEAR:], group[-NEAR:], x[-NEAR:]
 
     order = ["space", "order", "code", "id"]
@@ -96,36 +99,42 @@ def _first_graph(points: DataFrame, seed: int) -> DataFrame:
             .mapInArrow(near, PAIRS))
 
 
-def _closest(ids: np.ndarray, group: np.ndarray, x: np.ndarray) -> pa.RecordBatch:
-    """The ``LIST`` closest others of each vector inside its group and outside, if at least ``FLOOR`` close."""
+def _closest(ids: np.ndarray, group: np.ndarray, x: np.ndarray, threshold: float) -> pa.RecordBatch:
+    """The closest others of each vector inside its group and outside: ``LIST``, or ``LINKS`` if all are links."""
     cosine = x @ x.T
     np.fill_diagonal(cosine, -1)
     own = group[:, None] == group
     kept = np.zeros(own.shape, bool)
     for side in (own, ~own):
         near = np.where(side, cosine, -1)
-        least = np.partition(near, -LIST, axis=1)[:, [-LIST]] if len(ids) > LIST else FLOOR
-        kept |= near >= np.maximum(least, FLOOR)
+        for size, floor in ((LIST, FLOOR), (LINKS, threshold)):
+            least = np.partition(near, -size, axis=1)[:, [-size]] if len(ids) > size else floor
+            kept |= near >= np.maximum(least, floor)
     a, b = np.nonzero(kept)
     return _pairs(ids[a], ids[b], cosine[a, b], own[a, b])
 
 
-def _shortened(pairs: DataFrame) -> DataFrame:
-    """The ``LIST`` closest neighbours of each vector inside its group, and as many outside."""
+def _shortened(pairs: DataFrame, threshold: float) -> DataFrame:
+    """The ``LIST`` closest neighbours of each vector inside its group, and as many outside.
+
+    A list that is full of links is enlarged to ``LINKS`` of them.
+    """
     rank = F.row_number().over(Window.partitionBy("a", "own").orderBy(F.desc("cosine"), "b"))
     pairs = pairs.groupBy("a", "b", "own").agg(F.max("cosine").alias("cosine"))
-    return pairs.withColumn("rank", rank).where(F.col("rank") <= LIST).drop("rank")
+    size = F.when(F.col("cosine") >= threshold, LINKS).otherwise(LIST)
+    return pairs.withColumn("rank", rank).where(F.col("rank") <= size).drop("rank")
 
 
-def _refined(graph: DataFrame, points: DataFrame) -> DataFrame:
+def _refined(graph: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
     """The graph after every vector has introduced its neighbours to each other."""
 
     def introduce(group: pa.Table) -> pa.Table:
         batch = group.combine_chunks().to_batches()[0]
-        return pa.Table.from_batches([_closest(batch.column(1).to_numpy(), batch.column(2).to_numpy(), _matrix(batch.column(3)))])
+        ids, groups = batch.column(1).to_numpy(), batch.column(2).to_numpy()
+        return pa.Table.from_batches([_closest(ids, groups, _matrix(batch.column(3)), threshold)])
 
     known = graph.join(points.select(F.col("id").alias("b"), "component", "unit"), "b").select("a", "b", "component", "unit")
-    return _shortened(graph.unionByName(known.groupBy("a").applyInArrow(introduce, PAIRS)))
+    return _shortened(graph.unionByName(known.groupBy("a").applyInArrow(introduce, PAIRS)), threshold)
 
 
 def _ends(links: DataFrame, groups: DataFrame) -> DataFrame:
@@ -141,13 +150,17 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(connected_components(every), new_work_dir(groups.sparkSession, "graph"))
 
 
-def _missed(points: DataFrame, groups: DataFrame, threshold: float, seed: int) -> tuple[float, DataFrame]:
+def _missed(points: DataFrame, groups: DataFrame, graph: DataFrame, threshold: float, seed: int) -> tuple[float, DataFrame]:
     """Searches ``AUDITED`` vectors among all others for links between different groups.
 
+    Half of them are drawn from all vectors and half from those with a neighbour in
+    ``graph`` about as close as a link, so links are seen even where they are rare.
     Returns their share of all links found, and the pairs of groups ``(a, b)`` that they connect.
     Links inside a group are all counted later, so these are the only ones that can be missed.
     """
-    asked = points.orderBy(F.xxhash64("id", F.lit(seed))).limit(AUDITED).select("id", "space", "unit").toPandas()
+    close = graph.where(F.col("cosine") >= threshold - (threshold - FLOOR) / 4).select(F.col("a").alias("id")).distinct()
+    half = [rows.orderBy(F.xxhash64("id", F.lit(seed))).limit(AUDITED // 2) for rows in (points.select("id"), close)]
+    asked = points.join(F.broadcast(half[0].union(half[1]).distinct()), "id").select("id", "space", "unit").toPandas()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,37 +180,82 @@ def _missed(points: DataFrame, groups: DataFrame, threshold: float, seed: int) -
     return found.agg(F.sum(apart) / F.sum("n")).first()[0] or 0.0, found.where("a <> b")
 
 
+def _compared(members: DataFrame, meet: Callable[[pa.Table, pa.Table, np.ndarray, bool], pa.Table], threshold: float,
+              schema: str) -> DataFrame:
+    """The tables that ``meet`` makes where all vectors with the same ``set`` are compared.
+
+    ``meet(ours, theirs, near, same)`` gets two blocks of rows and which of them are
+    linked; ``same`` tells that both come from one block, where each pair shows
+    twice.  Small sets share a task.  A large one is cut into blocks, and every two
+    blocks meet in a task of their own, so a row is sent once per block: ``SPLIT``
+    times up to a set of ``SPLIT * CHUNK`` vectors.
+    """
+    size = F.count("*")
+    blocks = F.ceil(F.greatest(F.least(size / SHARED, F.lit(SPLIT)), size / CHUNK)).cast("int")
+    bins = max(1, members.count() // SHARED)
+    shared = F.when(F.col("blocks") > 1, F.col("set")).otherwise(F.pmod(F.xxhash64("set"), F.lit(bins)))
+    placed = (members.join(members.groupBy("set").agg(blocks.alias("blocks")), "set")
+              .select("*", shared.alias("bin"), F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block")))
+    ours = placed.select("*", F.col("block").alias("i"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("j"))
+    theirs = placed.where("block > 0").select("*", F.explode(F.sequence(F.lit(0), F.col("block") - 1)).alias("i"), F.col("block").alias("j"))
+    theirs = theirs.toDF(*theirs.columns)  # new columns, as both sides stem from one table
+    empty = pa.table(dict.fromkeys([c.split()[0] for c in schema.split(", ")], pa.array([], pa.int64())))
+
+    def compare(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
+        same = key[2].as_py() == key[3].as_py()
+        left = left.sort_by("set").combine_chunks()
+        right = left if same else right.sort_by("set").combine_chunks()
+        one, other = (t.column("set").to_numpy() for t in (left, right))
+        found = [empty]
+        for name in np.intersect1d(one, other):
+            (a, b), (c, d) = (np.searchsorted(g, [name, name + 1]) for g in (one, other))
+            whole = right.slice(c, d - c)
+            y, ids = _matrix(whole.column("unit").combine_chunks()), whole.column("id").to_numpy()
+            for start in range(a, b, STEP):
+                part = left.slice(start, min(STEP, b - start))
+                near = _matrix(part.column("unit").combine_chunks()) @ y.T >= threshold
+                found.append(meet(part, whole, near & (part.column("id").to_numpy()[:, None] != ids), same))
+        return pa.concat_tables(found)
+
+    keys = ["blocks", "bin", "i", "j"]
+    return ours.groupBy(*keys).cogroup(theirs.groupBy(*keys)).applyInArrow(compare, schema)
+
+
 def _counted(groups: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
     """``(id, links)``: copies linked to each vector that has links.
 
     Every vector is compared with its whole group, so no link depends on the
-    neighbour lists.  Large groups are compared block by block, small ones share a task.
+    neighbour lists.
     """
-    bins = max(1, groups.count() // CHUNK)
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
-    shared = F.when(F.col("chunks") > 1, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(bins)))
-    member = (groups.join(sizes, "component").join(points, F.col("node") == F.col("id"))
-              .select("component", "id", "copies", "unit", "chunks", shared.alias("bin"),
-                      F.pmod(F.xxhash64("id"), "chunks").cast("int").alias("chunk")))
-    every = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    keys, columns = ["chunks", "bin", "i", "j"], ["component", "id", "copies", "unit", "chunks", "bin"]
-    asking = member.select(*columns, F.col("chunk").alias("i"), every.alias("j"))
-    asked = member.select(*columns, F.col("chunk"), every).toDF(*columns, "j", "i")  # new columns, as both sides stem from one table
-
-    def count(ours: pa.Table, theirs: pa.Table) -> pa.Table:
-        ours, theirs = (t.sort_by("component").combine_chunks() for t in (ours, theirs))
-        ids, links = ours.column("id").to_numpy(), np.zeros(ours.num_rows, np.int64)
-        group, other = (t.column("component").to_numpy() for t in (ours, theirs))
-        for name in np.intersect1d(group, other):
-            (a, b), (c, d) = (np.searchsorted(g, [name, name + 1]) for g in (group, other))
-            mine, whole = ours.slice(a, b - a), theirs.slice(c, d - c)
-            x, y = (_matrix(t.column("unit").combine_chunks()) for t in (mine, whole))
-            near = (x @ y.T >= threshold) & (ids[a:b, None] != whole.column("id").to_numpy())
-            links[a:b] = near.astype(np.int64) @ whole.column("copies").to_numpy()
-        return pa.table({"id": ids, "links": links})
-
-    return (asking.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(count, "id long, links long")
-            .groupBy("id").agg(F.sum("links").alias("links")))
+
+    def count(ours: pa.Table, theirs: pa.Table, near: np.ndarray, same: bool) -> pa.Table:
+        ids, links = [ours.column("id").to_numpy()], [near @ theirs.column("copies").to_numpy()]
+        if not same:
+            ids.append(theirs.column("id").to_numpy())
+            links.append(ours.column("copies").to_numpy() @ near)
+        return pa.table({"id": np.concatenate(ids), "links": np.concatenate(links)})
+
+    members = groups.join(points, groups["node"] == points["id"]).select(F.col("component").alias("set"), "id", "copies", "unit")
+    return _compared(members, count, threshold, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
+
+
+def _all_joined(placed: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of groups ``(a, b)`` with a link between them, from comparing all vectors of each space."""
+
+    def join(ours: pa.Table, theirs: pa.Table, near: np.ndarray, same: bool) -> pa.Table:
+        one, other = (t.column("component").to_numpy() for t in (ours, theirs))
+        a, b = np.nonzero(near & (one[:, None] != other))
+        pairs = np.unique(np.column_stack([one[a], other[b]]), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    members = placed.select(F.col("space").alias("set"), "id", "component", "unit").where("size(unit) > 0")
+    return _compared(members, join, threshold, "a long, b long").distinct()
+
+
+def _placed(points: DataFrame, groups: DataFrame) -> DataFrame:
+    """``points`` with the ``component`` of each; a vector without links is its own."""
+    return (points.join(groups, points["id"] == groups["node"], "left")
+            .select("id", "space", "unit", F.coalesce("component", "id").alias("component")))
 
 
 def near_duplicate_vectors(table: DataFrame, threshold: float = 0.93, recall: float = 0.98, id_col: str = "vec_id",
@@ -211,7 +269,9 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = 0.93, recall: fl
     more of them, so very close neighbours never hide looser links.  An audit
     searches a few hundred vectors among all others and joins the groups it finds
     linked.  While more than ``1 - recall`` of their links were missed, the search
-    goes on, up to ``max_graphs`` times; a warning tells if that was not enough.  ``n_links``
+    goes on.  If ``max_graphs`` searches were not enough, all vectors of a label are
+    compared, which is exact and takes time with the square of their number;
+    ``max_graphs=0`` does so at once.  ``n_links``
     counts other rows linked directly and ``component_id`` is the smallest id
     reachable.  A row with a null label, or a vector that is null, zero or not
     finite, has no link and its own id.
@@ -219,9 +279,13 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = 0.93, recall: fl
     if threshold <= FLOOR:
         raise ValueError(f"threshold must be above {FLOOR}")
     spark = table.sparkSession
-    vector = table[vector_col]
-    space = F.when(table[label_col].isNotNull(), F.xxhash64(table[label_col], F.size(vector)) % (1 << 40))
-    rows = materialize(table.select(table[id_col].cast("long").alias("vec_id"), space.alias("space"), vector.alias("unit"))
+    source = table.select(table[id_col].cast("long").alias("vec_id"), table[label_col].alias("label"),
+                          F.size(table[vector_col]).alias("width"), table[vector_col].alias("unit"))
+    spaces = materialize(source.where("label is not null").select("label", "width").distinct()
+                         .select(F.col("label").alias("of"), F.col("width").alias("size"), F.monotonically_increasing_id().alias("space")),
+                         new_work_dir(spark, "spaces"))
+    rows = materialize(source.join(spaces, (F.col("label") == F.col("of")) & (F.col("width") == F.col("size")), "left")
+                       .select("vec_id", "space", "unit")
                        .mapInArrow(_units, "vec_id long, space long, unit array<double>"), new_work_dir(spark, "vectors"))
     valid = rows.where("space is not null and unit is not null and vec_id is not null")
     points = materialize(valid.groupBy("space", "unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")),
@@ -231,29 +295,28 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = 0.93, recall: fl
     groups = spark.createDataFrame([], "node long, component long")
     for attempt in range(max_graphs):
         while True:
-            placed = (points.join(groups, points["id"] == groups["node"], "left")
-                      .select("id", "space", "unit", F.coalesce("component", "id").alias("component")))
-            first = _first_graph(placed, orders)
+            placed = _placed(points, groups)
+            first = _first_graph(placed, orders, threshold)
             if graph is not None:
                 first = first.unionByName(_ends(graph, groups).select("a", "b", "cosine", (F.col("ga") == F.col("gb")).alias("own")))
-            graph, orders = materialize(_shortened(first), new_work_dir(spark, "graph")), orders + 1
+            graph, orders = materialize(_shortened(first, threshold), new_work_dir(spark, "graph")), orders + 1
             joining = (F.col("cosine") >= threshold) & ~F.col("own")
             links = graph.where(joining).count()
             while True:
-                graph = materialize(_refined(graph, placed), new_work_dir(spark, "graph"))
+                graph = materialize(_refined(graph, placed, threshold), new_work_dir(spark, "graph"))
                 before, links = links, graph.where(joining).count()
                 if links <= before:
                     break
             if not links:
                 break
             groups = _merged(groups, graph.where(joining))
-        missed, joined = _missed(points, groups, threshold, attempt)
+        missed, joined = _missed(points, groups, graph, threshold, attempt)
         if missed:
             groups = _merged(groups, joined)
         if missed <= 1 - recall:
             break
     else:
-        warnings.warn(f"{missed:.1%} of the links of sampled vectors were missed by the last search; raise max_graphs", stacklevel=2)
+        groups = _merged(groups, _all_joined(_placed(points, groups), threshold))
 
     found = (points.join(_counted(groups, points, threshold), "id", "left")
              .join(groups.withColumnRenamed("node", "id"), "id", "left")
