@@ -129,6 +129,6 @@ def secret_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     spans = materialize(spans.select("doc_id", "secret_spans"), new_work_dir(docs.sparkSession, "secrets"))
     listed = lambda a: F.array_join(F.transform(a, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     base = F.filter("secret_spans", lambda s: s["ord"] < len(FORMATS))
-    counts = [F.size(F.filter("secret_spans", lambda s, n=n: s["ord"] == n)).cast("long").alias(f"n_{kind}")
-              for n, (kind, *_) in enumerate(FORMATS)]
+    kinds = F.transform("secret_spans", lambda s: s["kind"])
+    counts = [F.size(F.filter(kinds, lambda k: k == kind)).cast("long").alias(f"n_{kind}") for kind, *_ in FORMATS]
     return spans.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secret_spans")).alias("spans"))
