@@ -1,7 +1,7 @@
 """Scoring rows with a caller-supplied language model, on the executors.
 
 The caller passes a *factory* that builds a scorer on the executor (one
-client per partition).  A scorer is called as
+client per Python worker, which serves all of the worker's tasks).  A scorer is called as
 ``scorer(system, user, attempt=k, context=c)`` and returns the reply text,
 or None for no reply.  A reply without the score marker is asked again,
 up to ``max_attempts`` times, and so is a call that raises an error, which
@@ -19,7 +19,8 @@ from __future__ import annotations
 
 import re
 import time
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -35,8 +36,34 @@ _MARKER = re.compile(r"score:", re.IGNORECASE | re.ASCII)
 # Seconds that a scorer rests after a first failed attempt, and at most.
 FIRST_PAUSE, LONGEST_PAUSE = 0.5, 60.0
 
+# Requests of a task that are asked, and rest after errors, together.
+ASKED_TOGETHER = 20_000
+
 ScorerFactory = Callable[[], Callable[..., "str | None"]]
 
+# The scorer of this Python worker, by the job that it serves.
+_scorers: dict[str, Callable[..., "str | None"]] = {}
+
+
+def _scorer(job: str, factory: ScorerFactory) -> Callable[..., "str | None"]:
+    """The job's scorer in this worker, built by its first task here."""
+    if job not in _scorers:
+        _scorers.clear()
+        _scorers[job] = factory()
+    return _scorers[job]
+
+
+def _together(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    """The same rows in batches of at least ``rows``, except for the last."""
+    held: list[pd.DataFrame] = []
+    for pdf in batches:
+        held.append(pdf)
+        if sum(map(len, held)) >= rows:
+            yield pd.concat(held, ignore_index=True)
+            held = []
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
 
 def _has_marker(reply) -> bool:
     return isinstance(reply, str) and _MARKER.search(reply) is not None
@@ -72,9 +99,11 @@ def score_rows(requests: DataFrame, scorer_factory: ScorerFactory, keys: Sequenc
                              StructField("attempts", IntegerType()),
                              StructField("status", StringType())])
 
+    job = uuid.uuid4().hex
+
     def run(batches):
-        scorer = scorer_factory()
-        for pdf in batches:
+        scorer = _scorer(job, scorer_factory)
+        for pdf in _together(batches, ASKED_TOGETHER):
             n = len(pdf)
             replies: list = [None] * n
             attempts = [0] * n

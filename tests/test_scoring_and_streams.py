@@ -252,6 +252,16 @@ def test_a_stopped_job_keeps_all_batches_but_one(spark):
     assert len(sizes) == 3 and max(sizes) < 30
 
 
+def test_a_scorer_serves_many_tasks(spark):
+    import uuid
+    req = spark.range(400).selectExpr("id AS k", "'s' AS system", "'u' AS user")
+
+    def factory():
+        name = uuid.uuid4().hex  # one per scorer
+        return lambda *a, **k: f"Score: {name}"
+    assert score_rows(req, factory, ["k"], partitions=80).select("score").distinct().count() < 40
+
+
 def test_refresh_asks_only_about_new_cells(spark, tmp_path):
     # A made-up catalogue: task 1 is known for one horizon, task 2 was reworded, task 3 never gets a score.
     t0 = dt.datetime(2026, 11, 22)
