@@ -1,11 +1,12 @@
 """Scoring jobs: tasks by horizon, occupations by familiarity, and refreshes of both scores and averages.
 
-Each job writes what it scores to an append-only log, one append per small
-batch of requests, before anything reads it.  A rerun reads the log first
+Each job writes what it scores to an append-only log, one file per small
+batch of requests, before anything reads it.  A batch is one Spark task, and
+its file is published when the task ends.  A rerun reads the log first
 and scores only the cells that are missing (an anti-join on the keys), so
 a stopped run resumes without asking the model about a saved cell again and
-loses at most one batch of replies.  Task retries cannot duplicate log rows:
-a batch's files are published once, at job commit.  Speculative execution
+each scorer loses at most the batch it was at.  Task retries cannot duplicate
+log rows: a retried task replaces its own file.  Speculative execution
 should stay off for these jobs, since a speculative copy would call the model
 again.
 """
@@ -25,7 +26,7 @@ from surveyspark.operators.reshape import expand_horizons
 from surveyspark.operators.scoring import FIRST_PAUSE, ScorerFactory, score_rows
 from surveyspark.plans.scores import HORIZON_COLUMNS, scored_tasks
 from surveyspark.session import new_work_dir
-from surveyspark.sources.jsonl import append_jsonl, log_exists, read_jsonl
+from surveyspark.sources.jsonl import PUBLISH_BY_TASK, append_jsonl, log_exists, read_jsonl
 from surveyspark.sources.tables import materialize, write_table
 
 TASK_LOG_SCHEMA = ("task_id long, task string, horizon string, score string, "
@@ -52,15 +53,22 @@ def familiarity_requests(occupations: DataFrame) -> DataFrame:
 
 def score_in_batches(requests: DataFrame, keys: Sequence[str], carry: Sequence[str], scorer_factory: ScorerFactory,
                      save: Callable[[DataFrame], None], max_attempts: int = 10, calls_per_commit: int = CALLS_PER_COMMIT,
-                     context: str | None = None, partitions: int | None = None, pause: float = FIRST_PAUSE, patience: float = 0.0) -> None:
+                     context: str | None = None, partitions: int | None = None, pause: float = FIRST_PAUSE, patience: float = 0.0,
+                     by_task: bool = False) -> None:
     """Ask about every request and hand the scored rows to ``save``, about ``calls_per_commit`` at a time.
 
     ``save`` must write each batch exactly once: reading it twice would ask twice.
     Requests are written once, by batch, so prompts are not made again for each one.
+    If ``save`` publishes the rows of each task when the task ends, pass ``by_task``:
+    it then gets all rows at once, in tasks of about ``calls_per_commit`` requests.
     """
     spark = requests.sparkSession
     pending = materialize(requests, new_work_dir(spark, "pending_requests"))
     batches = -(-pending.count() // calls_per_commit)
+    if by_task and batches:
+        tasks = max(batches, partitions or spark.sparkContext.defaultParallelism)
+        save(score_rows(pending, scorer_factory, keys, max_attempts, context, tasks, carry, pause, patience))
+        return
     if batches > 1:
         batch = F.pmod(F.xxhash64(*keys), F.lit(batches)).cast("int")
         path = new_work_dir(spark, "request_batches")
@@ -75,7 +83,7 @@ def run_scoring(spark: SparkSession, requests: DataFrame, keys: Sequence[str],
                 carry: Sequence[str], scorer_factory: ScorerFactory, log_path: str,
                 log_schema: str, max_attempts: int = 10, calls_per_commit: int = CALLS_PER_COMMIT,
                 context: str | None = None, partitions: int | None = None, pause: float = FIRST_PAUSE, patience: float = 0.0) -> DataFrame:
-    """Score the requests missing from the log, appending one batch at a time.
+    """Score the requests missing from the log, appending each batch as it is done.
 
     A cell whose last call raised an error stays out of the log, and the next
     run asks for it again.  Returns the log as it reads afterwards.
@@ -90,9 +98,10 @@ def run_scoring(spark: SparkSession, requests: DataFrame, keys: Sequence[str],
     names = [c.strip().split()[0] for c in log_schema.split(",")]
 
     def save(scored: DataFrame) -> None:
-        append_jsonl(scored.filter("status <> 'failed'").select(*names), log_path)
+        append_jsonl(scored.filter("status <> 'failed'").select(*names), log_path, by_task=True)
 
-    score_in_batches(todo, keys, carry, scorer_factory, save, max_attempts, calls_per_commit, context, partitions, pause, patience)
+    score_in_batches(todo, keys, carry, scorer_factory, save, max_attempts, calls_per_commit, context, partitions, pause, patience,
+                     by_task=True)
     return read_jsonl(spark, log_path, log_schema)
 
 
@@ -146,14 +155,14 @@ def refresh_objective_scores(spark: SparkSession, tasks: DataFrame, log_path: st
     entry = last["entry"] or 0
 
     def save(scored: DataFrame) -> None:
-        nonlocal entry
         at = F.greatest(F.current_timestamp(), F.lit(last["at"])) if last["at"] else F.current_timestamp()
         rows = scored.where("status = 'scored'").withColumns({
             "entry_id": F.monotonically_increasing_id() + F.lit(entry + 1), "run_id": F.lit(run), "logged_at": at})
-        rows.select(*[F.col(f.name).cast(f.dataType) for f in schema if f.name in rows.columns]).write.mode("append").parquet(log_path)
-        entry = spark.read.schema(schema).parquet(log_path).agg(F.max("entry_id")).first()[0] or 0
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in schema if f.name in rows.columns]
+                    ).write.mode("append").options(**PUBLISH_BY_TASK).parquet(log_path)
 
-    score_in_batches(todo, cell, (), scorer_factory, save, max_attempts, calls_per_commit, context, partitions, pause, patience)
+    score_in_batches(todo, cell, (), scorer_factory, save, max_attempts, calls_per_commit, context, partitions, pause, patience,
+                     by_task=True)
     log = spark.read.schema(schema).parquet(log_path)
     got = log.where(F.col("run_id") == run).select(*cell, F.lit(1).alias("got"))
     asked = (todo.select(*cell).join(got, cell, "left").groupBy("task_id", "task")

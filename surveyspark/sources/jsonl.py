@@ -12,15 +12,20 @@ def read_jsonl(spark: SparkSession, path: str, schema: StructType | str) -> Data
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path))
 
 
-def append_jsonl(df: DataFrame, path: str) -> None:
+#: Write options that publish each task's files when the task ends, so that a stopped job keeps them.
+PUBLISH_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
+
+def append_jsonl(df: DataFrame, path: str, by_task: bool = False) -> None:
     """Append a batch as new JSON Lines files; earlier files are never rewritten.
 
     The file output committer publishes a task's files only once, at job
     commit, so a retried task cannot add its rows twice and a failed job
-    adds nothing.
+    adds nothing.  With ``by_task`` each task's file is published when the task
+    ends, and a failed job keeps those; a retried task replaces its own file.
     """
-    (df.write.mode("append").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-     .json(path))
+    (df.write.mode("append").options(**(PUBLISH_BY_TASK if by_task else {}))
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path))
 
 
 def log_exists(spark: SparkSession, path: str) -> bool:

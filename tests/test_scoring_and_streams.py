@@ -252,6 +252,27 @@ def test_a_stopped_job_keeps_all_batches_but_one(spark):
     assert len(sizes) == 3 and max(sizes) < 30
 
 
+def test_a_stopped_run_keeps_what_its_tasks_finished(spark, tmp_path):
+    import time
+
+    def factory():
+        # A made-up client that ends its process at one task, after the others have been scored.
+        def scorer(system, user, attempt, context=None):
+            if "task 7\n" in user:
+                time.sleep(4)
+                raise SystemExit
+            return "Score: 4"
+        return scorer
+
+    tasks = spark.createDataFrame([(i, f"task {i}") for i in range(40)], "task_id long, task string")
+    log = str(tmp_path / "log")
+    with pytest.raises(Exception):
+        score_tasks(spark, tasks, factory, log, partitions=40)
+    saved = spark.read.json(log)
+    assert 0 < saved.count() < 160 and saved.select("task_id", "horizon").distinct().count() == saved.count()
+    assert score_tasks(spark, tasks, lambda: lambda *a, **k: "Score: 5", log).count() == 160
+
+
 def test_a_scorer_serves_many_tasks(spark):
     import uuid
     req = spark.range(400).selectExpr("id AS k", "'s' AS system", "'u' AS user")
