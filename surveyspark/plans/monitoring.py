@@ -22,6 +22,8 @@ from surveyspark.sources.tables import materialize
 
 MICROS_PER_HOUR = 3_600_000_000
 LATE_HOURS = 48
+#: Rows whose different values one task keeps while a table is profiled.
+ROWS_PER_TASK = 100_000
 
 
 def utc_day(ts: str) -> F.Column:
@@ -107,9 +109,11 @@ def profile_columns(df: DataFrame, numbers: Mapping[str, Column]) -> DataFrame:
     NaN counts as missing; text is compared exactly.  ``numbers`` maps columns to the
     expression that reads them as numbers.  Distinct values are counted after each
     column's values have been made distinct, so a value that most rows share is one row
-    per task.
+    per task.  Rows are first spread over tasks of about ``ROWS_PER_TASK``, however the
+    table is split into files: a task keeps the different values of all its rows.
     """
     spark = df.sparkSession
+    df = df.repartition(-(-df.count() // ROWS_PER_TASK) or 1, *[F.col(f"`{c}`") for c in df.columns])
     doubles = {f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
     clean = df.select(*[F.nanvl(c, F.lit(None).cast("double")).alias(c) if c in doubles else F.col(c) for c in df.columns])
     counts = clean.agg(*[a for i, c in enumerate(df.columns) for a in (

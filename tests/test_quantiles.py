@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from surveyspark.operators import quantiles
 from surveyspark.plans.monitoring import profile_columns, survey_export_profile
@@ -39,3 +40,10 @@ def test_profile_of_the_survey(spark, sf0001):
     assert got.loc["delay_hours", ["q1", "median", "q3"]].tolist() == pytest.approx(hours.quantile([0.25, 0.5, 0.75]).tolist())
     for c in raw:
         assert (got.loc[c, "missing"], got.loc[c, "distinct_values"]) == (raw[c].isna().sum(), raw[c].nunique())
+
+
+def test_a_profile_spreads_the_rows_of_one_file(spark, monkeypatch):
+    monkeypatch.setattr("surveyspark.plans.monitoring.ROWS_PER_TASK", 10)
+    df = spark.range(200).withColumnRenamed("id", "v").coalesce(1)
+    row = profile_columns(df, {"v": F.spark_partition_id()}).first()
+    assert (row["distinct_values"], row["numbers"]) == (200, 200) and row["max"] > 0
