@@ -24,6 +24,8 @@ TABLE_COLUMNS = ("respondent_id", "received_at", "submitted_at", "race", "gender
                  "immigration", "objective", "subjective", "age")
 ORDER = ("received_at", "submitted_at")
 BATCH_PREFIX = "batch="
+#: About how many rows a task sorts when the table is read.
+ROWS_PER_TASK = 500_000
 
 
 def clean_batch(df: DataFrame) -> DataFrame:
@@ -54,9 +56,12 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
 
     Only batch folders with a commit marker are read, so a batch whose
     write was cut short stays invisible until the stream replays it.
+    A respondent has at most one row in each batch, so the rows are dealt out by
+    respondent first and sorted once, in tasks whose size does not grow with the table.
     """
     batches = committed_numbers(spark, table, BATCH_PREFIX)
     if not batches:
         raise FileNotFoundError(f"no committed batch under {table}")
     rows = spark.read.parquet(*[f"{table}/{BATCH_PREFIX}{b:09d}" for b in batches])
-    return latest_per_key(rows, ["respondent_id"], list(ORDER))
+    tasks = max(spark.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_TASK))
+    return latest_per_key(rows.repartition(tasks, "respondent_id"), ["respondent_id"], list(ORDER))

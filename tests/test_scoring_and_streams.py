@@ -11,6 +11,7 @@ from surveyspark.operators.scoring import score_rows
 from surveyspark.plans import cells
 from surveyspark.plans.scores import rerun_agreement
 from surveyspark.plans.scoring import refresh_objective_scores, score_catalogue, score_in_batches, score_tasks
+from surveyspark.streaming import ingest
 from surveyspark.streaming.correlation import run_race_correlation
 from surveyspark.streaming.ingest import ingest_responses, read_ingested
 
@@ -96,6 +97,22 @@ def test_stream_ingest_keeps_latest_and_survives_restart(spark, tmp_path):
     assert {r["race"]: r["n"] for r in corr.collect()} == {"Asian": 1, "Black or African American": 1}
 
 
+def test_larger_ingested_tables_are_read_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", 50)
+    first = spark.range(1000).select(
+        F.when(F.col("id") > 0, F.col("id")).alias("respondent_id"), F.timestamp_seconds("id").alias("received_at"),
+        F.timestamp_seconds("id").alias("submitted_at"), F.lit("first").alias("race"))
+    later = first.where("respondent_id IS NULL OR respondent_id % 2 = 0").withColumns(
+        {"received_at": F.timestamp_seconds(F.lit(5000)), "race": F.lit("later")})
+    for n, batch in enumerate((first, later)):
+        batch.write.parquet(f"{tmp_path}/{ingest.BATCH_PREFIX}{n:09d}")
+    got = read_ingested(spark, str(tmp_path))
+    assert got.rdd.getNumPartitions() == 30
+    assert {(r["respondent_id"], r["race"]) for r in got.collect()} == {
+        (i or None, "first" if i % 2 else "later") for i in range(1000)}
+    assert got.count() == 1000
+
+
 def test_cell_merge_matches_brute_force_with_a_hot_cell(spark, tmp_path):
     # Made-up log: cell (7, '1 year') is retried 300 times across three runs, entries tie on
     # logged_at, some scores are NULL and one task_id is NULL.
