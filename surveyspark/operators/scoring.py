@@ -17,7 +17,6 @@ Requests travel to Python workers in Arrow batches through
 
 from __future__ import annotations
 
-import re
 import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -29,9 +28,10 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from surveyspark.functions.text import extract_score
 
-# The marker test used between attempts; ASCII case folding, as in the
-# Spark expression that extracts the score.
-_MARKER = re.compile(r"score:", re.IGNORECASE | re.ASCII)
+# The marker looked for between attempts, in any case.  No letter outside ASCII has
+# one of its letters as lower case, so this finds what the Spark expression that
+# extracts the score finds.
+_MARKER = "score:"
 
 # Seconds that a scorer rests after a first failed attempt, and at most.
 FIRST_PAUSE, LONGEST_PAUSE = 0.5, 60.0
@@ -66,7 +66,7 @@ def _together(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFra
 
 
 def _has_marker(reply) -> bool:
-    return isinstance(reply, str) and _MARKER.search(reply) is not None
+    return isinstance(reply, str) and _MARKER in reply.lower()
 
 
 def score_rows(requests: DataFrame, scorer_factory: ScorerFactory, keys: Sequence[str],
