@@ -9,7 +9,7 @@ never fails the job; after errors the scorer rests before it asks again, each
 time twice as long.  With some ``patience``, calls that raise during an outage
 use up no attempts.  The last reply, the number of attempts and a status are
 recorded: scored, exhausted, or failed if the last call raised.  The score is
-extracted afterwards by a Spark expression.
+cut out afterwards by a Spark expression, at the place where the marker was found.
 
 Requests travel to Python workers in Arrow batches through
 ``mapInPandas``; nothing about them passes through the Spark driver.
@@ -17,6 +17,7 @@ Requests travel to Python workers in Arrow batches through
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -26,12 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from surveyspark.functions.text import extract_score
+from surveyspark.functions.casts import strip_text
 
 # The marker looked for between attempts, in any case.  No letter outside ASCII has
 # one of its letters as lower case, so this finds what the Spark expression that
 # extracts the score finds.
 _MARKER = "score:"
+_MARKER_IN_ANY_CASE = re.compile(_MARKER, re.IGNORECASE | re.ASCII)
 
 # Seconds that a scorer rests after a first failed attempt, and at most.
 FIRST_PAUSE, LONGEST_PAUSE = 0.5, 60.0
@@ -65,8 +67,17 @@ def _together(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFra
         yield pd.concat(held, ignore_index=True)
 
 
-def _has_marker(reply) -> bool:
-    return isinstance(reply, str) and _MARKER in reply.lower()
+def _score_start(reply) -> int:
+    """Position, from 1, of the text after the first marker; 0 without a marker."""
+    if not isinstance(reply, str):
+        return 0
+    lowered = reply.lower()
+    at = lowered.find(_MARKER)
+    if at < 0:
+        return 0
+    if len(lowered) != len(reply):  # a capital I with a dot becomes two characters
+        at = _MARKER_IN_ANY_CASE.search(reply).start()
+    return at + len(_MARKER) + 1
 
 
 def score_rows(requests: DataFrame, scorer_factory: ScorerFactory, keys: Sequence[str],
@@ -80,6 +91,7 @@ def score_rows(requests: DataFrame, scorer_factory: ScorerFactory, keys: Sequenc
     sets how many scorers run at once (the session's parallelism if not
     given); requests are hash-partitioned on
     their keys, so the same request always lands in the same partition.
+    With ``partitions=0`` they stay in the partitions that they have.
     ``pause`` is the rest in seconds after the first attempt that raised
     errors; it doubles with each further one, up to ``LONGEST_PAUSE``.
     ``patience`` is how many seconds of such rests each batch of requests has
@@ -93,11 +105,13 @@ def score_rows(requests: DataFrame, scorer_factory: ScorerFactory, keys: Sequenc
     passed = keys + [c for c in carry if c not in keys]
     cols = [*passed, "system", "user"] + ([context] if context else [])
     src = requests.select(*cols)
-    src = src.repartition(partitions or src.sparkSession.sparkContext.defaultParallelism, *keys)
+    if partitions != 0:
+        src = src.repartition(partitions or src.sparkSession.sparkContext.defaultParallelism, *keys)
     key_fields = [src.schema[c] for c in passed]
     out_schema = StructType([*key_fields, StructField("reply", StringType()),
                              StructField("attempts", IntegerType()),
-                             StructField("status", StringType())])
+                             StructField("status", StringType()),
+                             StructField("__start", IntegerType())])
 
     job = uuid.uuid4().hex
 
@@ -108,6 +122,7 @@ def score_rows(requests: DataFrame, scorer_factory: ScorerFactory, keys: Sequenc
             replies: list = [None] * n
             attempts = [0] * n
             status = ["exhausted"] * n
+            starts = [0] * n
             rest = pause
             systems, users = pdf["system"].tolist(), pdf["user"].tolist()
             ctx = pdf[context].tolist() if context else [None] * n
@@ -120,7 +135,8 @@ def score_rows(requests: DataFrame, scorer_factory: ScorerFactory, keys: Sequenc
                     except Exception:  # whatever a client raises: an outage must not lose the other replies
                         status[i] = "failed"
                         continue
-                    status[i] = "scored" if _has_marker(replies[i]) else "exhausted"
+                    starts[i] = _score_start(replies[i])
+                    status[i] = "scored" if starts[i] else "exhausted"
                     attempts[i] = attempt
                 down = [i for i in pending if status[i] == "failed"]
                 if down and (patient > 0 or attempt < max_attempts):
@@ -136,7 +152,9 @@ def score_rows(requests: DataFrame, scorer_factory: ScorerFactory, keys: Sequenc
             out["reply"] = replies
             out["attempts"] = pd.array(attempts, dtype="int32")
             out["status"] = status
+            out["__start"] = pd.array(starts, dtype="int32")
             yield out
 
     scored = src.mapInPandas(run, out_schema)
-    return scored.withColumn("score", F.when(F.col("status") == "scored", extract_score("reply")))
+    after = F.substr("reply", F.col("__start"))
+    return scored.withColumn("score", F.when(F.col("status") == "scored", strip_text(after))).drop("__start")

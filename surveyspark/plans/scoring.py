@@ -39,9 +39,13 @@ CALLS_PER_COMMIT = 20_000
 
 def task_requests(tasks: DataFrame, horizons: Sequence[str] = presets.HORIZONS) -> DataFrame:
     """One prompt pair per task and horizon."""
-    req = expand_horizons(tasks.select("task_id", "task"), horizons)
+    return with_task_prompts(expand_horizons(tasks.select("task_id", "task"), horizons))
+
+
+def with_task_prompts(cells: DataFrame) -> DataFrame:
+    """Add the prompt pair of each row's ``task`` and ``horizon``."""
     system, user = task_prompt("task", "horizon")
-    return req.withColumns({"system": system, "user": user})
+    return cells.withColumns({"system": system, "user": user})
 
 
 def familiarity_requests(occupations: DataFrame) -> DataFrame:
@@ -60,15 +64,21 @@ def score_in_batches(requests: DataFrame, keys: Sequence[str], carry: Sequence[s
     ``save`` must write each batch exactly once: reading it twice would ask twice.
     Requests are written once, by batch, so prompts are not made again for each one.
     If ``save`` publishes the rows of each task when the task ends, pass ``by_task``:
-    it then gets all rows at once, in tasks of about ``calls_per_commit`` requests.
+    it then gets all rows at once, in tasks of about ``calls_per_commit`` requests,
+    which are counted first and go to the scorers without being written. With
+    ``partitions=0`` as well, each partition of ``requests`` is such a task.
     """
     spark = requests.sparkSession
+    if by_task and partitions == 0:
+        save(score_rows(requests, scorer_factory, keys, max_attempts, context, 0, carry, pause, patience))
+        return
+    if by_task:
+        if batches := -(-requests.count() // calls_per_commit):
+            tasks = max(batches, partitions or spark.sparkContext.defaultParallelism)
+            save(score_rows(requests, scorer_factory, keys, max_attempts, context, tasks, carry, pause, patience))
+        return
     pending = materialize(requests, new_work_dir(spark, "pending_requests"))
     batches = -(-pending.count() // calls_per_commit)
-    if by_task and batches:
-        tasks = max(batches, partitions or spark.sparkContext.defaultParallelism)
-        save(score_rows(pending, scorer_factory, keys, max_attempts, context, tasks, carry, pause, patience))
-        return
     if batches > 1:
         batch = F.pmod(F.xxhash64(*keys), F.lit(batches)).cast("int")
         path = new_work_dir(spark, "request_batches")
@@ -86,13 +96,15 @@ def run_scoring(spark: SparkSession, requests: DataFrame, keys: Sequence[str],
     """Score the requests missing from the log, appending each batch as it is done.
 
     A cell whose last call raised an error stays out of the log, and the next
-    run asks for it again.  Returns the log as it reads afterwards.
+    run asks for it again.  ``partitions=0`` asks in the partitions that the
+    requests have, unless a log is resumed.  Returns the log as it reads afterwards.
     """
     keys = list(keys)
     todo = requests
     if log_exists(spark, log_path):
         saved = read_jsonl(spark, log_path, log_schema).select(*keys).dropDuplicates()
         todo = requests.join(saved, keys, "left_anti")
+        partitions = partitions or None  # what is left is dealt anew
     else:
         append_jsonl(spark.createDataFrame([], log_schema), log_path)  # nothing may be left to ask
     names = [c.strip().split()[0] for c in log_schema.split(",")]

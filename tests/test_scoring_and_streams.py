@@ -368,6 +368,40 @@ def test_calls_are_spread_over_tasks(spark):
     assert score_rows(req, where, ["k"], partitions=4).select("score").distinct().count() > 1
 
 
+def test_requests_can_stay_in_their_partitions(spark):
+    from pyspark import TaskContext
+    req = spark.range(200).selectExpr("id AS k", "'s' AS system", "'u' AS user").repartition(3, "k")
+
+    def where():
+        return lambda *a, **k: f"Score: {TaskContext.get().partitionId()}"
+    got = score_rows(req, where, ["k"], partitions=0)
+    assert got.rdd.getNumPartitions() == 3
+    assert got.select("k", F.col("score").cast("int")).exceptAll(req.select("k", F.spark_partition_id())).count() == 0
+
+
+def test_requests_are_scored_without_being_written_first(spark, tmp_path, monkeypatch):
+    from surveyspark.plans import scoring
+    monkeypatch.setattr(scoring, "materialize", None)
+    tasks = spark.createDataFrame([(i, f"task {i}") for i in range(5)], "task_id long, task string")
+    for partitions, more in ((None, 5), (0, 8), (0, 8)):  # the last two go on with the log
+        tasks = tasks.unionByName(spark.range(5, more).selectExpr("id AS task_id", "'more' AS task")).dropDuplicates(["task_id"])
+        log = score_tasks(spark, tasks, second_try_factory, str(tmp_path / "log"), partitions=partitions, calls_per_commit=4)
+        assert log.count() == log.select("task_id", "horizon").distinct().count() == 4 * more
+
+
+def test_scores_are_cut_where_the_marker_is(spark):
+    from surveyspark.functions.text import extract_score
+    # Made-up replies; a capital I with a dot has two characters in lower case.
+    replies = ["Score: 5", "\u0130\u0130 sCoRe:\u00a04\n", "\U0001f600 SCORE:3 score: 2", "score:", "none", None, "\u0130", "a\nScore:\n6 b \n"]
+    req = spark.createDataFrame([(i, "s", "u", r) for i, r in enumerate(replies)], "k long, system string, user string, said string")
+
+    def factory():
+        return lambda system, user, attempt, context=None: context
+    got = score_rows(req, factory, ["k"], max_attempts=1, context="said").orderBy("k")
+    want = [r[0] for r in req.orderBy("k").select(extract_score("said")).collect()]
+    assert [r["score"] for r in got.collect()] == want == ["5", "4", "3 score: 2", "", None, None, None, "6 b"]
+
+
 def test_prompts_name_the_task_the_horizon_and_the_occupation(spark):
     from surveyspark.plans.scoring import familiarity_requests, task_requests
     first = task_requests(spark.createDataFrame([(1, "Sort mail.")], "task_id long, task string")).orderBy("horizon_order").first()
