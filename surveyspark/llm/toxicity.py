@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,11 +18,13 @@ EXAMPLES = 2000  #: labelled documents of each class that serve as examples
 NEIGHBOURS = 15
 BLOCK = 64  #: examples per block of the index
 FIRST_BLOCKS = 8  #: blocks opened to find the bar for the others
+COMMON = 512  #: terms of the most examples, whose weights are kept as full tables
+TOGETHER = 128  #: texts searched at once
 
 
 def _bar(score: np.ndarray) -> float:
-    """Just below the score of the last neighbour held, so that ties pass; 0 while there are too few."""
-    return float(np.partition(score, -NEIGHBOURS)[-NEIGHBOURS]) - 2e-9 if score.size > NEIGHBOURS else 0.0
+    """Just below the score of the last neighbour held, so that ties pass; just above 0 while there are too few."""
+    return max(float(np.partition(score, -NEIGHBOURS)[-NEIGHBOURS]) - 2e-9 if score.size > NEIGHBOURS else 0.0, 1e-300)
 
 
 def _places(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -88,18 +90,20 @@ def _document_frequency(counted: DataFrame, size: int) -> np.ndarray:
 
 @dataclass
 class ExampleIndex:
-    """Inverted lists of labelled examples, cut into blocks of ``BLOCK`` examples.
+    """Weights of the terms of labelled examples, which are cut into blocks of ``BLOCK``.
 
-    Term t has the cells ``cells[t]`` to ``cells[t + 1]``, one for each block it
-    occurs in.  Cell c belongs to ``block[c]``, ``most[c]`` is its largest weight and
-    its entries are ``cuts[c]`` to ``cuts[c + 1]`` of ``example`` and ``weight``.
+    The ``COMMON`` terms that most examples have would make the longest lists, so
+    their weights are tables instead: term t is row ``place[t]`` of each block's table
+    in ``common``, and ``most`` holds its largest weight in each block.  Any other term
+    has -1 there and an inverted list, entries ``cuts[t]`` to ``cuts[t + 1]`` of
+    ``example`` and ``weight``.
     """
 
     factor: np.ndarray  #: weight of one occurrence of each term
     label: np.ndarray
     example_id: np.ndarray
-    cells: np.ndarray
-    block: np.ndarray
+    place: np.ndarray
+    common: np.ndarray
     most: np.ndarray
     cuts: np.ndarray
     example: np.ndarray
@@ -117,47 +121,75 @@ class ExampleIndex:
         weight /= np.sqrt(np.bincount(of, weight ** 2, minlength=size.size))[of]
         order = np.lexsort((of, terms))
         terms, of, weight = terms[order], of[order], weight[order]
-        blocks = max(1, -(-size.size // BLOCK))
-        cell, begin = np.unique(terms * blocks + of // BLOCK, return_index=True)
-        most = np.maximum.reduceat(weight, begin) if begin.size else weight
-        return cls(factor, label, example_id, np.searchsorted(cell, np.arange(factor.size + 1) * blocks), cell % blocks, most,
-                   np.append(begin, weight.size), of, weight)
-
-    def cosines(self, cells: np.ndarray, query: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """Cosine of a query, given by its weight in each cell, to every example; 0 outside ``blocks``."""
-        wanted = np.zeros(-(-self.label.size // BLOCK), bool)
-        wanted[blocks] = True
-        opened = wanted[self.block[cells]]
-        begin = self.cuts[cells[opened]]
-        size = self.cuts[cells[opened] + 1] - begin
-        at = _places(begin, size)
-        return np.bincount(self.example[at], self.weight[at] * np.repeat(query[opened], size), minlength=self.label.size)
+        often = np.argsort(-np.bincount(terms, minlength=factor.size), kind="stable")[:COMMON]
+        place = np.full(factor.size, -1)
+        place[often] = np.arange(often.size)
+        row = place[terms]
+        full, listed = row >= 0, row < 0
+        common = np.zeros((max(1, -(-size.size // BLOCK)), often.size, BLOCK))
+        common[of[full] // BLOCK, row[full], of[full] % BLOCK] = weight[full]
+        return cls(factor, label, example_id, place, common, common.max(axis=2).T,
+                   np.searchsorted(terms[listed], np.arange(factor.size + 1)), of[listed], weight[listed])
 
     def nearest(self, term: np.ndarray, times: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The ``NEIGHBOURS`` examples of highest cosine and their cosines; exact, ties to the first example.
+        """The neighbours of one text, as ``search`` finds them; ``skip`` leaves one example out."""
+        return next(self.search([term], [times], [skip]))
 
-        The blocks that could reach the most are opened first.  The worst neighbour
-        found there is the bar for the others: those that could reach it are opened
-        together.  ``skip`` leaves one example out.
+    def search(self, term: list, times: list, skip: Sequence[int] = ()) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text the ``NEIGHBOURS`` examples of highest cosine and their cosines; exact, ties to the first example.
+
+        A text is given by its terms, each once, and how often they occur.  ``skip``
+        leaves out one example for each text, or none where it is -1.
+        """
+        for at in range(0, len(term), TOGETHER):
+            part = slice(at, at + TOGETHER)
+            yield from self._search(term[part], times[part], skip[part])
+
+    def _search(self, term: list, times: list, skip: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``search`` for a few texts.
+
+        The lists are added up for all examples; what the common terms could add
+        bounds each block.  The blocks that could reach the most are opened first.  The
+        worst neighbour found there is the bar for the others: only those that could
+        reach it are opened.
         """
-        term = np.asarray(term)
-        query = (1 + np.log(times)) * self.factor[term]
-        size = self.cells[term + 1] - self.cells[term]
-        cells, query = _places(self.cells[term], size), np.repeat(query / np.linalg.norm(query), size)
-        reach = np.bincount(self.block[cells], query * self.most[cells], minlength=-(-self.label.size // BLOCK))
-        order = np.argsort(-reach, kind="stable")
-        first, others = order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]
-        score = self.cosines(cells, query, first)
-        if skip >= 0:
-            score[skip] = 0
-        others = others[reach[others] >= max(_bar(score), 1e-300)]
-        if others.size:
-            score += self.cosines(cells, query, others)
-            if skip >= 0:
-                score[skip] = 0
-        best = np.flatnonzero((score > 0) & (score >= _bar(score)))
-        best = best[np.lexsort((best, -np.round(score[best], 9)))][:NEIGHBOURS]
-        return best, score[best]
+        blocks = len(self.common)
+        score = np.zeros((len(term), blocks * BLOCK))
+        query = np.zeros((len(term), len(self.most)))
+        for n, (own, often) in enumerate(zip(term, times)):
+            weight = (1 + np.log(often)) * self.factor[own]
+            weight /= np.linalg.norm(weight)
+            row = self.place[own]
+            query[n, row[row >= 0]] = weight[row >= 0]
+            listed = np.asarray(own)[row < 0]
+            size = self.cuts[listed + 1] - self.cuts[listed]
+            at = _places(self.cuts[listed], size)
+            score[n] = np.bincount(self.example[at], self.weight[at] * np.repeat(weight[row < 0], size), minlength=score.shape[1])
+        for n, example in enumerate(skip):
+            if example >= 0:
+                score[n, example] = -np.inf
+
+        by_block = score.reshape(len(term), blocks, BLOCK)
+        reach = by_block.max(axis=2) + query @ self.most
+        first = np.zeros(reach.shape, bool)
+        np.put_along_axis(first, np.argsort(-reach, axis=1, kind="stable")[:, :FIRST_BLOCKS], True, axis=1)
+        self._open(by_block, query, first)
+        bar = np.array([_bar(s[opened].ravel()) for s, opened in zip(by_block, first)])
+        others = ~first & (reach >= bar[:, None])
+        self._open(by_block, query, others)
+        by_block[~(first | others)] = 0
+
+        for own, least in zip(score, bar):
+            best = np.flatnonzero(own >= least)
+            best = best[own[best] >= _bar(own[best])]
+            best = best[np.lexsort((best, -np.round(own[best], 9)))][:NEIGHBOURS]
+            yield best, own[best]
+
+    def _open(self, score: np.ndarray, query: np.ndarray, wanted: np.ndarray) -> None:
+        """Adds the common terms to the scores of each text's ``wanted`` blocks."""
+        for block in np.flatnonzero(wanted.any(axis=0)):
+            texts = np.flatnonzero(wanted[:, block])
+            score[texts, block] += query[texts] @ self.common[block]
 
     def vote(self, near: np.ndarray, cosine: np.ndarray) -> float:
         """Share of label 1 among the neighbours, weighted by cosine and drawn to ``base`` when they are far."""
@@ -201,7 +233,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label_col: str, id_col: s
     y = rows["y"].to_numpy(dtype=np.float64)
     index = ExampleIndex.build(factor, y, rows["id"].to_numpy(), list(rows["term"]), list(rows["times"]))
     index.base = float((empty.get(1, 0.0) + total.get(1, 0) / (sum(total.values()) + 1)) / (empty.sum() + 1)) if total else 0.5
-    votes = np.array([index.vote(*index.nearest(t, n, skip)) for skip, (t, n) in enumerate(zip(rows["term"], rows["times"]))])
+    votes = np.array([index.vote(*near) for near in index.search(list(rows["term"]), list(rows["times"]), range(len(rows)))])
     index.slope, index.shift = _calibrate(votes, y, rows["y"].map(rate).to_numpy(dtype=np.float64))
     return index, counted
 
@@ -238,10 +270,8 @@ def score_toxicity(counted: DataFrame, index: ExampleIndex) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores, evidence = [], []
-            for term, times in zip(batch.column(1), batch.column(2)):
-                near, cosine = np.zeros(0, np.int64), np.zeros(0)
-                if len(term):
-                    near, cosine = index.nearest(term.values.to_numpy(), times.values.to_numpy())
+            term, times = ([row.values.to_numpy() for row in batch.column(n)] for n in (1, 2))
+            for near, cosine in index.search(term, times):
                 scores.append(index.score(index.vote(near, cosine)) if near.size else index.base)
                 evidence.append(index.example_id[near[:3]])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()), pa.array(
